@@ -110,11 +110,19 @@ def top_sellers(spark: SparkSession, path: str, month: str = "2018-03") -> DataF
     )
 
 
-def seller_history(spark: SparkSession, path: str, seller_id: str) -> DataFrame:
+def busiest_seller(t: Tables) -> F.Column:
+    """The seller with the most item rows, ties to the smallest id, as a scalar subquery."""
+    counts = t.items.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(F.min_by("seller_id", F.struct(-F.col("n"), F.col("seller_id")))).scalar()
+
+
+def seller_history(spark: SparkSession, path: str, seller_id: str | None = None) -> DataFrame:
     """Every item of one seller with its order's status and timestamps, price, delay days and
-    category, in purchase order. The seller filter is pushed into the item scan."""
+    category, in purchase order. The seller filter is pushed into the item scan. Without
+    ``seller_id`` the busiest seller is shown."""
     t = Tables.at(spark, path)
-    items = t.items.where(F.col("seller_id") == seller_id)
+    wanted = F.lit(seller_id) if seller_id is not None else busiest_seller(t)
+    items = t.items.where(F.col("seller_id") == wanted)
     rows = t.orders.join(items, "order_id").join(t.product_dim, "product_id", "left")
     return rows.select(
         "order_id",
