@@ -5,13 +5,13 @@ own name here:
 
 * ``late_flag``: 1 when arrival is after the estimate, 0 otherwise, including a missing arrival.
 * ``on_time``: arrival at or before the estimate; a missing arrival or estimate is not on time.
-* ``arrived_early``: arrival strictly before the estimate.
+
+Arrival strictly before the estimate (the "early" cohort) and the one-day grace of
+``delivery_class`` are written where they are used.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -129,8 +129,11 @@ def region_of(state: str | Column) -> Column:
             pairs += [F.lit(code), F.lit(region)]
     lookup = F.create_map(*pairs)
     col = F.col(state) if isinstance(state, str) else state
-    return F.coalesce(F.try_element_at(lookup, col), F.lit("Unknown"))
+    return F.when(col.isNull(), F.lit("Unknown")).otherwise(F.coalesce(F.try_element_at(lookup, col), F.lit("Unknown")))
 
 
-def gaussian_constant() -> float:
-    return 1.0 / math.sqrt(2 * math.pi)
+def money_mean(col: str | Column) -> Column:
+    """Mean of a DECIMAL money column as a double: the exact decimal sum divided by the count
+    (an ``avg`` of decimals would round to six places first)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.try_divide(F.sum(c).cast("double"), F.count(c))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shipscope.functions.delivery import ARRIVAL, PURCHASE, delivered
+from shipscope.functions.delivery import ARRIVAL, PURCHASE, delivered, money_mean
 from shipscope.functions.time import DAY_SECONDS, days_trunc, elapsed_seconds, hours_trunc
 from shipscope.operators.facts import order_facts_frame, orders_with_customer, review_score_per_order
 from shipscope.operators.ranking import next_event_time, prefix_total, sequence_number
@@ -70,7 +70,7 @@ def customers_by_state(spark: SparkSession, path: str) -> DataFrame:
     return rows.groupBy("customer_state").agg(
         F.count_distinct("customer_id").alias("customer_ids"),
         F.count_distinct("order_id").alias("orders"),
-        F.avg("payment_value").cast("double").alias("avg_payment"),
+        money_mean("payment_value").alias("avg_payment"),
     )
 
 
@@ -91,7 +91,7 @@ def purchases_by_hour(spark: SparkSession, path: str) -> DataFrame:
     return (
         rows.where(F.col(PURCHASE).isNotNull())
         .groupBy(F.hour(PURCHASE).alias("purchase_hour"))
-        .agg(F.count(F.lit(1)).alias("payment_rows"), F.avg("payment_value").cast("double").alias("avg_payment"))
+        .agg(F.count(F.lit(1)).alias("payment_rows"), money_mean("payment_value").alias("avg_payment"))
     )
 
 

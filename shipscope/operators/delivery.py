@@ -26,6 +26,7 @@ from shipscope.functions.delivery import (
     bucket_by_days,
     bucket_ordinal,
     delivered,
+    money_mean,
     on_time,
 )
 from shipscope.functions.time import days_fraction, days_trunc, elapsed_seconds, hours_fraction, in_month, month_label, month_start
@@ -285,7 +286,7 @@ def freight_by_delivery_bucket(spark: SparkSession, path: str, cohort: str = "la
     rows = _staged_cohort(t.orders, cohort).join(t.items, "order_id")
     b = bucket_by_days(elapsed_seconds(ARRIVAL, PURCHASE), *DELIVERY_SIX)
     return rows.groupBy(b.alias("bucket")).agg(
-        F.count(F.lit(1)).alias("items"), F.avg(F.col("freight_value").cast("double")).alias("avg_freight")
+        F.count(F.lit(1)).alias("items"), money_mean("freight_value").alias("avg_freight")
     )
 
 

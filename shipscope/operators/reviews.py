@@ -166,7 +166,7 @@ def revenue_by_review_bucket(spark: SparkSession, path: str, more_than: int = 10
         .agg(
             F.sum("sales").cast("bigint").alias("sales"),
             F.count(F.lit(1)).alias("products"),
-            F.avg(F.col("revenue").cast("double")).alias("avg_revenue"),
+            F.try_divide(F.sum("revenue").cast("double"), F.count("revenue")).alias("avg_revenue"),
         )
     )
 
