@@ -148,7 +148,7 @@ def fit_late_classifier(
     path: str,
     preset: str = "best",
     trees: int = 100,
-    max_depth: int = 12,
+    max_depth: int = 10,
     seed: int = 42,
     model_path: str | None = None,
     scored_path: str | None = None,
@@ -387,7 +387,7 @@ def smote_rows(train: DataFrame, feature_cols: list[str], label: str = "late", k
     )
 
 
-def smote_late_classifier(spark: SparkSession, path: str, trees: int = 100, max_depth: int = 12) -> DataFrame:
+def smote_late_classifier(spark: SparkSession, path: str, trees: int = 100, max_depth: int = 10) -> DataFrame:
     """Lateness forest on the wide numeric features, trained after adding SMOTE-style synthetic
     late rows to a stratified training split; held-out items scored as in ``late_classifier``."""
     t = Tables.at(spark, path)
