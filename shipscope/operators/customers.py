@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shipscope.functions.delivery import ARRIVAL, PURCHASE, delivered, money_mean
 from shipscope.functions.time import DAY_SECONDS, days_trunc, elapsed_seconds, hours_trunc
 from shipscope.operators.facts import order_facts_frame, orders_with_customer, review_score_per_order
-from shipscope.operators.ranking import next_event_time, prefix_total, sequence_number
+from shipscope.operators.ranking import next_event_time, prefix_totals, sequence_number
 from shipscope.sources.tables import Tables
 
 
@@ -188,7 +188,13 @@ def subsequent_spend_by_delivery_time(spark: SparkSession, path: str, days: int
     t = Tables.at(spark, path)
     orders = orders_with_customer(t).select("order_id", "customer_unique_id", PURCHASE, ARRIVAL, "order_status")
     spend = t.items.groupBy("order_id").agg(F.sum("price").cast("decimal(28,2)").alias("__spend"))
-    events = orders.where(F.col("customer_unique_id").isNotNull() & F.col(PURCHASE).isNotNull()).join(spend, "order_id")
+    # Per order with items: its spend (NULL when no price is known), a one, and a one when priced.
+    events = (
+        orders.where(F.col("customer_unique_id").isNotNull() & F.col(PURCHASE).isNotNull())
+        .join(spend, "order_id")
+        .withColumn("__one", F.lit(1).cast("bigint"))
+        .withColumn("__priced", F.col("__spend").isNotNull().cast("bigint"))
+    )
     # The latest purchase in the data, as a scalar subquery evaluated once.
     last_purchase = t.orders.select(F.max(PURCHASE)).scalar()
     window_end = F.timestamp_add("DAY", F.lit(days), F.col(ARRIVAL))
@@ -198,37 +204,29 @@ def subsequent_spend_by_delivery_time(spark: SparkSession, path: str, days: int
         .withColumn("__end", window_end)
         .select("order_id", "customer_unique_id", PURCHASE, ARRIVAL, "__end")
     )
-    upto_arrival = prefix_total(points, events, "customer_unique_id", ARRIVAL, PURCHASE, "__spend", "__a", inclusive=True)
-    upto_end = prefix_total(
-        upto_arrival, events, "customer_unique_id", "__end", PURCHASE, "__spend", "__b", inclusive=False
-    )
-    own = spend.withColumnRenamed("__spend", "__own")
-    counted = upto_end.join(own, "order_id", "left").withColumn(
-        "__others",
-        F.col("__b")
-        - F.col("__a")
-        - F.when(
-            (F.col(PURCHASE) > F.col(ARRIVAL)) & (F.col(PURCHASE) < F.col("__end")), F.coalesce("__own", F.lit(0))
-        ).otherwise(F.lit(0)),
+    sums = {"__spend": "__a", "__one": "__na", "__priced": "__pa"}
+    upto_arrival = prefix_totals(points, events, "customer_unique_id", ARRIVAL, PURCHASE, sums, inclusive=True)
+    sums = {"__spend": "__b", "__one": "__nb", "__priced": "__pb"}
+    upto_end = prefix_totals(upto_arrival, events, "customer_unique_id", "__end", PURCHASE, sums, inclusive=False)
+    # Take the order's own purchase back out when it falls inside its own window.
+    own = events.select("order_id", "__spend", "__priced").withColumnRenamed("__spend", "__own")
+    counted = upto_end.join(own, "order_id", "left")
+    inside = F.col("__priced").isNotNull() & (F.col(PURCHASE) > F.col(ARRIVAL)) & (F.col(PURCHASE) < F.col("__end"))
+    counted = counted.select(
+        "order_id",
+        ARRIVAL,
+        PURCHASE,
+        (F.col("__nb") - F.col("__na") - F.when(inside, 1).otherwise(0)).alias("__n_others"),
+        (F.col("__pb") - F.col("__pa") - F.when(inside, F.col("__priced")).otherwise(0)).alias("__n_priced"),
+        (F.col("__b") - F.col("__a") - F.when(inside, F.coalesce("__own", F.lit(0))).otherwise(0)).alias("__sum"),
     )
-    # "At least one such purchase": count the other orders in the window the same way.
-    ones = events.withColumn("__one", F.lit(1).cast("decimal(28,2)"))
-    n_a = prefix_total(points, ones, "customer_unique_id", ARRIVAL, PURCHASE, "__one", "__na", inclusive=True)
-    n_b = prefix_total(n_a, ones, "customer_unique_id", "__end", PURCHASE, "__one", "__nb", inclusive=False)
-    own_in = orders.join(spend.select("order_id"), "order_id").select("order_id", F.lit(1).alias("__has_items"))
-    n = n_b.join(own_in, "order_id", "left").withColumn(
-        "__n_others",
-        F.col("__nb")
-        - F.col("__na")
-        - F.when(
-            (F.col(PURCHASE) > F.col(ARRIVAL)) & (F.col(PURCHASE) < F.col("__end")) & F.col("__has_items").isNotNull(), 1
-        ).otherwise(0),
-    ).select("order_id", "__n_others")
-    scored = counted.join(n, "order_id").join(review_score_per_order(t), "order_id")
+    # A sum over purchases whose prices are all unknown is unknown, not zero.
+    counted = counted.withColumn("__others", F.when(F.col("__n_priced") > 0, F.col("__sum")))
+    scored = counted.join(review_score_per_order(t), "order_id")
     kept = scored.where(F.col("__n_others") > 0)
     return kept.groupBy(days_trunc(ARRIVAL, PURCHASE).alias("delivery_time")).agg(
         F.avg("average_review_score").alias("avg_score"),
-        F.avg("__others").cast("double").alias("avg_spend"),
+        F.try_divide(F.sum("__others").cast("double"), F.count("__others")).alias("avg_spend"),
         F.count(F.lit(1)).alias("orders"),
     )
 

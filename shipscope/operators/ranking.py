@@ -127,37 +127,38 @@ def next_event_time(
     return result.select(*p_cols, out)
 
 
-def prefix_total(
+def prefix_totals(
     points: DataFrame,
     events: DataFrame,
     key: str,
     point_ts: str,
     event_ts: str,
-    value: str,
-    out: str,
+    values: dict[str, str],
     inclusive: bool,
 ) -> DataFrame:
-    """For each row of ``points``, the sum of ``value`` over events of the same ``key`` at times
-    before ``point_ts`` (``<=`` when ``inclusive``, else ``<``); 0 when none, NULL for NULL keys
-    or times.
+    """For each row of ``points``, the sums of each event column in ``values`` (mapped to its
+    output column) over events of the same ``key`` at times before ``point_ts`` (``<=`` when
+    ``inclusive``, else ``<``); 0 when none, NULL for NULL keys or times.
 
     Computed as a per-day prefix sum plus a running sum within the point's own day, so range
-    sums over a key need no pairwise join.
+    sums over a key need no pairwise join. All value columns share one scan.
     """
     p_cols = points.columns
-    vtype = events.schema[value].dataType
+    names = list(values)
+    types = {v: events.schema[v].dataType for v in names}
+    vals = [f"__v{i}" for i in range(len(names))]
     pts = points.select(
         *[F.col(c) for c in p_cols],
         F.col(key).alias("__key"),
         F.col(point_ts).alias("__t"),
-        F.lit(None).cast(vtype).alias("__v"),
+        *[F.lit(None).cast(types[v]).alias(a) for v, a in zip(names, vals)],
         F.lit(0).alias("__kind"),
     )
     ev = events.where(F.col(key).isNotNull() & F.col(event_ts).isNotNull()).select(
         *[F.lit(None).cast(points.schema[c].dataType).alias(c) for c in p_cols],
         F.col(key).alias("__key"),
         F.col(event_ts).alias("__t"),
-        F.col(value).alias("__v"),
+        *[F.col(v).alias(a) for v, a in zip(names, vals)],
         F.lit(1).alias("__kind"),
     )
     both = pts.unionByName(ev).withColumn(_DAY, F.to_date("__t"))
@@ -166,26 +167,19 @@ def prefix_total(
     within = Window.partitionBy("__key", _DAY).orderBy(F.col("__t").asc(), tie).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    scanned = both.withColumn("__run", F.sum("__v").over(within))
+    scanned = both.select("*", *[F.sum(a).over(within).alias(f"{a}_run") for a in vals])
     per_day = both.where(F.col("__key").isNotNull() & F.col(_DAY).isNotNull()).groupBy("__key", _DAY).agg(
-        F.sum("__v").alias("__day_sum")
+        *[F.sum(a).alias(f"{a}_day") for a in vals]
     )
-    earlier = per_day.withColumn(
-        "__before",
-        F.sum("__day_sum").over(
-            Window.partitionBy("__key").orderBy(F.col(_DAY).asc()).rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    ).drop("__day_sum")
-    zero = F.lit(0).cast(vtype)
-    result = (
-        scanned.where(F.col("__kind") == 0)
-        .join(earlier, ["__key", _DAY], "left")
-        .withColumn(
-            out,
-            F.when(
-                F.col("__key").isNotNull() & F.col("__t").isNotNull(),
-                F.coalesce("__before", zero) + F.coalesce("__run", zero),
-            ),
-        )
+    before = Window.partitionBy("__key").orderBy(F.col(_DAY).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = per_day.select(
+        "__key", _DAY, *[F.sum(f"{a}_day").over(before).alias(f"{a}_before") for a in vals]
     )
-    return result.select(*p_cols, out)
+    known = F.col("__key").isNotNull() & F.col("__t").isNotNull()
+    outs = []
+    for v, a in zip(names, vals):
+        zero = F.lit(0).cast(types[v])
+        total = F.coalesce(f"{a}_before", zero) + F.coalesce(f"{a}_run", zero)
+        outs.append(F.when(known, total).alias(values[v]))
+    result = scanned.where(F.col("__kind") == 0).join(earlier, ["__key", _DAY], "left")
+    return result.select(*p_cols, *outs)

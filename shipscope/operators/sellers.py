@@ -186,11 +186,15 @@ def late_concentration(spark: SparkSession, path: str, threshold: float = 10) ->
     ).withColumn("share_pct", F.try_divide(F.lit(100.0) * F.col("late_from_above"), F.col("late_total")))
 
 
-def _cohorts(t: Tables, threshold: float) -> DataFrame:
-    per = seller_late_frame(t)
-    return per.select(
-        "seller_id", F.when(F.col("late_pct") > threshold, "high_late").otherwise("other").alias("cohort")
+def _with_cohort(rows: DataFrame, t: Tables, threshold: float) -> DataFrame:
+    """Attach each row's seller cohort; item rows without a seller form one NULL seller, which
+    has a cohort of its own late share, so the key is matched NULL-safely."""
+    per = seller_late_frame(t).select(
+        F.col("seller_id").alias("__cohort_seller"),
+        F.when(F.col("late_pct") > threshold, "high_late").otherwise("other").alias("cohort"),
     )
+    joined = rows.join(per, rows["seller_id"].eqNullSafe(per["__cohort_seller"]), "left")
+    return joined.drop("__cohort_seller")
 
 
 def seller_cohort_profiles(spark: SparkSession, path: str, threshold: float = 10) -> DataFrame:
@@ -204,7 +208,7 @@ def seller_cohort_profiles(spark: SparkSession, path: str, threshold: float = 10
         F.avg(F.col("freight_value").cast("double")).alias("freight_value"),
         F.avg(F.col("product_weight_g").cast("double")).alias("product_weight_g"),
     )
-    long = per_seller.join(_cohorts(t, threshold), "seller_id", "left").select(
+    long = _with_cohort(per_seller, t, threshold).select(
         "cohort",
         F.stack(
             F.lit(4),
@@ -228,7 +232,7 @@ def seller_cohort_state_mix(spark: SparkSession, path: str, threshold: float = 1
     """Each cohort's percentage of handed-over items by seller state, and their difference."""
     t = Tables.at(spark, path)
     rows = _handed_items(t).join(t.seller_dim.select("seller_id", "seller_state"), "seller_id", "left")
-    rows = rows.join(_cohorts(t, threshold), "seller_id", "left")
+    rows = _with_cohort(rows, t, threshold)
     high = F.col("cohort") == "high_late"
     per_state = rows.groupBy("seller_state").agg(
         F.count_if(high).alias("__h"), F.count_if(~high).alias("__o")
@@ -247,7 +251,7 @@ def seller_cohort_state_mix(spark: SparkSession, path: str, threshold: float = 1
 def seller_cohort_slack(spark: SparkSession, path: str, threshold: float = 10) -> DataFrame:
     """Per cohort: distribution of floored days from hand-over to the shipping limit."""
     t = Tables.at(spark, path)
-    rows = _handed_items(t).join(_cohorts(t, threshold), "seller_id", "left")
+    rows = _with_cohort(_handed_items(t), t, threshold)
     slack = days_floor(LIMIT, CARRIER).cast("double")
     rows = rows.withColumn("__slack", slack).where(F.col("__slack").isNotNull())
     return rows.groupBy("cohort").agg(
