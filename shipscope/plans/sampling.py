@@ -28,9 +28,11 @@ def uniform_hash(seed: int, *cols: str | Column) -> Column:
 
 
 def mth_smallest(df: DataFrame, col: str, m: int) -> float | None:
-    """The exact m-th smallest value (1-based) of a [0, 1) column; None when m < 1."""
+    """The exact m-th smallest non-NULL value (1-based) of a [0, 1) column; None when m < 1 or
+    m exceeds the non-NULL count."""
     if m < 1:
         return None
+    df = df.where(F.col(col).isNotNull())
     counts = (
         df.groupBy(F.floor(F.col(col) * _BUCKETS).cast("int").alias("b"))
         .agg(F.count(F.lit(1)).alias("n"))
