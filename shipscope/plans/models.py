@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shipscope.operators.facts import risk_features_frame, stage_features_frame
 from shipscope.operators.neighbors import neighbor_remoteness
 from shipscope.plans.sampling import assign_split, order_labels, oversample_copies, expand_copies, uniform_hash
-from shipscope.session import scratch_path
+from shipscope.session import ensure_checkpoint_dir, scratch_path
 from shipscope.sources.extracts import through_extract
 from shipscope.sources.tables import Tables
 
@@ -83,8 +83,6 @@ def customer_remoteness(t: Tables, k: int = 20) -> DataFrame:
     """``neighbor_remoteness`` for the dataset, computed once per session and checkpointed."""
     key = (id(t.spark), t.root, k)
     if key not in _REMOTENESS:
-        from shipscope.session import ensure_checkpoint_dir
-
         ensure_checkpoint_dir(t.spark)
         _REMOTENESS[key] = neighbor_remoteness(t.spark, t.root, k).select("customer_id", "remoteness").checkpoint()
     return _REMOTENESS[key]
@@ -167,7 +165,10 @@ def fit_late_classifier(
     p = PRESETS[preset]
     rows, used = prepare(model_rows(t), p)
     split = assign_split(order_labels(t), 0.2, stratified=p.oversample, seed=seed)
-    rows = rows.join(split.select("order_id", "split"), "order_id")
+    # Indexers, encoders and every tree level read the input again; a reliable checkpoint in the
+    # shared folder runs the feature joins once and survives lost executors.
+    ensure_checkpoint_dir(spark)
+    rows = rows.join(split.select("order_id", "split"), "order_id").checkpoint()
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     if p.oversample:
@@ -182,6 +183,7 @@ def fit_late_classifier(
         maxDepth=max_depth,
         featureSubsetStrategy="sqrt",
         seed=seed,
+        maxMemoryInMB=1024,
         **extra,
     )
     pipeline = Pipeline(stages=feature_stages(p.numeric, p.categorical) + [forest])
@@ -395,7 +397,10 @@ def smote_late_classifier(spark: SparkSession, path: str, trees: int = 100, max_
     p = Preset(numeric, (), weighted=False)
     rows, _ = prepare(model_rows(t), p)
     split = assign_split(order_labels(t), 0.2, stratified=True)
-    rows = rows.join(split.select("order_id", "split"), "order_id")
+    # Indexers, encoders and every tree level read the input again; a reliable checkpoint in the
+    # shared folder runs the feature joins once and survives lost executors.
+    ensure_checkpoint_dir(spark)
+    rows = rows.join(split.select("order_id", "split"), "order_id").checkpoint()
     train = rows.where(F.col("split") == "train").select("order_id", "order_item_id", "late", *numeric)
     synth = smote_rows(train, list(numeric))
     balanced = train.select("late", *numeric).unionByName(synth.select("late", *numeric))

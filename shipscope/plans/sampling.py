@@ -43,14 +43,14 @@ def mth_smallest(df: DataFrame, col: str, m: int) -> float | None:
     for row in counts:
         if seen + row["n"] >= m:
             inside = m - seen
-            values = (
+            return (
                 df.where(F.floor(F.col(col) * _BUCKETS).cast("int") == row["b"])
                 .select(col)
                 .orderBy(col)
                 .limit(inside)
-                .collect()
+                .agg(F.max(col))
+                .first()[0]
             )
-            return values[-1][0]
         seen += row["n"]
     return None
 
