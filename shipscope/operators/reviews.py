@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shipscope.functions.delivery import ARRIVAL, ESTIMATE, PURCHASE, delivered, on_time
 from shipscope.functions.time import days_trunc
 from shipscope.operators.facts import order_facts_frame, paid_per_order
-from shipscope.operators.stats import equal_width_histogram, left_closed_label, right_closed_bucket
+from shipscope.operators.stats import equal_width_histogram, interpolate_by_position, left_closed_label, right_closed_bucket
 from shipscope.sources.tables import Tables
 
 
@@ -96,6 +96,27 @@ def one_star_matrix(spark: SparkSession, path: str, lateness: range = range(7),
     )
 
 
+def one_star_matrix_interpolated(
+    spark: SparkSession, path: str, lateness: range = range(7), min_n: int = 10, n: int = 30
+) -> DataFrame:
+    """The ``n`` shortest delivery-day rows of ``one_star_matrix`` with every sparse cell filled:
+    linear interpolation between present cells of the same column by row position, leading gaps
+    left empty and trailing gaps carrying the last present value. The top-n cut is part of the
+    report (the smooth surface people read), so the fill runs over at most ``n`` rows."""
+    top = one_star_matrix(spark, path, lateness, min_n).orderBy("delivery_time").limit(n)
+    return interpolate_by_position(top, "delivery_time", [f"late_{d}" for d in lateness])
+
+
+def reviews_at_days_late(spark: SparkSession, path: str, days_late: int = 5) -> DataFrame:
+    """Per whole day of delivery time: reviews of delivered orders, and how many of them arrived
+    exactly ``days_late`` whole days after the estimate (zero counts kept)."""
+    rows = _delivered_reviews(Tables.at(spark, path), need_arrival=True)
+    at_d = days_trunc(ARRIVAL, ESTIMATE) == F.lit(days_late)
+    return rows.groupBy(days_trunc(ARRIVAL, PURCHASE).alias("delivery_time")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(at_d).alias("reviews_at_days_late")
+    )
+
+
 def low_score_by_delay(spark: SparkSession, path: str, between: tuple[int, int] | None = None) -> DataFrame:
     """Per whole day of delay: orders (reviewed or not), orders whose mean score is below 2, and
     their percentage. ``between`` zooms to an inclusive range of days."""

@@ -173,3 +173,34 @@ def gaussian_kde(df: DataFrame, value: str, group: Sequence[str], points: int =
             (F.col("__k") / (F.col("__n") * F.col("__h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
         )
     )
+
+
+def interpolate_by_position(df: DataFrame, order: str, cols: Sequence[str]) -> DataFrame:
+    """Fill NULLs of each column linearly between the nearest present values, by row position
+    in ``order`` (not by the order value). Leading NULLs stay NULL; trailing NULLs repeat the
+    last present value.
+
+    Meant for small result tables (a top-n report): the windows are unpartitioned.
+    """
+    ordered = Window.orderBy(order)
+    before = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = ordered.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    out = df.withColumn("__pos", F.row_number().over(ordered))
+    filled = []
+    for c in cols:
+        present_pos = F.when(F.col(c).isNotNull(), F.col("__pos"))
+        prev_pos = F.last(present_pos, ignorenulls=True).over(before)
+        prev_val = F.last(F.col(c), ignorenulls=True).over(before)
+        next_pos = F.first(present_pos, ignorenulls=True).over(after)
+        next_val = F.first(F.col(c), ignorenulls=True).over(after)
+        step = (next_val - prev_val) * (F.col("__pos") - prev_pos) / (next_pos - prev_pos)
+        filled.append(
+            F.when(F.col(c).isNotNull(), F.col(c))
+            .when(prev_pos.isNull(), F.lit(None))
+            .when(next_pos.isNull(), prev_val)
+            .otherwise(prev_val + step)
+            .cast("double")
+            .alias(c)
+        )
+    keep = [c for c in df.columns if c not in cols]
+    return out.select(*keep, *filled)
