@@ -333,16 +333,65 @@ def late_logit(spark: SparkSession, path: str) -> DataFrame:
 # SMOTE-balanced classifier
 
 
-def smote_rows(train: DataFrame, feature_cols: list[str], label: str = "late", k: int = 5, seed: int = 42) -> DataFrame:
+def projection_neighbours(keyed: DataFrame, k: int, block: int = 100_000) -> DataFrame:
+    """For each row of ``keyed`` (``__id``, ``__p``, ``__z``, payload columns): the array
+    ``__cands`` of the rows at positions r - k .. r + k in the global order of (``__p``, ``__id``),
+    itself included.
+
+    The global position comes from a range-partitioned sort: each sorted partition's row count
+    (one small row per partition) gives its offset. Rows are then cut into blocks of ``block``
+    positions; the first and last k rows of a block are copied into the neighbouring block, so
+    a window of ±k rows inside each block sees exactly the rows around each of its own rows. No
+    task sorts more than block + 2k rows, however the projection is distributed.
+    """
+    if block <= 2 * k:
+        raise ValueError("block must be larger than 2k")
+    ordered = keyed.orderBy("__p", "__id").select(
+        "*",
+        F.spark_partition_id().alias("__pid"),
+        F.monotonically_increasing_id().alias("__mono"),
+    )
+    # The ids depend on the physical partitioning; freeze them once (reliable checkpoint).
+    ensure_checkpoint_dir(keyed.sparkSession)
+    ordered = ordered.checkpoint()
+    from pyspark.sql import Window
+
+    counts = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    # One row per sorted partition: a small table, so an unpartitioned window is fine.
+    offsets = counts.select(
+        "__pid", F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off")
+    )
+    local = F.col("__mono") - F.shiftleft(F.col("__pid").cast("long"), 33)
+    pos = ordered.join(F.broadcast(offsets), "__pid").withColumn("__r", F.col("__off") + local).drop("__pid", "__mono", "__off")
+    blk = F.floor(F.col("__r") / block).cast("long")
+    within = F.col("__r") - blk * block
+    homes = F.array(
+        F.struct(blk.alias("__b"), F.lit(True).alias("__own")),
+        F.when(within < k, F.struct((blk - 1).alias("__b"), F.lit(False).alias("__own"))),
+        F.when(within >= block - k, F.struct((blk + 1).alias("__b"), F.lit(False).alias("__own"))),
+    )
+    placed = pos.select("*", F.inline(F.filter(homes, lambda h: h.isNotNull())))
+    payload = [c for c in keyed.columns if c not in ("__p",)]
+    around = Window.partitionBy("__b").orderBy("__r").rowsBetween(-k, k)
+    return (
+        placed.withColumn("__cands", F.collect_list(F.struct(*payload)).over(around))
+        .where(F.col("__own"))
+        .drop("__b", "__own")
+    )
+
+
+def smote_rows(
+    train: DataFrame, feature_cols: list[str], label: str = "late", k: int = 5, seed: int = 42, block: int = 100_000
+) -> DataFrame:
     """Synthetic positives x + u × (neighbour - x) between positive rows and one of their k
     nearest positives among nearby candidates, enough to bring the positives up to the
     negative count.
 
     Candidates come from a sort, not a pairwise join: positives are ordered along a fixed
-    random projection of their standardised features (range-partitioned into many tasks), the
-    2k rows around each row in that order are its candidates, and the k nearest of them in
-    Euclidean distance are its neighbours. The work is linear in the rows; the neighbours are
-    near, though not always the exact k nearest.
+    random projection of their standardised features, the 2k rows around each row in that
+    order are its candidates (``projection_neighbours``), and the k nearest of them in Euclidean
+    distance are its neighbours. The work is linear in the rows; the neighbours are near,
+    though not always the exact k nearest.
     """
     pos = train.where(F.col(label) == 1)
     n_neg = train.where(F.col(label) == 0).count()
@@ -363,13 +412,11 @@ def smote_rows(train: DataFrame, feature_cols: list[str], label: str = "late", k
         F.struct(*[zs[c].alias(c) for c in feature_cols]).alias("__z"),
         proj.alias("__p"),
     )
-    from pyspark.sql import Window
+    cand = projection_neighbours(keyed, k, block)
 
-    bucket = F.floor(F.col("__p") * 4)
-    around = Window.partitionBy(bucket).orderBy("__p", "__id").rowsBetween(-k, k)
-    cand = keyed.withColumn("__cands", F.collect_list(F.struct("__id", "__z", *feature_cols)).over(around))
     def sqdist(o):
         return sum((o["__z"][c] - F.col("__z")[c]) ** 2 for c in feature_cols)
+
     others = F.filter("__cands", lambda o: o["__id"] != F.col("__id"))
     ranked = F.transform(others, lambda o: F.struct(sqdist(o).alias("d"), o.alias("o")))
     nearest = F.slice(F.array_sort(ranked), 1, k)
