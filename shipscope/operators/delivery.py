@@ -175,6 +175,13 @@ def lateness_histogram(spark: SparkSession, path: str) -> DataFrame:
     return _histogram(o, elapsed_seconds(ARRIVAL, ESTIMATE), LATENESS)
 
 
+def late_orders_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """Orders per whole day late, for orders that arrived at least one whole day after the
+    estimate."""
+    o = orders_with_customer(Tables.at(spark, path)).select(days_trunc(ARRIVAL, ESTIMATE).alias("delay_time"))
+    return o.where(F.col("delay_time") > 0).groupBy("delay_time").agg(F.count(F.lit(1)).alias("orders"))
+
+
 def on_time_share(spark: SparkSession, path: str) -> DataFrame:
     """Count and share of delivered orders late versus on time (no arrival counts as on time)."""
     o = Tables.at(spark, path).orders.where(delivered())

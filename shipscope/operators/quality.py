@@ -143,6 +143,66 @@ def persons_with_many_customer_ids(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def customer_ids_with_several_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Customer ids that appear on more than one distinct order, with the number of orders.
+
+    A customer id is issued per order, so any row here is a key defect in the order headers."""
+    o = Tables.at(spark, path).orders.where(F.col("customer_id").isNotNull())
+    return one_to_many(o, "customer_id", "order_id", count_as="orders")
+
+
+# ---------------------------------------------------------------------------------------------
+# Exploration helpers over any DataFrame
+
+
+def preview(df: DataFrame, key: str | list[str], n: int = 5, cols: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows in key order (a stable sample to eyeball a table)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return (df.select(*cols) if cols else df).orderBy(*[F.col(k).asc_nulls_last() for k in keys]).limit(n)
+
+
+def rows_missing(df: DataFrame, col: str, negate: bool = False) -> DataFrame:
+    """Rows where ``col`` is NULL (or, with ``negate``, where it is present)."""
+    return df.where(F.col(col).isNotNull() if negate else F.col(col).isNull())
+
+
+def one_to_many(df: DataFrame, key: str, value: str, count_as: str = "values") -> DataFrame:
+    """Keys holding more than one distinct non-NULL ``value``, with that count. One grouped
+    aggregate: partial aggregation dedupes (key, value) before the shuffle."""
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count_distinct(value).cast("bigint").alias(count_as))
+        .where(F.col(count_as) > 1)
+    )
+
+
+def distinct_counts(df: DataFrame, cols: list[str], count_null: bool = False) -> DataFrame:
+    """Exact number of distinct values per column; with ``count_null`` a present NULL counts as
+    one more value. One aggregate pass."""
+    aggs = []
+    for c in cols:
+        aggs.append(F.count_distinct(c).alias(f"d__{c}"))
+        aggs.append(F.max(F.col(c).isNull().cast("int")).alias(f"n__{c}"))
+    wide = df.agg(*aggs)
+    structs = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            (F.col(f"d__{c}") + (F.coalesce(F.col(f"n__{c}"), F.lit(0)) if count_null else F.lit(0))).cast("bigint").alias("distinct_values"),
+        )
+        for c in cols
+    ]
+    return wide.select(F.inline(F.array(*structs)))
+
+
+def lookup(df: DataFrame, **equals) -> DataFrame:
+    """Rows whose columns equal the given values (pushed down to the scan as filters)."""
+    cond = F.lit(True)
+    for c, v in equals.items():
+        cond = cond & (F.col(c) == F.lit(v))
+    return df.where(cond)
+
+
 def untranslated_categories(spark: SparkSession, path: str) -> DataFrame:
     """Distinct product categories, NULL included, with no exactly equal translation row."""
     t = Tables.at(spark, path)

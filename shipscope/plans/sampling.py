@@ -148,3 +148,9 @@ def oversample_late(spark: SparkSession, path: str, seed: int = 42) -> DataFrame
 def expand_copies(df: DataFrame, copies: str = "copies") -> DataFrame:
     """One row per copy (a generator, no join)."""
     return df.where(F.col(copies) > 0).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col(copies)))).drop("__copy")
+
+
+def sample_rows(df: DataFrame, key: list[str], fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """A seeded sample of about ``fraction`` of the rows, chosen by a hash of the key columns
+    (the same rows on every rerun and partitioning)."""
+    return df.where(uniform_hash(seed, *key) < F.lit(float(fraction)))
