@@ -15,6 +15,7 @@ from shipscope.functions.delivery import ARRIVAL, PURCHASE, delivered, money_mea
 from shipscope.functions.time import DAY_SECONDS, days_trunc, elapsed_seconds, hours_trunc
 from shipscope.operators.facts import order_facts_frame, orders_with_customer, review_score_per_order
 from shipscope.operators.ranking import next_event_time, prefix_totals, sequence_number
+from shipscope.operators.stats import exact_quantiles
 from shipscope.sources.tables import Tables
 
 
@@ -283,11 +284,15 @@ def median_spend_by_score(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce(F.sum("payment_less_shipping"), F.lit(0)).alias("spend"),
     )
     bucket = F.ceil(F.col("mean_score")).cast("int")
-    return (
-        per_person.where((F.col("mean_score") > 0) & (F.col("mean_score") <= 5))
-        .groupBy(bucket.alias("score_bucket"))
-        .agg(F.count(F.lit(1)).alias("people"), F.median(F.col("spend").cast("double")).alias("median_spend"))
+    people = per_person.where((F.col("mean_score") > 0) & (F.col("mean_score") <= 5)).select(
+        bucket.alias("score_bucket"), F.col("spend").cast("double").alias("spend")
+    )
+    # Five score buckets hold every person: medians use the distributed exact quantile.
+    counts = people.groupBy("score_bucket").agg(F.count(F.lit(1)).alias("people"))
+    medians = exact_quantiles(people, "spend", [0.5], ["score_bucket"]).select(
+        "score_bucket", F.col("quantile").alias("median_spend")
     )
+    return counts.join(medians, "score_bucket", "left")
 
 
 def order_count_distribution(spark: SparkSession, path: str) -> DataFrame:

@@ -31,7 +31,7 @@ from shipscope.functions.delivery import (
 )
 from shipscope.functions.time import days_fraction, days_trunc, elapsed_seconds, hours_fraction, in_month, month_label, month_start
 from shipscope.operators.facts import enrich_items, orders_with_customer
-from shipscope.operators.stats import rate_by, right_closed_bucket
+from shipscope.operators.stats import exact_quantiles, rate_by, right_closed_bucket
 from shipscope.sources.tables import Tables
 
 
@@ -115,10 +115,19 @@ def delivery_medians(spark: SparkSession, path: str) -> DataFrame:
     o = Tables.at(spark, path).orders.where(delivered())
     d = days_fraction(ARRIVAL, PURCHASE)
     v = days_fraction(ARRIVAL, ESTIMATE)
-    return o.agg(
-        F.median(d).cast("double").alias("median_delivery_days"),
-        F.median(v).cast("double").alias("median_vs_estimate_days"),
-        F.median(F.when(F.col(ARRIVAL) > F.col(ESTIMATE), v)).cast("double").alias("median_lateness_days"),
+    series = [
+        ("median_delivery_days", d),
+        ("median_vs_estimate_days", v),
+        ("median_lateness_days", F.when(F.col(ARRIVAL) > F.col(ESTIMATE), v)),
+    ]
+    args = [F.lit(len(series))]
+    for name, col in series:
+        args += [F.lit(name), col.cast("double")]
+    long = o.select(F.stack(*args).alias("series", "value"))
+    # The whole table is one group per series: the distributed exact median keeps it off one task.
+    medians = exact_quantiles(long, "value", [0.5], ["series"])
+    return medians.agg(
+        *[F.max(F.when(F.col("series") == name, F.col("quantile"))).cast("double").alias(name) for name, _ in series]
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipscope.functions.conform import whole_number
+from shipscope.operators.stats import exact_quantiles
 from shipscope.session import scratch_path
 from shipscope.sources.raw import read_raw
 from shipscope.sources.tables import SCHEMAS, broadcast_if_bounded
@@ -54,19 +55,29 @@ def consolidate_geolocation_frame(geolocation: DataFrame) -> DataFrame:
     interpolation for even counts, repeated points counted) and the most frequent city and
     state, ties to the smallest value in binary order. All four are computed independently.
 
-    ``median`` and ``mode`` aggregate partially on the map side (value counts per zip), so only
-    distinct values per zip cross the shuffle.
+    Medians come from ``exact_quantiles`` over (zip, coordinate) groups, so a zip holding a
+    large share of the points never lands whole in one task; ``mode`` aggregates partially on
+    the map side (counts per zip and name), and names per zip are few.
     """
-    return (
-        geolocation.where(F.col("geolocation_zip_code_prefix").isNotNull())
-        .groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"))
-        .agg(
-            F.median("geolocation_lat").cast("double").alias("latitude"),
-            F.median("geolocation_lng").cast("double").alias("longitude"),
-            F.mode("geolocation_city", deterministic=True).alias("city"),
-            F.mode("geolocation_state", deterministic=True).alias("state"),
-        )
+    pts = geolocation.where(F.col("geolocation_zip_code_prefix").isNotNull()).select(
+        F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"),
+        F.col("geolocation_lat").cast("double").alias("lat"),
+        F.col("geolocation_lng").cast("double").alias("lng"),
+        "geolocation_city",
+        "geolocation_state",
+    )
+    coords = pts.select(
+        "zip_code_prefix", F.stack(F.lit(2), F.lit("lat"), F.col("lat"), F.lit("lng"), F.col("lng")).alias("coord", "value")
+    )
+    medians = exact_quantiles(coords, "value", [0.5], ["zip_code_prefix", "coord"]).groupBy("zip_code_prefix").agg(
+        F.max(F.when(F.col("coord") == "lat", F.col("quantile"))).alias("latitude"),
+        F.max(F.when(F.col("coord") == "lng", F.col("quantile"))).alias("longitude"),
+    )
+    names = pts.groupBy("zip_code_prefix").agg(
+        F.mode("geolocation_city", deterministic=True).alias("city"),
+        F.mode("geolocation_state", deterministic=True).alias("state"),
     )
+    return names.join(medians, "zip_code_prefix", "left").select("zip_code_prefix", "latitude", "longitude", "city", "state")
 
 
 def consolidate_geolocation(spark: SparkSession, path: str) -> DataFrame:

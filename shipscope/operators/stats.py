@@ -91,24 +91,34 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int, series: Column | s
 
 def quantile_edges(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
     """Exact linearly interpolated quantiles of ``col`` (position p × (n - 1)); a bounded
-    driver-side result of one aggregate."""
-    row = df.agg(F.percentile(F.col(col).cast("double"), list(probs)).alias("q")).first()
-    return list(row["q"]) if row["q"] is not None else [None] * len(probs)
+    driver-side result (one value per probability) of ``exact_quantiles``."""
+    got = {r["p"]: r["quantile"] for r in exact_quantiles(df, col, probs).collect()}
+    return [got.get(float(p)) for p in probs]
 
 
 def summarize(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample standard deviation, min, quartiles (interpolated) and max."""
     v = F.col(value).cast("double")
-    return df.where(F.col(value).isNotNull()).groupBy(*by).agg(
+    rows = df.where(F.col(value).isNotNull())
+    moments = rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("stddev"),
         F.min(v).alias("min"),
-        F.percentile(v, 0.25).alias("q1"),
-        F.percentile(v, 0.5).alias("median"),
-        F.percentile(v, 0.75).alias("q3"),
         F.max(v).alias("max"),
     )
+    quart = exact_quantiles(rows, value, [0.25, 0.5, 0.75], list(by)).groupBy(*by).agg(
+        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(name) for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]
+    )
+    if by:
+        m, q = moments.alias("m"), quart.alias("q")
+        cond = None
+        for k in by:
+            c = F.col(f"m.{k}").eqNullSafe(F.col(f"q.{k}"))
+            cond = c if cond is None else cond & c
+        joined = m.join(q, cond, "left").select(*[F.col(f"m.{k}") for k in by], "m.n", "m.mean", "m.stddev", "m.min", "q.q1", "q.median", "q.q3", "m.max")
+        return joined
+    return moments.crossJoin(quart).select("n", "mean", "stddev", "min", "q1", "median", "q3", "max")
 
 
 def pearson(x: Column, y: Column) -> Column:
@@ -204,3 +214,89 @@ def interpolate_by_position(df: DataFrame, order: str, cols: Sequence[str]) -> D
         )
     keep = [c for c in df.columns if c not in cols]
     return out.select(*keep, *filled)
+
+
+def exact_quantiles(
+    df: DataFrame, value: str | Column, probs: Sequence[float], group: Sequence[str] = (), buckets: int = 1 << 16
+) -> DataFrame:
+    """Exact linearly interpolated quantiles (position p × (n - 1) among the non-NULL values, as
+    ``percentile``) per group, in long form: the group columns, ``p`` and ``quantile``.
+
+    Unlike ``percentile``, no task holds a whole group: values are counted per (group, bucket)
+    over ``buckets`` equal-width ranges between the group's minimum and maximum (partial
+    aggregation before the shuffle), running counts over that small table locate the bucket of
+    each needed rank, and only the few buckets holding a needed rank are read again, as
+    (value, count) pairs, to pick the exact values. A group holding a third of all rows costs
+    one row per bucket and one pass over its target buckets. NULL group keys form a group.
+    """
+    keys = [f"__g{i}" for i in range(len(group))] or ["__g0"]
+    v = value if isinstance(value, Column) else F.col(value)
+    key_cols = [F.col(g).alias(k) for g, k in zip(group, keys)] if group else [F.lit(0).alias("__g0")]
+    vals = df.select(*key_cols, v.cast("double").alias("__v")).where(F.col("__v").isNotNull())
+
+    def on(a: DataFrame, b: DataFrame, extra: Sequence[str] = ()) -> Column:
+        cond = None
+        for k in list(keys) + list(extra):
+            c = a[k].eqNullSafe(b[k])
+            cond = c if cond is None else cond & c
+        return cond
+
+    stats = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__v").alias("__lo"), F.max("__v").alias("__hi")
+    )
+    width = F.col("__hi") - F.col("__lo")
+    bucket = F.when(width == 0, F.lit(0)).otherwise(
+        F.least(F.floor((F.col("__v") - F.col("__lo")) / width * buckets), F.lit(buckets - 1))
+    ).cast("int")
+    x_a, s_a = vals.alias("x"), stats.alias("s")
+    placed = x_a.join(s_a, on(x_a, s_a)).select(*[F.col(f"x.{k}").alias(k) for k in keys], "x.__v", "s.__lo", "s.__hi")
+    placed = placed.select(*keys, "__v", bucket.alias("__b"))
+    counts = placed.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__c"))
+    running = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.withColumn("__upto", F.sum("__c").over(running)).withColumn("__from", F.col("__upto") - F.col("__c"))
+
+    # Needed 1-based ranks: floor and ceil of p × (n - 1), plus the interpolation fraction.
+    need_structs = []
+    for p in probs:
+        pos = F.lit(float(p)) * (F.col("__n") - 1)
+        for which, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            need_structs.append(
+                F.struct(
+                    F.lit(float(p)).alias("p"),
+                    F.lit(which).alias("__which"),
+                    (rank + 1).cast("long").alias("__rank"),
+                    (pos - F.floor(pos)).alias("__frac"),
+                )
+            )
+    need = stats.select(*keys, F.inline(F.array(*need_structs)))
+    n_a, c_a = need.alias("n"), cum.alias("c")
+    located = n_a.join(
+        c_a, on(n_a, c_a) & (F.col("n.__rank") > F.col("c.__from")) & (F.col("n.__rank") <= F.col("c.__upto"))
+    ).select(
+        *[F.col(f"n.{k}").alias(k) for k in keys],
+        "n.p",
+        "n.__which",
+        "n.__frac",
+        "c.__b",
+        (F.col("n.__rank") - F.col("c.__from")).alias("__k"),
+    )
+    targets = located.select(*keys, "__b").distinct()
+    p_a, t_a = placed.alias("pl"), targets.alias("t")
+    inside = p_a.join(F.broadcast(t_a), on(p_a, t_a, ["__b"]), "left_semi")
+    pairs = inside.groupBy(*keys, "__b", "__v").agg(F.count(F.lit(1)).alias("__vc"))
+    within = Window.partitionBy(*keys, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = pairs.withColumn("__vupto", F.sum("__vc").over(within)).withColumn("__vfrom", F.col("__vupto") - F.col("__vc"))
+    l_a, r_a = located.alias("l"), ranged.alias("r")
+    picked = l_a.join(
+        r_a, on(l_a, r_a, ["__b"]) & (F.col("l.__k") > F.col("r.__vfrom")) & (F.col("l.__k") <= F.col("r.__vupto"))
+    ).select(*[F.col(f"l.{k}").alias(k) for k in keys], "l.p", "l.__which", "l.__frac", "r.__v")
+    out = picked.groupBy(*keys, "p").agg(
+        F.max(F.when(F.col("__which") == "lo", F.col("__v"))).alias("__vl"),
+        F.max(F.when(F.col("__which") == "hi", F.col("__v"))).alias("__vh"),
+        F.max("__frac").alias("__f"),
+    )
+    q = F.when(F.col("__vl") == F.col("__vh"), F.col("__vl")).otherwise(
+        (F.lit(1.0) - F.col("__f")) * F.col("__vl") + F.col("__f") * F.col("__vh")
+    )
+    names = [F.col(k).alias(g) for k, g in zip(keys, group)]
+    return out.select(*names, "p", q.alias("quantile"))

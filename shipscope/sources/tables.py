@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shipscope.session import ensure_checkpoint_dir
+
 MONEY = T.DecimalType(18, 2)
 TS = T.TimestampNTZType()
 
@@ -193,7 +195,10 @@ class Tables:
         pts = consolidate_geolocation_frame(self.geolocation).select(
             F.col("zip_code_prefix"), F.col("latitude"), F.col("longitude")
         )
-        return broadcast_if_bounded(pts)
+        # Every distance query reads these points: compute them once per session into the
+        # shared checkpoint folder.
+        ensure_checkpoint_dir(self.spark)
+        return broadcast_if_bounded(pts.checkpoint())
 
     @cached_property
     def category_names(self) -> DataFrame:
