@@ -264,3 +264,47 @@ def seller_cohort_slack(spark: SparkSession, path: str, threshold: float = 10) -
         F.percentile("__slack", 0.75).alias("q3"),
         F.max("__slack").alias("max"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Seller scorecard
+
+
+def seller_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    """Per seller and purchase month, the figures a seller-management team tracks: items sold,
+    items delivered, items delivered on time and the on-time percentage of delivered items,
+    the median whole days from purchase to carrier hand-over, and the mean review score of the
+    orders behind the items (each order's distinct reviews averaged first).
+
+    Items join their order header and the order's mean score (both on ``order_id``); one
+    grouped aggregate over (seller, month) follows, combined map-side, so a seller with a third
+    of all items spreads over as many tasks as its items' partitions until the final merge of
+    one row per month. Hand-over days are small whole numbers, so the exact median holds few
+    distinct values.
+    """
+    t = Tables.at(spark, path)
+    scores = t.distinct_reviews.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.avg("review_score").alias("__score")
+    )
+    rows = (
+        t.orders.join(t.items.select("order_id", "seller_id"), "order_id")
+        .join(scores, "order_id", "left")
+        .select(
+            "seller_id",
+            month_start(PURCHASE).alias("month"),
+            F.col(ARRIVAL).isNotNull().alias("__delivered"),
+            on_time().alias("__on_time"),
+            days_floor(CARRIER, PURCHASE).alias("__hand_over"),
+            "__score",
+        )
+    )
+    out = rows.groupBy("seller_id", "month").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_if(F.col("__delivered")).alias("delivered_items"),
+        F.count_if(F.coalesce(F.col("__on_time"), F.lit(False))).alias("on_time_items"),
+        F.percentile(F.col("__hand_over").cast("double"), 0.5).alias("median_hand_over_days"),
+        F.avg(F.col("__score").cast("double")).alias("avg_review_score"),
+    )
+    return out.withColumn(
+        "otd", F.try_divide(F.lit(100.0) * F.col("on_time_items"), F.col("delivered_items")).cast("double")
+    )
