@@ -316,6 +316,17 @@ def otd_by_category(spark: SparkSession, path: str, month: str = "2018-03", more
     return rate_by(rows, ["category"], on_time(), more_than=more_than).select("category", "rows", "on_time", "otd")
 
 
+def otd_by_category_all_months(spark: SparkSession, path: str, more_than: int = 50) -> DataFrame:
+    """Item rows and on-time rate per category and purchase month, delivered items, for every
+    month at once (a category trend view); groups kept above ``more_than`` rows."""
+    t = Tables.at(spark, path)
+    orders = t.orders.where(delivered() & F.col(PURCHASE).isNotNull() & F.col(ARRIVAL).isNotNull())
+    rows = _items_of_orders(t, orders).join(t.product_dim, "product_id", "left")
+    return rate_by(rows, ["category", month_start(PURCHASE).alias("month")], on_time(), more_than=more_than).select(
+        "category", "month", "rows", "on_time", "otd"
+    )
+
+
 def otd_by_seller_count(spark: SparkSession, path: str) -> DataFrame:
     """Order-grain on-time rate by number of distinct sellers; item-less orders are a NULL group."""
     t = Tables.at(spark, path)

@@ -57,6 +57,27 @@ def otd_by_route(spark: SparkSession, path: str, month: str = "2018-03", more_th
     return rate_by(rows, [route().alias("route")], on_time(), more_than=more_than).select("route", "rows", "on_time", "otd")
 
 
+# Seller-to-customer distance bands in km, left-closed: lower edge, upper edge (None: open).
+DISTANCE_BANDS = [(0, 100), (100, 300), (300, 600), (600, 1000), (1000, 2000), (2000, None)]
+
+
+def route_distance_bands(spark: SparkSession, path: str, more_than: int = 0) -> DataFrame:
+    """On-time rate and item rows per seller-state-to-customer-state route and distance band,
+    delivered items with a known distance: separates the effect of distance from that of the
+    route (a long route with short hauls, a short route with long ones)."""
+    t = Tables.at(spark, path)
+    orders = orders_with_customer(t).where(delivered() & F.col(PURCHASE).isNotNull() & F.col(ARRIVAL).isNotNull())
+    rows = enrich_items(orders.join(t.items, "order_id"), t, products=False).where(F.col("distance").isNotNull())
+    band = None
+    for lo, hi in DISTANCE_BANDS:
+        cond = (F.col("distance") >= lo) if hi is None else (F.col("distance") >= lo) & (F.col("distance") < hi)
+        label = F.lit(f"{lo}+" if hi is None else f"{lo}-{hi}")
+        band = F.when(cond, label) if band is None else band.when(cond, label)
+    return rate_by(rows, [route().alias("route"), band.alias("distance_band")], on_time(), more_than=more_than).select(
+        "route", "distance_band", "rows", "on_time", "otd"
+    )
+
+
 def outbound_volume(spark: SparkSession, path: str) -> DataFrame:
     """Item rows leaving each seller state over all orders (item-less orders count as '_OUTBOUND')."""
     t = Tables.at(spark, path)
