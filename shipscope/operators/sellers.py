@@ -8,7 +8,7 @@ aggregate joined back on ``seller_id`` (bounded by the number of sellers).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipscope.functions.delivery import ARRIVAL, CARRIER, ESTIMATE, LIMIT, PURCHASE, delivered, late_flag, on_time
@@ -270,19 +270,7 @@ def seller_cohort_slack(spark: SparkSession, path: str, threshold: float = 10) -
 # Seller scorecard
 
 
-def seller_scorecard(spark: SparkSession, path: str) -> DataFrame:
-    """Per seller and purchase month, the figures a seller-management team tracks: items sold,
-    items delivered, items delivered on time and the on-time percentage of delivered items,
-    the median whole days from purchase to carrier hand-over, and the mean review score of the
-    orders behind the items (each order's distinct reviews averaged first).
-
-    Items join their order header and the order's mean score (both on ``order_id``); one
-    grouped aggregate over (seller, month) follows, combined map-side, so a seller with a third
-    of all items spreads over as many tasks as its items' partitions until the final merge of
-    one row per month. Hand-over days are small whole numbers, so the exact median holds few
-    distinct values.
-    """
-    t = Tables.at(spark, path)
+def seller_scorecard_frame(t: Tables) -> DataFrame:
     scores = t.distinct_reviews.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.avg("review_score").alias("__score")
     )
@@ -308,3 +296,39 @@ def seller_scorecard(spark: SparkSession, path: str) -> DataFrame:
     return out.withColumn(
         "otd", F.try_divide(F.lit(100.0) * F.col("on_time_items"), F.col("delivered_items")).cast("double")
     )
+
+
+def seller_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    """Per seller and purchase month, the figures a seller-management team tracks: items sold,
+    items delivered, items delivered on time and the on-time percentage of delivered items,
+    the median whole days from purchase to carrier hand-over, and the mean review score of the
+    orders behind the items (each order's distinct reviews averaged first).
+
+    Items join their order header and the order's mean score (both on ``order_id``); one
+    grouped aggregate over (seller, month) follows, combined map-side, so a seller with a third
+    of all items spreads over as many tasks as its items' partitions until the final merge of
+    one row per month. Hand-over days are small whole numbers, so the exact median holds few
+    distinct values.
+    """
+    return seller_scorecard_frame(Tables.at(spark, path))
+
+
+def seller_scorecard_trend(spark: SparkSession, path: str) -> DataFrame:
+    """Each seller's scorecard month beside the seller's previous active month: the change in
+    on-time percentage and in mean review score, to flag sellers that are getting worse.
+
+    The window runs over the aggregated scorecard (one row per seller and active month), so even
+    the busiest seller is a short partition; months without a purchase date are left out.
+    """
+    card = seller_scorecard_frame(Tables.at(spark, path)).where(F.col("month").isNotNull())
+    prev = Window.partitionBy("seller_id").orderBy("month")
+    return card.select(
+        "seller_id",
+        "month",
+        "items",
+        "otd",
+        "avg_review_score",
+        F.lag("month").over(prev).alias("previous_month"),
+        (F.col("otd") - F.lag("otd").over(prev)).alias("otd_change"),
+        (F.col("avg_review_score") - F.lag("avg_review_score").over(prev)).alias("score_change"),
+    )
