@@ -78,6 +78,18 @@ def route_distance_bands(spark: SparkSession, path: str, more_than: int = 0) ->
     )
 
 
+def category_lane_matrix(spark: SparkSession, path: str, more_than: int = 0) -> DataFrame:
+    """On-time rate and item rows per product category and seller-state-to-customer-state
+    route, delivered items: tells lanes that are slow for every category from categories
+    (bulky goods) that are slow on every lane. Groups kept above ``more_than`` rows."""
+    t = Tables.at(spark, path)
+    orders = orders_with_customer(t).where(delivered() & F.col(PURCHASE).isNotNull() & F.col(ARRIVAL).isNotNull())
+    rows = enrich_items(orders.join(t.items, "order_id"), t, distance=False)
+    return rate_by(rows, ["category", route().alias("route")], on_time(), more_than=more_than).select(
+        "category", "route", "rows", "on_time", "otd"
+    )
+
+
 def outbound_volume(spark: SparkSession, path: str) -> DataFrame:
     """Item rows leaving each seller state over all orders (item-less orders count as '_OUTBOUND')."""
     t = Tables.at(spark, path)
