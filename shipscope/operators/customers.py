@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from shipscope.functions.delivery import ARRIVAL, PURCHASE, delivered, money_mean
 from shipscope.functions.time import DAY_SECONDS, days_trunc, elapsed_seconds, hours_trunc
-from shipscope.operators.facts import order_facts_frame, orders_with_customer, review_score_per_order
+from shipscope.operators.facts import order_facts_frame, order_measures_frame, orders_with_customer, review_score_per_order
 from shipscope.operators.ranking import next_event_time, prefix_totals, sequence_number
 from shipscope.operators.stats import exact_quantiles
+from shipscope.session import ensure_checkpoint_dir
 from shipscope.sources.tables import Tables
 
 
@@ -276,7 +277,7 @@ def time_to_next_purchase_by_score(spark: SparkSession, path: str) -> DataFrame:
 def median_spend_by_score(spark: SparkSession, path: str) -> DataFrame:
     """People grouped by their mean order score in unit buckets (0,1] ... (4,5]: people and the
     exact median of their lifetime spend net of freight."""
-    f = order_facts_frame(Tables.at(spark, path)).where(
+    f = order_measures_frame(Tables.at(spark, path)).where(
         F.col("average_review_score").isNotNull() & F.col("customer_unique_id").isNotNull()
     )
     per_person = f.groupBy("customer_unique_id").agg(
@@ -284,8 +285,13 @@ def median_spend_by_score(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce(F.sum("payment_less_shipping"), F.lit(0)).alias("spend"),
     )
     bucket = F.ceil(F.col("mean_score")).cast("int")
-    people = per_person.where((F.col("mean_score") > 0) & (F.col("mean_score") <= 5)).select(
-        bucket.alias("score_bucket"), F.col("spend").cast("double").alias("spend")
+    # The count and the quantile passes each read the people again: one reliable checkpoint of
+    # this one-row-per-person table runs the order joins once.
+    ensure_checkpoint_dir(spark)
+    people = (
+        per_person.where((F.col("mean_score") > 0) & (F.col("mean_score") <= 5))
+        .select(bucket.alias("score_bucket"), F.col("spend").cast("double").alias("spend"))
+        .checkpoint()
     )
     # Five score buckets hold every person: medians use the distributed exact quantile.
     counts = people.groupBy("score_bucket").agg(F.count(F.lit(1)).alias("people"))
@@ -325,7 +331,7 @@ def second_order_experience(spark: SparkSession, path: str) -> DataFrame:
 
 def score_by_order_count(spark: SparkSession, path: str) -> DataFrame:
     """Mean order score by the person's total number of orders."""
-    f = order_facts_frame(Tables.at(spark, path)).where(F.col("customer_unique_id").isNotNull())
+    f = order_measures_frame(Tables.at(spark, path)).where(F.col("customer_unique_id").isNotNull())
     totals = f.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("total_orders"))
     return (
         f.join(totals, "customer_unique_id")

@@ -107,9 +107,10 @@ def enrich_items(df: DataFrame, t: Tables, sellers: bool = True, products: bool
 # order_facts
 
 
-def order_facts_frame(t: Tables) -> DataFrame:
+def order_measures_frame(t: Tables) -> DataFrame:
     """One row per order: person, mean review score, money paid and paid less freight, delivery
-    and delay days, delivery class, and the person's order sequence number."""
+    and delay days, delivery class. ``order_facts_frame`` without the order sequence number, for
+    queries that do not need it (numbering is the costly part)."""
     orders = orders_with_customer(t).select(
         "order_id", "customer_unique_id", PURCHASE, "order_status", ARRIVAL, ESTIMATE
     )
@@ -131,6 +132,13 @@ def order_facts_frame(t: Tables) -> DataFrame:
         days_trunc(ARRIVAL, ESTIMATE).alias("delay_time"),
         delivery_class().alias("delivery_performance"),
     )
+    return facts
+
+
+def order_facts_frame(t: Tables) -> DataFrame:
+    """One row per order: person, mean review score, money paid and paid less freight, delivery
+    and delay days, delivery class, and the person's order sequence number."""
+    facts = order_measures_frame(t)
     known = facts.where(F.col("customer_unique_id").isNotNull())
     numbered = sequence_number(known, ["customer_unique_id"], PURCHASE, ["order_id"], "nth_order")
     unknown = facts.where(F.col("customer_unique_id").isNull()).withColumn("nth_order", F.lit(None).cast("int"))
