@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,8 +19,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "shipscope") -> SparkSession:
-    """A local session with the recommended settings, for tests and single-machine runs."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "shipscope", checkpoints: str | None = None
+) -> SparkSession:
+    """A local session with the recommended settings, for tests and single-machine runs.
+
+    ``spark.checkpoint.dir`` can only be set as a session starts. It becomes ``checkpoints``, or a new
+    temporary folder, which one machine's driver and tasks share.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -28,6 +34,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ships
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", checkpoints or tempfile.mkdtemp(prefix=f"{app}-"))
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
@@ -36,20 +43,11 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ships
     return spark
 
 
-def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster this setting names storage every executor can reach. A caller may pass a
-    ``fallback`` for sessions where it is unset (tests on one machine); the setting is then also
-    applied to the session so ``DataFrame.checkpoint`` works.
-    """
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``, which every executor can reach."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if fallback is None:
-            raise ValueError("spark.checkpoint.dir is not set; pass a shared folder as fallback")
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        root = fallback
+        raise ValueError("set spark.checkpoint.dir to a shared folder when the session starts")
     return root.rstrip("/")
 
 
@@ -62,7 +60,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write to the shared folder the session names."""
     root = checkpoint_root(spark)
     spark.sparkContext.setCheckpointDir(root)
-
-
-def join_path(root: str, *parts: str) -> str:
-    return os.path.join(root, *parts) if "://" not in root else "/".join([root.rstrip("/"), *parts])
