@@ -177,7 +177,7 @@ def nearest(
 
     def compare(theirs: pd.DataFrame, ours: pd.DataFrame) -> pd.DataFrame:
         if theirs.empty or ours.empty:
-            return pd.DataFrame({"query_id": [], "ids": [], "scores": [], "most": []})
+            return pd.DataFrame(columns=["query_id", "ids", "scores", "most"], dtype=object)
         ids, matrix, found = theirs["id"].to_numpy(), np.stack(theirs["vector"]).T, []
         for start in range(0, len(ours), 500):
             some = ours.iloc[start : start + 500]

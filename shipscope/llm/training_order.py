@@ -64,7 +64,8 @@ def token_sequences(docs: DataFrame, length: int = 1024, end: int = 2, vocabular
                     owners.append((doc_id, at))
                 ids = np.concatenate(pieces)
                 whole = len(ids) // length
-                yield rows(number, ids[: whole * length], owners)
+                if whole:
+                    yield rows(number, ids[: whole * length], owners)
                 number, ids = number + whole, ids[whole * length :].copy()
                 owners = [(d, e - whole * length) for d, e in owners if e > whole * length]
         if len(ids):
