@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Letters with diacritics found in Portuguese and Spanish place names, and their base letters,
-# position by position.
-ACCENTED = "áàâãäåéèêëíìîïóòôõöúùûüçñýÿÁÀÂÃÄÅÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑÝ"
-UNACCENTED = "aaaaaaeeeeiiiiooooouuuucnyyAAAAAAEEEEIIIIOOOOOUUUUCNY"
+
+
+def _base_letters() -> dict[str, str]:
+    """Latin letters with marks or strokes and the letter that their Unicode name builds on."""
+    found = {}
+    for code in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00)):
+        base, marked, _ = unicodedata.name(chr(code), "").partition(" WITH ")
+        if marked and base.startswith("LATIN SMALL LETTER ") and len(base) == len("LATIN SMALL LETTER X"):
+            found[chr(code)] = unicodedata.lookup(base)
+    return found
+
+
+BASE_LETTERS = _base_letters()
 
 
 def whole_number(col: str | Column) -> Column:
@@ -24,5 +35,5 @@ def standardize_city(col: str | Column) -> Column:
     """Lower case, diacritics replaced by base letters, outer blanks trimmed, inner runs of white
     space collapsed to one space. Idempotent: applying it twice changes nothing."""
     c = F.col(col) if isinstance(col, str) else col
-    plain = F.translate(F.lower(c), ACCENTED, UNACCENTED.lower())
-    return F.trim(F.regexp_replace(plain, r"\s+", " "))
+    plain = F.translate(F.lower(c), "".join(BASE_LETTERS), "".join(BASE_LETTERS.values()))
+    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"\p{M}+", ""), r"[\s\p{Z}\x{85}]+", " "))

@@ -257,8 +257,8 @@ def time_to_next_purchase_by_score(spark: SparkSession, path: str) -> DataFrame:
     nxt = next_purchase_after_review_frame(t)
     scores = t.reviews.select("review_id", "order_id", "review_score").distinct()
     rows = (
-        nxt.join(scores, ["review_id", "order_id"])
-        .select("order_id", "review_score", "review_creation_date", "next_purchase")
+        nxt.join(scores, nxt["review_id"].eqNullSafe(scores["review_id"]) & nxt["order_id"].eqNullSafe(scores["order_id"]))
+        .select(nxt["order_id"], "review_score", "review_creation_date", "next_purchase")
         .groupBy("order_id", "review_score", "review_creation_date")
         .agg(F.min("next_purchase").alias("next_purchase"))
     )

@@ -32,6 +32,7 @@ from shipscope.functions.delivery import (
 from shipscope.functions.time import days_fraction, days_trunc, elapsed_seconds, hours_fraction, in_month, month_label, month_start
 from shipscope.operators.facts import enrich_items, orders_with_customer
 from shipscope.operators.stats import exact_quantiles, rate_by, right_closed_bucket
+from shipscope.session import ensure_checkpoint_dir
 from shipscope.sources.tables import Tables
 
 
@@ -225,10 +226,14 @@ def distance_by_lateness(spark: SparkSession, path: str, more_than: int = 50) ->
     t = Tables.at(spark, path)
     rows = enrich_items(orders_with_customer(t).join(t.items, "order_id"), t, products=False)
     b = bucket_by_days(elapsed_seconds(ARRIVAL, ESTIMATE), *PERFORMANCE)
-    out = rows.groupBy(b.alias("bucket")).agg(
-        F.count(F.lit(1)).alias("rows"), F.median("distance").cast("double").alias("median_distance")
+    # Most items are on time: their median must not gather in one task.
+    ensure_checkpoint_dir(spark)
+    rows = rows.select(b.alias("bucket"), "distance").checkpoint()
+    counts = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > more_than)
+    medians = exact_quantiles(rows, "distance", [0.5], ["bucket"]).select(
+        F.col("bucket").alias("__bucket"), F.col("quantile").alias("median_distance")
     )
-    return out.where(F.col("rows") > more_than)
+    return counts.join(medians, counts["bucket"].eqNullSafe(medians["__bucket"]), "left").drop("__bucket")
 
 
 def weight_by_delivery_bucket(spark: SparkSession, path: str, more_than: int = 50) -> DataFrame:

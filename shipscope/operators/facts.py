@@ -146,9 +146,9 @@ def order_facts_frame(t: Tables) -> DataFrame:
 
 
 def order_facts(spark: SparkSession, path: str, extract_path: str | None = None) -> DataFrame:
-    """Order facts; with ``extract_path`` the result is written there once and read back, so
-    later analyses reuse it without recomputing the joins."""
-    return through_extract(spark, order_facts_frame(Tables.at(spark, path)), extract_path)
+    """Order facts, written once to ``extract_path`` (by default a new folder under the checkpoint
+    folder) and read back, so later analyses reuse them without recomputing the joins."""
+    return through_extract(spark, order_facts_frame(Tables.at(spark, path)), extract_path, "order-facts")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -194,7 +194,7 @@ def shipment_facts_frame(t: Tables) -> DataFrame:
 def shipment_facts(spark: SparkSession, path: str, extract_path: str | None = None) -> DataFrame:
     """One row per item of an existing order plus one per item-less order, with seller place,
     timestamps, freight, weight, price, distance, category, delivery and delay days, late flag."""
-    return through_extract(spark, shipment_facts_frame(Tables.at(spark, path)), extract_path)
+    return through_extract(spark, shipment_facts_frame(Tables.at(spark, path)), extract_path, "shipment-facts")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -288,4 +288,4 @@ def risk_features_frame(t: Tables) -> DataFrame:
 def risk_features(spark: SparkSession, path: str, extract_path: str | None = None) -> DataFrame:
     """Per item of delivered orders: order-level and item-level features and the lateness
     targets, the input of every lateness model."""
-    return through_extract(spark, risk_features_frame(Tables.at(spark, path)), extract_path)
+    return through_extract(spark, risk_features_frame(Tables.at(spark, path)), extract_path, "risk-features")

@@ -14,6 +14,7 @@ from shipscope.functions.delivery import ARRIVAL, CARRIER, ESTIMATE, PURCHASE, d
 from shipscope.functions.time import days_trunc, in_month, month_start
 from shipscope.operators.facts import enrich_items, orders_with_customer, with_points
 from shipscope.operators.stats import rate_by
+from shipscope.session import scratch_path
 from shipscope.sources.extracts import through_extract, write_csv_extract
 from shipscope.sources.tables import Tables
 
@@ -206,15 +207,15 @@ def late_map_points(
     spark: SparkSession, path: str, origin: str | None = "SP", extract_path: str | None = None
 ) -> DataFrame:
     """Map extract: each delivered item from ``origin`` sellers (all when None) with the
-    customer's zip point, purchase time and late flag. With ``extract_path`` a CSV copy for the
-    map tool is written beside the Parquet extract."""
+    customer's zip point, purchase time and late flag. A CSV copy for the map tool
+    is written beside the Parquet extract."""
     t = Tables.at(spark, path)
     rows = _delivered_items(t)
     if origin is not None:
         rows = rows.where(F.col("seller_state") == origin)
     rows = with_points(rows, t, "customer_zip_code_prefix", "latitude", "longitude")
     out = rows.select("order_id", "order_item_id", "customer_state", "latitude", "longitude", PURCHASE, late_flag().alias("late"))
-    result = through_extract(spark, out, None if extract_path is None else f"{extract_path.rstrip('/')}/parquet")
-    if extract_path is not None:
-        write_csv_extract(result, f"{extract_path.rstrip('/')}/csv")
+    target = (extract_path or scratch_path(spark, "late-map")).rstrip("/")
+    result = through_extract(spark, out, f"{target}/parquet", "late-map")
+    write_csv_extract(result, f"{target}/csv")
     return result

@@ -183,15 +183,15 @@ def load_typed_tables(
     """Load the nine raw exports under ``path`` into eight typed tables under ``target``.
 
     Writes ``staging/<export>``, ``quarantine/<table>`` (rejected rows with a reason) and
-    ``typed/<table>``, each replacing its earlier version, and returns one report row per typed
-    table: rows read, rows written and rows rejected. Without ``target`` a fresh folder under
-    the session's checkpoint root is used.
+    ``typed/<table>``, and returns one report row per typed
+    table: rows read, rows written and rows rejected. ``target`` must be a new folder;
+    by default it is one under the session's checkpoint folder.
     """
     target = (target or scratch_path(spark, "typed-load")).rstrip("/")
     staged = {}
     for raw in list(SCHEMAS):
         df = read_raw(spark, path, raw, fmt=raw_format)
-        df.write.mode("overwrite").parquet(f"{target}/staging/{raw}")
+        df.write.parquet(f"{target}/staging/{raw}")
         staged[raw] = spark.read.schema(SCHEMAS[raw]).parquet(f"{target}/staging/{raw}")
     translation = add_missing_translations(staged["category_translation"])
     reports = []
@@ -199,16 +199,16 @@ def load_typed_tables(
         src = staged[raw]
         if key is not None:
             kept, rejected = split_by_key(src, key)
-            rejected.write.mode("overwrite").parquet(f"{target}/quarantine/{typed}")
+            rejected.write.parquet(f"{target}/quarantine/{typed}")
         else:
             kept = src
-        conform_table(raw, kept, translation).write.mode("overwrite").parquet(f"{target}/typed/{typed}")
+        conform_table(raw, kept, translation).write.parquet(f"{target}/typed/{typed}")
         written = spark.read.parquet(f"{target}/typed/{typed}")
-        reports.append(
-            src.select(F.lit(typed).alias("table_name"), F.lit(1).alias("r"), F.lit(0).alias("w")).unionByName(
-                written.select(F.lit(typed).alias("table_name"), F.lit(0).alias("r"), F.lit(1).alias("w"))
-            ).withColumn("keyed", F.lit(key is not None))
+        # Counted without a group key, an empty table still has its row in the report.
+        counts = src.agg(F.count(F.lit(1)).alias("r"), F.lit(0).alias("w")).unionByName(
+            written.agg(F.lit(0).alias("r"), F.count(F.lit(1)).alias("w"))
         )
+        reports.append(counts.select(F.lit(typed).alias("table_name"), "r", "w", F.lit(key is not None).alias("keyed")))
     union = reports[0]
     for r in reports[1:]:
         union = union.unionByName(r)

@@ -120,6 +120,8 @@ def weighted_knn_mean(points: DataFrame, k: int, start_side: float | None = None
         open_ids = status.where(~F.col("__final")).select(F.col("q_pid").alias("pid"))
         if open_ids.limit(1).count() == 0:
             break
+        if side >= 2:
+            raise ValueError("some points have no k neighbours or no coordinates")
         remaining = base.join(open_ids, "pid", "left_semi").checkpoint()
         side *= growth
     out = finished[0]
@@ -134,7 +136,8 @@ def neighbor_remoteness(spark: SparkSession, path: str, k: int = 20, start_side:
     have a point."""
     t = Tables.at(spark, path)
     cust = t.customers.select("customer_id", "customer_unique_id", F.col("customer_zip_code_prefix").alias("zip"))
-    pts = t.zip_points.select(F.col("zip_code_prefix").alias("zip"), "latitude", "longitude")
+    points = t.zip_points.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    pts = points.select(F.col("zip_code_prefix").alias("zip"), "latitude", "longitude")
     rows = cust.join(pts, "zip")
     weights = rows.groupBy("zip", "latitude", "longitude").agg(F.count(F.lit(1)).alias("w")).withColumnRenamed("zip", "pid")
     total = weights.agg(F.sum("w")).first()[0] or 0

@@ -14,6 +14,7 @@ from shipscope.functions.delivery import ARRIVAL, ESTIMATE, PURCHASE, delivered,
 from shipscope.functions.time import days_trunc
 from shipscope.operators.facts import order_measures_frame, paid_per_order
 from shipscope.operators.stats import equal_width_histogram, interpolate_by_position, left_closed_label, right_closed_bucket
+from shipscope.session import ensure_checkpoint_dir
 from shipscope.sources.tables import Tables
 
 
@@ -97,14 +98,13 @@ def one_star_matrix(spark: SparkSession, path: str, lateness: range = range(7),
 
 
 def one_star_matrix_interpolated(
-    spark: SparkSession, path: str, lateness: range = range(7), min_n: int = 10, n: int = 30
+    spark: SparkSession, path: str, lateness: range = range(7), min_n: int = 10
 ) -> DataFrame:
-    """The ``n`` shortest delivery-day rows of ``one_star_matrix`` with every sparse cell filled:
-    linear interpolation between present cells of the same column by row position, leading gaps
-    left empty and trailing gaps carrying the last present value. The top-n cut is part of the
-    report (the smooth surface people read), so the fill runs over at most ``n`` rows."""
-    top = one_star_matrix(spark, path, lateness, min_n).orderBy("delivery_time").limit(n)
-    return interpolate_by_position(top, "delivery_time", [f"late_{d}" for d in lateness])
+    """``one_star_matrix`` with every sparse cell filled: linear interpolation between present
+    cells of the same column by row position, leading gaps left empty and trailing gaps carrying
+    the last present value. There is one row per delivery day, so the table is small."""
+    matrix = one_star_matrix(spark, path, lateness, min_n)
+    return interpolate_by_position(matrix, "delivery_time", [f"late_{d}" for d in lateness])
 
 
 def reviews_at_days_late(spark: SparkSession, path: str, days_late: int = 5) -> DataFrame:
@@ -195,10 +195,18 @@ def revenue_by_review_bucket(spark: SparkSession, path: str, more_than: int = 10
 def review_distributions(spark: SparkSession, path: str) -> DataFrame:
     """Equal-width histograms: order scores (10 bins), and delay days of orders scoring below 2
     and above 4 (50 bins each); empty bins included."""
-    f = order_measures_frame(Tables.at(spark, path))
-    score = equal_width_histogram(
-        f.where(F.col("average_review_score").isNotNull()), "average_review_score", 10, F.lit("score")
+    f = order_measures_frame(Tables.at(spark, path)).select("average_review_score", "delay_time")
+    score = F.col("average_review_score")
+    series = F.array(
+        F.struct(F.lit("score").alias("series"), score.alias("value")),
+        F.struct(
+            F.when(score < 2, "delay_low").when(score > 4, "delay_high").alias("series"),
+            F.col("delay_time").cast("double").alias("value"),
+        ),
     )
-    low = equal_width_histogram(f.where(F.col("average_review_score") < 2), "delay_time", 50, F.lit("delay_low"))
-    high = equal_width_histogram(f.where(F.col("average_review_score") > 4), "delay_time", 50, F.lit("delay_high"))
-    return score.unionByName(low).unionByName(high)
+    stacked = f.select(F.inline(series)).where("series is not null")
+    # The order joins run once; each histogram then reads two narrow columns.
+    ensure_checkpoint_dir(spark)
+    stacked = stacked.checkpoint()
+    scores = equal_width_histogram(stacked.where("series = 'score'"), "value", 10, "series")
+    return scores.unionByName(equal_width_histogram(stacked.where("series <> 'score'"), "value", 50, "series"))

@@ -249,11 +249,12 @@ def seller_cohort_state_mix(spark: SparkSession, path: str, threshold: float = 1
 
 
 def seller_cohort_slack(spark: SparkSession, path: str, threshold: float = 10) -> DataFrame:
-    """Per cohort: distribution of floored days from hand-over to the shipping limit."""
+    """Per cohort: all its items, and the distribution of floored days from hand-over to the
+    shipping limit over those that have one."""
     t = Tables.at(spark, path)
     rows = _with_cohort(_handed_items(t), t, threshold)
     slack = days_floor(LIMIT, CARRIER).cast("double")
-    rows = rows.withColumn("__slack", slack).where(F.col("__slack").isNotNull())
+    rows = rows.withColumn("__slack", slack)
     return rows.groupBy("cohort").agg(
         F.count(F.lit(1)).alias("items"),
         F.avg("__slack").alias("mean"),

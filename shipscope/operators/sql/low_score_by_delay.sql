@@ -1,5 +1,5 @@
 WITH f AS (
-WITH r AS (SELECT order_id, avg(review_score) AS s FROM (SELECT DISTINCT review_id, order_id, review_score, review_creation_date, review_answer_timestamp FROM order_reviews) WHERE order_id IS NOT NULL GROUP BY 1),
+WITH r AS (SELECT order_id, avg(review_score) AS s FROM (SELECT DISTINCT * FROM order_reviews) WHERE order_id IS NOT NULL GROUP BY 1),
 p AS (SELECT order_id, sum(payment_value) AS paid FROM (SELECT DISTINCT * FROM order_payments) WHERE order_id IS NOT NULL GROUP BY 1),
 f AS (SELECT order_id, sum(freight_value) AS freight FROM order_items GROUP BY 1),
 b AS (SELECT o.order_id, c.customer_unique_id, o.order_purchase_timestamp AS order_purchase_timestamp, o.order_status,

@@ -1,4 +1,4 @@
-WITH p AS (SELECT product_id, count(review_score) AS rr, avg(review_score) AS ms FROM order_items i LEFT JOIN (SELECT DISTINCT review_id, order_id, review_score, review_creation_date, review_answer_timestamp FROM order_reviews) r USING (order_id) GROUP BY 1 HAVING count(review_score) > 10),
+WITH p AS (SELECT product_id, count(review_score) AS rr, avg(review_score) AS ms FROM order_items i LEFT JOIN (SELECT DISTINCT * FROM order_reviews) r USING (order_id) GROUP BY 1 HAVING count(review_score) > 10),
 sales AS (SELECT product_id, count(*) AS sales FROM order_items GROUP BY 1),
 paid AS (SELECT order_id, sum(payment_value) AS paid FROM (SELECT DISTINCT * FROM order_payments) WHERE order_id IS NOT NULL GROUP BY 1),
 rev AS (SELECT po.product_id, sum(coalesce(paid.paid, 0)) AS revenue FROM (SELECT DISTINCT product_id, order_id FROM order_items) po LEFT JOIN paid USING (order_id) GROUP BY 1),

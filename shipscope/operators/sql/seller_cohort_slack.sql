@@ -2,4 +2,4 @@ WITH x AS (SELECT co.cohort, CAST(floor((epoch_us(i.shipping_limit_date) - epoch
    FROM order_headers o JOIN order_items i USING (order_id) WHERE o.order_purchase_timestamp IS NOT NULL AND o.order_delivered_carrier_date IS NOT NULL GROUP BY 1) co ON co.seller_id IS NOT DISTINCT FROM i.seller_id
            WHERE o.order_purchase_timestamp IS NOT NULL AND o.order_delivered_carrier_date IS NOT NULL)
 SELECT cohort, count(*)::BIGINT AS items, avg(v)::DOUBLE AS mean, stddev_samp(v)::DOUBLE AS stddev, min(v)::DOUBLE AS min, quantile_cont(v, 0.25)::DOUBLE AS q1,
-  quantile_cont(v, 0.5)::DOUBLE AS median, quantile_cont(v, 0.75)::DOUBLE AS q3, max(v)::DOUBLE AS max FROM x WHERE v IS NOT NULL GROUP BY 1
+  quantile_cont(v, 0.5)::DOUBLE AS median, quantile_cont(v, 0.75)::DOUBLE AS q3, max(v)::DOUBLE AS max FROM x GROUP BY 1

@@ -1,4 +1,4 @@
-WITH s AS (SELECT order_id, avg(review_score) AS score FROM (SELECT DISTINCT review_id, order_id, review_score, review_creation_date, review_answer_timestamp FROM order_reviews) WHERE order_id IS NOT NULL GROUP BY 1),
+WITH s AS (SELECT order_id, avg(review_score) AS score FROM (SELECT DISTINCT * FROM order_reviews) WHERE order_id IS NOT NULL GROUP BY 1),
 r AS (SELECT i.seller_id, CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month,
         o.order_delivered_customer_date IS NOT NULL AS delivered,
         coalesce(o.order_delivered_customer_date <= o.order_estimated_delivery_date, false) AS on_time,

@@ -8,6 +8,6 @@ q AS (SELECT o.order_id, c.customer_unique_id, CAST((epoch_us(o.order_delivered_
 w AS (SELECT q.order_id, q.delivery_time, sum(pu.spend) AS spend
       FROM q JOIN pu ON pu.customer_unique_id = q.customer_unique_id AND pu.order_id <> q.order_id AND pu.t > q.arr AND pu.t < q.arr + INTERVAL 90 DAY
       GROUP BY 1, 2),
-r AS (SELECT order_id, avg(review_score) AS s FROM (SELECT DISTINCT review_id, order_id, review_score, review_creation_date, review_answer_timestamp FROM order_reviews) GROUP BY 1)
+r AS (SELECT order_id, avg(review_score) AS s FROM (SELECT DISTINCT * FROM order_reviews) GROUP BY 1)
 SELECT delivery_time, avg(r.s)::DOUBLE AS avg_score, avg(w.spend)::DOUBLE AS avg_spend, count(*)::BIGINT AS orders
 FROM w JOIN r USING (order_id) GROUP BY 1

@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shipscope.session import ensure_checkpoint_dir
+from shipscope.sources.tables import broadcast_if_bounded
+
 
 def rate_by(
     df: DataFrame,
@@ -223,7 +226,7 @@ def exact_quantiles(
     ``percentile``) per group, in long form: the group columns, ``p`` and ``quantile``.
 
     Unlike ``percentile``, no task holds a whole group: values are counted per (group, bucket)
-    over ``buckets`` equal-width ranges between the group's minimum and maximum (partial
+    over ``buckets`` ranges between the group's minimum and maximum (partial
     aggregation before the shuffle), running counts over that small table locate the bucket of
     each needed rank, and only the few buckets holding a needed rank are read again, as
     (value, count) pairs, to pick the exact values. A group holding a third of all rows costs
@@ -241,15 +244,29 @@ def exact_quantiles(
             cond = c if cond is None else cond & c
         return cond
 
+    # Approximate quantiles cut a group into segments of about equal counts, and each segment is cut
+    # into equal widths: an extreme value only squeezes its own segment. All passes must see the same
+    # cuts, so they are stored.
+    segments = 32
+    ensure_checkpoint_dir(df.sparkSession)
+    cuts = F.percentile_approx("__v", [i / segments for i in range(segments + 1)], 1000)
     stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__v").alias("__lo"), F.max("__v").alias("__hi")
+        F.count(F.lit(1)).alias("__n"), F.min("__v").alias("__lo"), F.max("__v").alias("__hi"), cuts.alias("__cuts")
     )
-    width = F.col("__hi") - F.col("__lo")
-    bucket = F.when(width == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("__v") - F.col("__lo")) / width * buckets), F.lit(buckets - 1))
-    ).cast("int")
+    stats = broadcast_if_bounded(stats.checkpoint(), 10_000)
     x_a, s_a = vals.alias("x"), stats.alias("s")
-    placed = x_a.join(s_a, on(x_a, s_a)).select(*[F.col(f"x.{k}").alias(k) for k in keys], "x.__v", "s.__lo", "s.__hi")
+    placed = x_a.join(s_a, on(x_a, s_a)).select(
+        *[F.col(f"x.{k}").alias(k) for k in keys], "x.__v", "s.__lo", "s.__hi", "s.__cuts"
+    )
+    below = F.size(F.filter(F.slice("__cuts", 2, segments - 1), lambda cut: cut <= F.col("__v")))
+    placed = placed.withColumn("__s", below)
+    low = F.when(F.col("__s") == 0, F.col("__lo")).otherwise(F.get("__cuts", F.col("__s")))
+    high = F.when(F.col("__s") == segments - 1, F.col("__hi")).otherwise(F.get("__cuts", F.col("__s") + 1))
+    width, inside_segment = high - low, buckets // segments
+    step = F.when(width == 0, F.lit(0)).otherwise(
+        F.least(F.floor((F.col("__v") - low) / width * inside_segment), F.lit(inside_segment - 1))
+    )
+    bucket = (F.col("__s") * inside_segment + step).cast("int")
     placed = placed.select(*keys, "__v", bucket.alias("__b"))
     counts = placed.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__c"))
     running = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -282,7 +299,7 @@ def exact_quantiles(
     )
     targets = located.select(*keys, "__b").distinct()
     p_a, t_a = placed.alias("pl"), targets.alias("t")
-    inside = p_a.join(F.broadcast(t_a), on(p_a, t_a, ["__b"]), "left_semi")
+    inside = p_a.join(t_a, on(p_a, t_a, ["__b"]), "left_semi")
     pairs = inside.groupBy(*keys, "__b", "__v").agg(F.count(F.lit(1)).alias("__vc"))
     within = Window.partitionBy(*keys, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = pairs.withColumn("__vupto", F.sum("__vc").over(within)).withColumn("__vfrom", F.col("__vupto") - F.col("__vc"))

@@ -80,8 +80,8 @@ _REMOTENESS: dict[tuple, DataFrame] = {}
 
 
 def customer_remoteness(t: Tables, k: int = 20) -> DataFrame:
-    """``neighbor_remoteness`` for the dataset, computed once per session and checkpointed."""
-    key = (id(t.spark), t.root, k)
+    """``neighbor_remoteness`` for the dataset, stored once for each state of the tables."""
+    key = (*t.version("customers", "geolocation"), k)
     if key not in _REMOTENESS:
         ensure_checkpoint_dir(t.spark)
         _REMOTENESS[key] = neighbor_remoteness(t.spark, t.root, k).select("customer_id", "remoteness").checkpoint()
@@ -100,15 +100,16 @@ def model_rows(t: Tables, remoteness: DataFrame | None = None) -> DataFrame:
 
 
 def prepare(rows: DataFrame, preset: Preset) -> tuple[DataFrame, list[str]]:
-    """Drop rows missing a used feature, apply log1p where asked, cast numerics to double."""
+    """Cast numerics to double, apply log1p where asked, then drop rows missing a used feature. The
+    log of a missing or non-positive value is 0, so those rows stay."""
     used = list(preset.numeric) + list(preset.categorical)
-    out = rows.na.drop(subset=used)
+    out = rows
     for c in preset.numeric:
         col = F.col(c).cast("double")
         if c in preset.log:
             col = F.when(col > 0, F.log1p(col)).otherwise(F.lit(0.0))
         out = out.withColumn(c, col)
-    return out, used
+    return out.na.drop(subset=used), used
 
 
 def feature_stages(numeric: tuple[str, ...], categorical: tuple[str, ...]) -> list:
@@ -136,6 +137,7 @@ class FittedClassifier:
     features: list[str]
     scored: DataFrame
     model_path: str | None
+    vector_names: list[str]
 
 
 _FITTED: dict[tuple, FittedClassifier] = {}
@@ -155,13 +157,13 @@ def fit_late_classifier(
     """Train the random forest on the training orders and score the held-out items.
 
     The fitted pipeline is saved with its feature list under ``model_path`` and the scored rows
-    written to ``scored_path`` (fresh folders under the checkpoint root by default). Within one
-    session the fit for a dataset and preset is reused by the evaluation queries.
+    written to ``scored_path`` (fresh folders under the checkpoint root by default). With ``reuse`` the
+    evaluation queries share one fit for a preset, as long as the session and all files stay the same.
     """
-    key = (id(spark), path.rstrip("/"), preset, trees, max_depth, seed)
+    t = Tables.at(spark, path)
+    key = (*t.version(), preset, trees, max_depth, seed)
     if reuse and key in _FITTED:
         return _FITTED[key]
-    t = Tables.at(spark, path)
     p = PRESETS[preset]
     rows, used = prepare(model_rows(t), p)
     split = assign_split(order_labels(t), 0.2, stratified=p.oversample, seed=seed)
@@ -189,13 +191,13 @@ def fit_late_classifier(
     pipeline = Pipeline(stages=feature_stages(p.numeric, p.categorical) + [forest])
     model = pipeline.fit(train)
     model_path = model_path or scratch_path(spark, f"late-classifier-{preset}")
-    model.write().overwrite().save(model_path)
-    spark.createDataFrame([(f,) for f in used], "feature string").coalesce(1).write.mode("overwrite").parquet(
+    model.write().save(model_path)
+    spark.createDataFrame([(f,) for f in used], "feature string").coalesce(1).write.parquet(
         f"{model_path}/feature_list"
     )
     scored = score(model, test)
-    scored = through_extract(spark, scored, scored_path or scratch_path(spark, f"late-scored-{preset}"))
-    fitted = FittedClassifier(model, used, scored, model_path)
+    scored = through_extract(spark, scored, scored_path, f"late-scored-{preset}")
+    fitted = FittedClassifier(model, used, scored, model_path, vector_names(model.transform(train.limit(0))))
     _FITTED[key] = fitted
     return fitted
 
@@ -226,26 +228,18 @@ def feature_importance(spark: SparkSession, path: str, n: int = 20, preset: str
     one-hot levels named."""
     fitted = fit_late_classifier(spark, path, preset)
     forest = fitted.model.stages[-1]
-    names = _vector_names(fitted)
+    names = fitted.vector_names
     pairs = sorted(zip(names, forest.featureImportances.toArray().tolist()), key=lambda x: (-x[1], x[0]))[:n]
     rows = [(i + 1, name, float(v)) for i, (name, v) in enumerate(pairs)]
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 
-def _vector_names(fitted: FittedClassifier) -> list[str]:
-    names: list[str] = []
-    stages = fitted.model.stages
-    assembler = [s for s in stages if isinstance(s, VectorAssembler)][0]
-    indexers = {s.getOutputCol(): s for s in stages if hasattr(s, "labels") and hasattr(s, "getOutputCol")}
-    for col in assembler.getInputCols():
-        if col.endswith("__vec"):
-            base = col[: -len("__vec")]
-            idx = indexers.get(f"{base}__idx")
-            labels = list(idx.labels) if idx is not None else []
-            names += [f"{base}={lab}" for lab in labels] + [f"{base}=__unseen"]
-        else:
-            names.append(col)
-    return names
+def vector_names(transformed: DataFrame) -> list[str]:
+    """The name of each slot of ``features``, as the fitted stages recorded it; a level of a text
+    feature as ``feature=level``."""
+    groups = transformed.schema["features"].metadata["ml_attr"]["attrs"].values()
+    slots = sorted((slot["idx"], slot["name"]) for group in groups for slot in group)
+    return [name.replace("__vec_", "=", 1) for _, name in slots]
 
 
 # ---------------------------------------------------------------------------------------------
@@ -260,10 +254,11 @@ def delay_regression(spark: SparkSession, path: str, model_path: str | None = No
     rows, _ = prepare(model_rows(t), p)
     rows = rows.na.drop(subset=["delay_time"]).withColumn("delay_time", F.col("delay_time").cast("double"))
     split = assign_split(order_labels(t), 0.2, seed=42)
-    rows = rows.join(split.select("order_id", "split"), "order_id")
+    ensure_checkpoint_dir(spark)  # each fitting pass reads the rows again
+    rows = rows.join(split.select("order_id", "split"), "order_id").checkpoint()
     lr = LinearRegression(labelCol="delay_time", featuresCol="features", regParam=0.0, fitIntercept=True, solver="normal")
     model = Pipeline(stages=feature_stages(p.numeric, p.categorical) + [lr]).fit(rows.where(F.col("split") == "train"))
-    model.write().overwrite().save(model_path or scratch_path(spark, "delay-regression"))
+    model.write().save(model_path or scratch_path(spark, "delay-regression"))
     pred = model.transform(rows.where(F.col("split") == "test"))
     err = F.col("prediction") - F.col("delay_time")
     sums = pred.agg(
@@ -310,6 +305,8 @@ def late_logit(spark: SparkSession, path: str) -> DataFrame:
         F.col("product_weight_g").cast("double").alias("product_weight_g"),
         F.col("price").cast("double").alias("price"),
     )
+    ensure_checkpoint_dir(spark)  # each fitting pass reads the rows again
+    base = base.checkpoint()
     out = []
     for form, cols in LOGIT_FORMS.items():
         data = base.na.drop(subset=cols + ["late"]).withColumn("late", F.col("late").cast("double"))
@@ -381,11 +378,17 @@ def projection_neighbours(keyed: DataFrame, k: int, block: int = 100_000) -> Dat
 
 
 def smote_rows(
-    train: DataFrame, feature_cols: list[str], label: str = "late", k: int = 5, seed: int = 42, block: int = 100_000
+    train: DataFrame,
+    feature_cols: list[str],
+    label: str = "late",
+    k: int = 5,
+    seed: int = 42,
+    block: int = 100_000,
+    text_cols: tuple[str, ...] = (),
 ) -> DataFrame:
     """Synthetic positives x + u × (neighbour - x) between positive rows and one of their k
     nearest positives among nearby candidates, enough to bring the positives up to the
-    negative count.
+    negative count. ``text_cols`` keep the values of x.
 
     Candidates come from a sort, not a pairwise join: positives are ordered along a fixed
     random projection of their standardised features, the 2k rows around each row in that
@@ -397,7 +400,7 @@ def smote_rows(
     n_neg = train.where(F.col(label) == 0).count()
     n_pos = pos.count()
     if n_pos == 0 or n_neg <= n_pos:
-        return train.select(*feature_cols, F.lit(1).alias(label)).limit(0)
+        return train.select(*feature_cols, *text_cols, F.lit(1).alias(label)).limit(0)
     stats = pos.agg(
         *[F.avg(c).alias(f"m_{c}") for c in feature_cols], *[F.stddev_samp(c).alias(f"s_{c}") for c in feature_cols]
     ).first()
@@ -409,6 +412,7 @@ def smote_rows(
     keyed = pos.select(
         F.xxhash64(F.lit(seed), "order_id", "order_item_id").alias("__id"),
         *feature_cols,
+        *text_cols,
         F.struct(*[zs[c].alias(c) for c in feature_cols]).alias("__z"),
         proj.alias("__p"),
     )
@@ -422,7 +426,7 @@ def smote_rows(
     nearest = F.slice(F.array_sort(ranked), 1, k)
     per = (n_neg - n_pos) / n_pos
     copies = F.floor(F.lit(per) + uniform_hash(seed, "__id")).cast("int")
-    rows = cand.select("__id", *feature_cols, nearest.alias("__nb"), copies.alias("__copies"))
+    rows = cand.select("__id", *feature_cols, *text_cols, nearest.alias("__nb"), copies.alias("__copies"))
     rows = rows.where(F.col("__copies") > 0).withColumn("__j", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
     pick_at = (F.pmod(F.xxhash64(F.lit(seed), "__id", "__j"), F.greatest(F.size("__nb"), F.lit(1))) + 1).cast("int")
     rows = rows.withColumn("__pick", F.when(F.size("__nb") > 0, F.element_at("__nb", pick_at)["o"]))
@@ -432,26 +436,28 @@ def smote_rows(
             F.when(F.col("__pick").isNull(), F.col(c)).otherwise(F.col(c) + u * (F.col("__pick")[c] - F.col(c))).alias(c)
             for c in feature_cols
         ],
+        *text_cols,
         F.lit(1).alias(label),
     )
 
 
 def smote_late_classifier(spark: SparkSession, path: str, trees: int = 100, max_depth: int = 10) -> DataFrame:
-    """Lateness forest on the wide numeric features, trained after adding SMOTE-style synthetic
-    late rows to a stratified training split; held-out items scored as in ``late_classifier``."""
+    """Lateness forest on the wide features, trained after adding SMOTE-style synthetic late rows to
+    a stratified training split; held-out items scored as in ``late_classifier``. Numbers are
+    interpolated; a synthetic row keeps the text features of the late row it starts from."""
     t = Tables.at(spark, path)
-    numeric = tuple(c for c in WIDE_NUMERIC)
-    p = Preset(numeric, (), weighted=False)
+    numeric, texts = WIDE_NUMERIC, WIDE_CATEGORICAL
+    p = Preset(numeric, texts, weighted=False)
     rows, _ = prepare(model_rows(t), p)
     split = assign_split(order_labels(t), 0.2, stratified=True)
     # Indexers, encoders and every tree level read the input again; a reliable checkpoint in the
     # shared folder runs the feature joins once and survives lost executors.
     ensure_checkpoint_dir(spark)
     rows = rows.join(split.select("order_id", "split"), "order_id").checkpoint()
-    train = rows.where(F.col("split") == "train").select("order_id", "order_item_id", "late", *numeric)
-    synth = smote_rows(train, list(numeric))
-    balanced = train.select("late", *numeric).unionByName(synth.select("late", *numeric))
+    train = rows.where(F.col("split") == "train").select("order_id", "order_item_id", "late", *numeric, *texts)
+    synth = smote_rows(train, list(numeric), text_cols=texts)
+    balanced = train.select("late", *numeric, *texts).unionByName(synth)
     forest = RandomForestClassifier(labelCol="late", numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=42)
-    model = Pipeline(stages=feature_stages(numeric, ()) + [forest]).fit(balanced)
-    model.write().overwrite().save(scratch_path(spark, "smote-classifier"))
+    model = Pipeline(stages=feature_stages(numeric, texts) + [forest]).fit(balanced)
+    model.write().save(scratch_path(spark, "smote-classifier"))
     return score(model, rows.where(F.col("split") == "test"))

@@ -11,10 +11,12 @@ driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shipscope.operators.facts import risk_features_frame
+from shipscope.functions.delivery import ARRIVAL, ESTIMATE, PURCHASE, delivered, late_flag
 from shipscope.sources.tables import Tables
 
 _BUCKETS = 1 << 16
@@ -55,9 +57,16 @@ def mth_smallest(df: DataFrame, col: str, m: int) -> float | None:
     return None
 
 
+def labelled_items(t: Tables) -> DataFrame:
+    """Ids and late flag of the model input's rows, from orders and items alone."""
+    known = F.col(PURCHASE).isNotNull() & F.col(ARRIVAL).isNotNull() & F.col(ESTIMATE).isNotNull()
+    rows = t.orders.where(delivered() & known).join(t.items.select("order_id", "order_item_id"), "order_id", "left")
+    return rows.select("order_id", "order_item_id", late_flag().alias("late"))
+
+
 def order_labels(t: Tables) -> DataFrame:
     """Orders of the model input with ``order_late`` = 1 if any of their rows is late."""
-    return risk_features_frame(t).groupBy("order_id").agg(F.max("late").cast("int").alias("order_late"))
+    return labelled_items(t).groupBy("order_id").agg(F.max("late").cast("int").alias("order_late"))
 
 
 def assign_split(orders: DataFrame, test: float = 0.2, stratified: bool = False, seed: int = 42) -> DataFrame:
@@ -89,14 +98,14 @@ def order_split(spark: SparkSession, path: str, test: float = 0.2, stratified: b
 def class_weights(rows: DataFrame, label: str = "late") -> DataFrame:
     """Per class: rows and the weight n / (classes × rows) that balances the classes."""
     per = rows.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    n = rows.select(F.count(F.lit(1))).scalar()
-    c = per.select(F.count(F.lit(1))).scalar()
-    return per.select(label, "rows", (n / (c * F.col("rows"))).cast("double").alias("weight"))
+    classes = Window.partitionBy(F.lit(0))
+    weight = F.sum("rows").over(classes) / (F.count("*").over(classes) * F.col("rows"))
+    return per.select(label, "rows", weight.cast("double").alias("weight"))
 
 
 def balanced_class_weights(spark: SparkSession, path: str) -> DataFrame:
     """Row weights that balance late and on-time rows of the model input."""
-    return class_weights(risk_features_frame(Tables.at(spark, path)))
+    return class_weights(labelled_items(Tables.at(spark, path)))
 
 
 def undersample(rows: DataFrame, label: str = "late", seed: int = 42) -> DataFrame:
@@ -111,30 +120,37 @@ def undersample(rows: DataFrame, label: str = "late", seed: int = 42) -> DataFra
 
 def undersample_on_time(spark: SparkSession, path: str, seed: int = 42) -> DataFrame:
     """Balanced sample of item rows: every late row once and as many on-time rows."""
-    rows = risk_features_frame(Tables.at(spark, path)).where(F.col("order_item_id").isNotNull())
+    rows = labelled_items(Tables.at(spark, path)).where(F.col("order_item_id").isNotNull())
     return undersample(rows.select("order_id", "order_item_id", "late"), seed=seed)
 
 
 def oversample_copies(rows: DataFrame, label: str = "late", seed: int = 42) -> DataFrame:
-    """Add ``copies``: negatives 1; positives drawn with replacement up to the negative count.
+    """Add ``copies``: 1 for negatives; for positives, how often they come up in as many draws with
+    replacement as there are negatives.
 
-    Systematic resampling: every positive gets floor(N / P) copies and the R = N mod P positives
-    with the smallest hash one more, so the copies sum to exactly N.
+    Draws are hashed positions among the positives, counted per position. Positives are numbered by
+    hash in cells of about the square root of their count, so no task sorts them all.
     """
     keyed = rows.withColumn("__u", uniform_hash(seed, "order_id", "order_item_id"))
-    positives = keyed.where(F.col(label) == 1)
-    n_neg = keyed.where(F.col(label) == 0).count()
-    n_pos = positives.count()
-    base = n_neg // n_pos if n_pos else 0
-    extra = n_neg - base * n_pos if n_pos else 0
-    cut = mth_smallest(positives, "__u", extra)
-    bonus = F.when(F.col("__u") <= F.lit(cut), 1).otherwise(0) if cut is not None else F.lit(0)
-    copies = F.when(F.col(label) == 1, F.lit(base) + bonus).otherwise(F.lit(1))
-    return keyed.withColumn("copies", copies.cast("bigint")).drop("__u")
+    positives, negatives = keyed.where(F.col(label) == 1), keyed.where(F.col(label) == 0)
+    n_pos, n_neg = positives.count(), negatives.count()
+    cells = max(1, math.isqrt(n_pos))
+    positives = positives.withColumn("__cell", F.floor(F.col("__u") * cells))
+    ahead = Window.partitionBy(F.lit(0)).orderBy("__cell").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = positives.groupBy("__cell").agg(F.count("*").alias("__n")).select(
+        "__cell", F.coalesce(F.sum("__n").over(ahead), F.lit(0)).alias("__ahead")
+    )
+    inside = Window.partitionBy("__cell").orderBy("__u", "order_id", "order_item_id")
+    numbered = positives.withColumn("__row", F.row_number().over(inside)).join(offsets, "__cell")
+    numbered = numbered.withColumn("__place", F.col("__ahead") + F.col("__row") - 1)
+    draws = rows.sparkSession.range(n_neg).select(F.floor(uniform_hash(seed + 1, "id") * n_pos).alias("__place"))
+    drawn = numbered.join(draws.groupBy("__place").agg(F.count("*").alias("copies")), "__place", "left")
+    late = drawn.select(*rows.columns, F.coalesce("copies", F.lit(0)).alias("copies"))
+    return late.unionByName(negatives.select(*rows.columns, F.lit(1).cast("bigint").alias("copies")))
 
 
 def training_rows(t: Tables, stratified: bool = True, test: float = 0.2) -> DataFrame:
-    rows = risk_features_frame(t).where(F.col("order_item_id").isNotNull())
+    rows = labelled_items(t).where(F.col("order_item_id").isNotNull())
     split = assign_split(order_labels(t), test, stratified)
     return rows.join(split.where(F.col("split") == "train").select("order_id"), "order_id", "left_semi")
 

@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shipscope.session import scratch_path
+
 
 def write_extract(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path``, replacing an earlier extract there.
+    """Write ``df`` to the new folder ``path``; an existing one makes the job fail.
 
-    Spark's file commit protocol writes to a staging folder and publishes on job commit, so a
-    stopped run leaves the previous extract in place rather than a partial one.
+    Nothing is ever replaced, so a stopped run cannot harm an earlier extract, and readers keep
+    theirs until they are pointed to the new folder.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -31,23 +33,17 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def through_extract(spark: SparkSession, df: DataFrame, path: str | None) -> DataFrame:
-    """Write ``df`` as an extract at ``path`` and return the re-read extract; without a path,
-    return ``df`` unchanged."""
-    if path is None:
-        return df
+def through_extract(spark: SparkSession, df: DataFrame, path: str | None, name: str) -> DataFrame:
+    """Write ``df`` as an extract and return it as read back. Without a ``path`` it goes to a new
+    folder, called ``name``, under the session's checkpoint folder."""
+    path = path or scratch_path(spark, name)
     write_extract(df, path)
     return read_extract(spark, path, df.schema)
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:
     """A CSV copy for tools that cannot read Parquet (map and chart tools)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-
-
-def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV extract with its declared schema, restoring numbers and timestamps."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    df.write.option("header", True).csv(path)
 
 
 def typed_records(records: DataFrame, schema: T.StructType) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shipscope.sources.tables import SCHEMAS
 
@@ -12,30 +13,23 @@ def read_raw(spark: SparkSession, path: str, name: str, fmt: str = "parquet") ->
 
     Columns are selected by name, so the file's column order does not matter. CSV exports are
     read with a header, quoted multi-line fields (review comments contain line breaks) and no
-    type inference.
+    type inference; a value that does not fit its declared type fails the job.
     """
     schema = SCHEMAS[name]
     root = path.rstrip("/")
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(f"{root}/{name}.parquet")
     if fmt == "csv":
-        return (
-            spark.read.schema(schema)
-            .option("header", True)
+        # With a schema given, Spark matches CSV columns by position: read text, then pick by name.
+        rows = (
+            spark.read.option("header", True)
+            .option("inferSchema", False)
             .option("multiLine", True)
             .option("escape", '"')
-            .option("enforceSchema", False)
+            .option("nullValue", "")
+            .option("emptyValue", "")
             .option("mode", "FAILFAST")
             .csv(f"{root}/{name}.csv")
         )
+        return rows.select(*(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields))
     raise ValueError(f"unsupported raw format {fmt!r}")
-
-
-def read_all_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    return {name: read_raw(spark, path, name, fmt) for name in SCHEMAS}
-
-
-def write_staging(raw: dict[str, DataFrame], target: str) -> None:
-    """Replace the staging copy of every export under ``target``."""
-    for name, df in raw.items():
-        df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{name}")

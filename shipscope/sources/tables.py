@@ -114,22 +114,27 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     return df
 
 
+_ZIP_POINTS: dict[tuple, DataFrame] = {}
+
+
 class Tables:
     """Lazy access to the nine exports under one root folder, plus shared conformed dimensions."""
 
-    _open: dict[tuple[int, str], "Tables"] = {}
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "Tables":
-        """The bundle for ``root``, reused within a session so size checks run once."""
-        key = (id(spark), root.rstrip("/"))
-        if key not in cls._open:
-            cls._open[key] = cls(spark, root)
-        return cls._open[key]
+        return cls(spark, root)
+
+    def version(self, *names: str) -> tuple:
+        """Changes when a file of the named tables is added, replaced or removed, or with the
+        session. Only the file list is read. Results kept between calls use it as their key."""
+        paths = [f"{self.root}/{name}.parquet" for name in names or TABLE_NAMES]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+        return (self.spark.sparkContext.applicationId, self.root, *state)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
@@ -179,10 +184,9 @@ class Tables:
 
     @property
     def distinct_reviews(self) -> DataFrame:
-        """Review rows without comment text, exact repeats counted once."""
-        return self.reviews.select(
-            "review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp"
-        ).distinct()
+        """Review rows, exact repeats counted once, then without their comments: two reviews that
+        differ only in a comment are two."""
+        return self.reviews.distinct().drop("review_comment_title", "review_comment_message")
 
     @cached_property
     def zip_points(self) -> DataFrame:
@@ -192,13 +196,13 @@ class Tables:
         """
         from shipscope.operators.loading import consolidate_geolocation_frame
 
-        pts = consolidate_geolocation_frame(self.geolocation).select(
-            F.col("zip_code_prefix"), F.col("latitude"), F.col("longitude")
-        )
-        # Every distance query reads these points: compute them once per session into the
-        # shared checkpoint folder.
-        ensure_checkpoint_dir(self.spark)
-        return broadcast_if_bounded(pts.checkpoint())
+        # Every distance query reads these points: they are stored once for each state of the table.
+        key = self.version("geolocation")
+        if key not in _ZIP_POINTS:
+            ensure_checkpoint_dir(self.spark)
+            points = consolidate_geolocation_frame(self.geolocation)
+            _ZIP_POINTS[key] = points.select("zip_code_prefix", "latitude", "longitude").checkpoint()
+        return broadcast_if_bounded(_ZIP_POINTS[key])
 
     @cached_property
     def category_names(self) -> DataFrame:

@@ -3,33 +3,47 @@
 Each job reads its feed as a file stream with the declared schema, keeps its progress and any
 aggregate state in a checkpoint folder, and publishes every micro-batch with ``foreachBatch``
 into a keyed table stored merge-on-read: batch ``e`` writes its rows to ``updates/epoch=e``
-(rewriting that folder if the batch is replayed after a failure), and the current table is the
-latest row per key across all epochs. Writes are proportional to the batch, not to the table;
-a replayed batch overwrites its own folder, so a restart neither loses nor doubles rows.
+and the current table is the latest row per key across all epochs. Writes are proportional to the
+batch, not to the table. A batch replayed after a failure adds the same rows again under the same
+epoch, where taking one row per key drops them, so a restart neither loses nor doubles rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipscope.functions.delivery import ARRIVAL, ESTIMATE, PURCHASE, delivered, on_time
 from shipscope.functions.time import month_start
-from shipscope.session import scratch_path
+from shipscope.session import checkpoint_root
 from shipscope.sources.tables import SCHEMAS
 
 
-def feed(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream export ``name`` from ``folder``: files named ``<name>*.parquet``, oldest first,
-    ``files_per_batch`` files per micro-batch, with the export's declared schema."""
+FILES_PER_BATCH = 1000
+
+
+def feed(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream export ``name`` from ``folder``: files, or folders of part files, named
+    ``<name>*.parquet``, oldest first, with the export's declared schema. ``read_order`` sorts rows
+    as the feed delivers them: by file time, file, and row within the file."""
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+        .withColumn(
+            "read_order",
+            F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index"),
+        )
     )
 
 
+def feed_target(spark: SparkSession, folder: str, job: str) -> str:
+    """The same folder under the checkpoint folder for each run of a job over one feed."""
+    return f"{checkpoint_root(spark)}/{job}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def _prefer_rocksdb(spark: SparkSession) -> None:
     # Large keyed state belongs on local disk, not in executor memory.
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -59,26 +73,23 @@ def order_upsert_table(spark: SparkSession, target: str) -> DataFrame:
     """The current orders table: the last-read row per order id across all published batches."""
     updates = spark.read.parquet(f"{target}/updates")
     cols = [f.name for f in SCHEMAS["order_headers"].fields]
-    latest = latest_per_key(updates.select(*cols, "epoch", "__pos"), ["order_id"], ["epoch", "__pos"])
+    latest = latest_per_key(updates.select(*cols, "epoch", "read_order"), ["order_id"], ["epoch", "read_order"])
     return latest.select(*cols)
 
 
 def streaming_order_upsert(
-    spark: SparkSession, path: str, target: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, path: str, target: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep a typed orders table current from the order feed in ``path``: each batch keeps the
     last-read row per order id and is published to ``target``; NULL ids go to a quarantine.
     Returns the table after every available file has been processed."""
-    target = (target or scratch_path(spark, "orders-upsert")).rstrip("/")
+    target = (target or feed_target(spark, path, "orders-upsert")).rstrip("/")
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        tagged = batch.withColumn("__pos", F.monotonically_increasing_id())
-        tagged.where(F.col("order_id").isNull()).drop("__pos").withColumn("reason", F.lit("null_order_id")).write.mode(
-            "overwrite"
-        ).parquet(f"{target}/quarantine/epoch={epoch}")
-        keyed = tagged.where(F.col("order_id").isNotNull())
-        latest = latest_per_key(keyed, ["order_id"], ["__pos"])
-        latest.write.mode("overwrite").parquet(f"{target}/updates/epoch={epoch}")
+        batch.where(F.col("order_id").isNull()).drop("read_order").withColumn("reason", F.lit("null_order_id")).write.mode("append").parquet(f"{target}/quarantine/epoch={epoch}")
+        keyed = batch.where(F.col("order_id").isNotNull())
+        latest = latest_per_key(keyed, ["order_id"], ["read_order"])
+        latest.write.mode("append").parquet(f"{target}/updates/epoch={epoch}")
 
     stream = feed(spark, path, "order_headers", files_per_batch)
     _run(stream.writeStream.foreachBatch(publish), f"{target}/_checkpoint")
@@ -89,11 +100,11 @@ def streaming_order_upsert(
 # Monthly on-time rate
 
 
-def streaming_monthly_otd(spark: SparkSession, path: str, target: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def streaming_monthly_otd(spark: SparkSession, path: str, target: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Maintain the monthly on-time delivery rate from the order feed: running counts per
     purchase month live in checkpointed state; every batch publishes the months it changed.
     No watermark, so a late row updates its month whenever it arrives."""
-    target = (target or scratch_path(spark, "monthly-otd")).rstrip("/")
+    target = (target or feed_target(spark, path, "monthly-otd")).rstrip("/")
     _prefer_rocksdb(spark)
     stream = feed(spark, path, "order_headers", files_per_batch)
     counts = (
@@ -103,7 +114,7 @@ def streaming_monthly_otd(spark: SparkSession, path: str, target: str | None = N
     )
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/updates/epoch={epoch}")
+        batch.write.mode("append").parquet(f"{target}/updates/epoch={epoch}")
 
     _run(counts.writeStream.outputMode("update").foreachBatch(publish), f"{target}/_checkpoint")
     updates = spark.read.parquet(f"{target}/updates")
@@ -120,10 +131,10 @@ def streaming_monthly_otd(spark: SparkSession, path: str, target: str | None = N
 # Review scores
 
 
-def streaming_review_scores(spark: SparkSession, path: str, target: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def streaming_review_scores(spark: SparkSession, path: str, target: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Maintain each order's review count and mean score from the review feed, ignoring rows
     that exactly repeat an earlier row (kept as de-duplication state across batches)."""
-    target = (target or scratch_path(spark, "review-scores")).rstrip("/")
+    target = (target or feed_target(spark, path, "review-scores")).rstrip("/")
     _prefer_rocksdb(spark)
     stream = feed(spark, path, "order_reviews", files_per_batch)
     cols = [f.name for f in SCHEMAS["order_reviews"].fields]
@@ -135,7 +146,7 @@ def streaming_review_scores(spark: SparkSession, path: str, target: str | None =
     )
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/updates/epoch={epoch}")
+        batch.write.mode("append").parquet(f"{target}/updates/epoch={epoch}")
 
     _run(scores.writeStream.outputMode("update").foreachBatch(publish), f"{target}/_checkpoint")
     updates = spark.read.parquet(f"{target}/updates")
