@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipscope.functions.conform import whole_number
 from shipscope.functions.delivery import (
     ARRIVAL,
     CARRIER,
@@ -289,3 +290,26 @@ def risk_features(spark: SparkSession, path: str, extract_path: str | None = Non
     """Per item of delivered orders: order-level and item-level features and the lateness
     targets, the input of every lateness model."""
     return through_extract(spark, risk_features_frame(Tables.at(spark, path)), extract_path, "risk-features")
+
+
+# ---------------------------------------------------------------------------------------------
+# freight_facts
+
+MEASURES = ("product_length_cm", "product_height_cm", "product_width_cm")
+
+
+def freight_facts(spark: SparkSession, path: str, extract_path: str | None = None) -> DataFrame:
+    """Weight, size, distance, freight and lateness of every item of ``shipment_facts``, for studying
+    freight classes; written once as an extract and read back."""
+    t = Tables.at(spark, path)
+    sizes = t.products.select("product_id", *(whole_number(c).alias(c) for c in MEASURES))
+    rows = shipment_rows(t).join(sizes, "product_id", "left").select(
+        "order_id",
+        "order_item_id",
+        "product_weight_g",
+        *MEASURES,
+        "distance",
+        "freight_value",
+        late_flag().cast("int").alias("late"),
+    )
+    return through_extract(spark, rows, extract_path, "freight-facts")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipscope.functions.delivery import ARRIVAL, CARRIER, ESTIMATE, PURCHASE, delivered, late_flag, on_time, region_of, route
-from shipscope.functions.time import days_trunc, in_month, month_start
+from shipscope.functions.time import days_fraction, days_trunc, in_month, month_start
 from shipscope.operators.facts import enrich_items, orders_with_customer, with_points
 from shipscope.operators.stats import rate_by
 from shipscope.session import scratch_path
@@ -62,6 +62,37 @@ def otd_by_route(spark: SparkSession, path: str, month: str = "2018-03", more_th
 DISTANCE_BANDS = [(0, 100), (100, 300), (300, 600), (600, 1000), (1000, 2000), (2000, None)]
 
 
+def distance_band(distance: str = "distance") -> F.Column:
+    """The label of a distance's band, such as '100-300'; NULL for an unknown distance."""
+    band = F.when(F.lit(False), "")
+    for low, high in DISTANCE_BANDS:
+        inside = F.col(distance) >= low if high is None else (F.col(distance) >= low) & (F.col(distance) < high)
+        band = band.when(inside, f"{low}+" if high is None else f"{low}-{high}")
+    return band
+
+
+def freight_share_by_lane(spark: SparkSession, path: str) -> DataFrame:
+    """Freight as a share of item price, and mean delivery days, per route and distance band of
+    delivered items: whether customers on slow lanes also pay more. Sums are divided, so dear items
+    weigh more; unknown states and distances are groups of their own."""
+    t = Tables.at(spark, path)
+    orders = orders_with_customer(t).where(delivered() & F.col(PURCHASE).isNotNull() & F.col(ARRIVAL).isNotNull())
+    priced = t.items.where(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
+    rows = enrich_items(orders.join(priced, "order_id"), t, products=False)
+    lane = F.concat(F.coalesce("seller_state", F.lit("")), F.coalesce("customer_state", F.lit("")))
+    return (
+        rows.groupBy(lane.alias("route"), distance_band().alias("distance_band"))
+        .agg(
+            F.count("*").alias("items"),
+            F.sum("price").cast("decimal(28,2)").alias("price"),
+            F.sum("freight_value").cast("decimal(28,2)").alias("freight"),
+            F.avg(days_fraction(ARRIVAL, PURCHASE)).alias("delivery_days"),
+        )
+        .withColumn("freight_pct", F.try_divide(100 * F.col("freight").cast("double"), F.col("price").cast("double")))
+        .select("route", "distance_band", "items", "price", "freight", "freight_pct", "delivery_days")
+    )
+
+
 def route_distance_bands(spark: SparkSession, path: str, more_than: int = 0) -> DataFrame:
     """On-time rate and item rows per seller-state-to-customer-state route and distance band,
     delivered items with a known distance: separates the effect of distance from that of the
@@ -69,12 +100,7 @@ def route_distance_bands(spark: SparkSession, path: str, more_than: int = 0) ->
     t = Tables.at(spark, path)
     orders = orders_with_customer(t).where(delivered() & F.col(PURCHASE).isNotNull() & F.col(ARRIVAL).isNotNull())
     rows = enrich_items(orders.join(t.items, "order_id"), t, products=False).where(F.col("distance").isNotNull())
-    band = None
-    for lo, hi in DISTANCE_BANDS:
-        cond = (F.col("distance") >= lo) if hi is None else (F.col("distance") >= lo) & (F.col("distance") < hi)
-        label = F.lit(f"{lo}+" if hi is None else f"{lo}-{hi}")
-        band = F.when(cond, label) if band is None else band.when(cond, label)
-    return rate_by(rows, [route().alias("route"), band.alias("distance_band")], on_time(), more_than=more_than).select(
+    return rate_by(rows, [route().alias("route"), distance_band().alias("distance_band")], on_time(), more_than=more_than).select(
         "route", "distance_band", "rows", "on_time", "otd"
     )
 

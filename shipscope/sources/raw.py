@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shipscope.sources.tables import SCHEMAS
 
+# Stands for a quoted empty field while a file is read, so that it is not taken for a missing one.
+EMPTY_TEXT = "\x01empty\x01"
+
 
 def read_raw(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read export ``name`` from ``<path>/<name>.<fmt>`` with its declared schema.
@@ -27,9 +30,10 @@ def read_raw(spark: SparkSession, path: str, name: str, fmt: str = "parquet") ->
             .option("multiLine", True)
             .option("escape", '"')
             .option("nullValue", "")
-            .option("emptyValue", "")
+            .option("emptyValue", EMPTY_TEXT)
             .option("mode", "FAILFAST")
             .csv(f"{root}/{name}.csv")
         )
-        return rows.select(*(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields))
+        text = lambda name: F.when(F.col(f"`{name}`") == EMPTY_TEXT, "").otherwise(F.col(f"`{name}`"))
+        return rows.select(*(text(f.name).cast(f.dataType).alias(f.name) for f in schema.fields))
     raise ValueError(f"unsupported raw format {fmt!r}")

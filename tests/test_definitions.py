@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import os
 import random
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shipscope.functions.conform import standardize_city
-from shipscope.operators import causes, customers, loading, neighbors, reviews, sellers
+from shipscope.operators import causes, customers, facts, geo, loading, neighbors, reviews, sellers
 from shipscope.operators.stats import exact_quantiles
 from shipscope.plans import models, sampling
 from shipscope.sources.raw import read_raw
@@ -125,3 +126,38 @@ def test_order_feed_survives_a_restart(spark, tmp_tables, tmp_path, parts):
     rows = {r["order_id"]: r for r in feeds.streaming_order_upsert(spark, folder).collect()}
     assert set(rows) == {"o1", "o2", "o3"} and rows["o2"]["order_delivered_customer_date"] == DAY + dt.timedelta(days=7)
     assert [(r["orders"], r["otd"]) for r in feeds.streaming_monthly_otd(spark, folder).collect()] == [(4, 100.0)]
+
+
+def test_seller_rates_spread_over_bins(spark, tmp_tables):
+    """Ten sellers with 0 to 9 late items of ten: 0 %, 10 %, ... 90 %."""
+    orders = [order(0, days=5), order(1, days=15)]
+    items = [(f"o{int(i < s)}", 100 * s + i, "p", f"s{s}", None, None, None) for s in range(10) for i in range(10)]
+    folder = tmp_tables(order_headers=orders, order_items=items)
+    rows = sorted(sellers.seller_late_rate_distribution(spark, folder).collect())
+    assert [r["sellers"] for r in rows] == [sum(1 for s in range(10) if min(29, s * 30 // 9) == b) for b in range(30)]
+    assert {(r["min"], r["q1"], r["median"], r["q3"], r["max"], r["whisker_low"], r["whisker_high"], r["outliers"]) for r in rows} == {
+        (0.0, 22.5, 45.0, 67.5, 90.0, 0.0, 90.0, 0)
+    }
+    assert sellers.seller_late_rate_distribution(spark, tmp_tables_empty(folder, spark)).count() == 0
+
+
+def tmp_tables_empty(folder, spark):
+    for name in ("order_headers", "order_items"):
+        spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{folder}/none/{name}.parquet")
+    return f"{folder}/none"
+
+
+def test_freight_by_lane_and_product_measures(spark, tmp_tables):
+    items = [("o1", 1, "p", "s", None, 30, 10), ("o1", 2, "q", None, None, 10, 10), ("o1", 3, "p", "s", None, None, 5)]
+    folder = tmp_tables(
+        order_headers=[order(1, days=5), order(2)],
+        order_items=[(*i[:5], *(None if x is None else decimal.Decimal(x) for x in i[5:])) for i in items],
+        products=[("p", "x", None, None, None, 500.0, 10.0, 0.0, None)],
+        sellers=[("s", 1, "x", "SP")],
+        customers=[("c1", "p1", 2, "x", "RJ")],
+    )
+    lanes = {r["route"]: tuple(r)[1:] for r in geo.freight_share_by_lane(spark, folder).collect()}
+    assert lanes == {"SPRJ": (None, 1, 30, 10, pytest.approx(100 / 3), 5.0), "RJ": (None, 1, 10, 10, 100.0, 5.0)}
+    rows = {(r["order_id"], r["order_item_id"]): tuple(r)[2:6] for r in facts.freight_facts(spark, folder).collect()}
+    nothing = (None,) * 4
+    assert rows == {("o1", 1): (500, 10, 0, None), ("o1", 2): nothing, ("o1", 3): (500, 10, 0, None), ("o2", None): nothing}
