@@ -7,7 +7,7 @@ the item rows meet sellers and customers through size-checked joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipscope.functions.delivery import ARRIVAL, CARRIER, ESTIMATE, PURCHASE, delivered, late_flag, on_time, region_of, route
@@ -245,3 +245,50 @@ def late_map_points(
     result = through_extract(spark, out, f"{target}/parquet", "late-map")
     write_csv_extract(result, f"{target}/csv")
     return result
+
+
+def daily_transit_load(spark: SparkSession, path: str) -> DataFrame:
+    """Items on the road per destination state and calendar day, those handed over and those arrived
+    that day, and the percentage that ends late: congestion beside lateness.
+
+    An item is on the road from its hand-over day to its arrival day. Items are counted on those two
+    days only; running sums per state give the load, and days without an event carry it on.
+    """
+    t = Tables.at(spark, path)
+    orders = orders_with_customer(t).where(F.col(CARRIER) <= F.col(ARRIVAL))
+    late = late_flag().cast("bigint")
+    event = lambda day, came, went: F.struct(
+        F.to_date(day).alias("day"), F.lit(came).alias("came"), F.lit(went).alias("went"), late.alias("late")
+    )
+    items = orders.join(t.items.select("order_id"), "order_id")
+    events = items.select("customer_state", F.inline(F.array(event(CARRIER, 1, 0), event(ARRIVAL, 0, 1))))
+    per_day = events.groupBy("customer_state", "day").agg(
+        F.sum("came").alias("handed_over"),
+        F.sum("went").alias("arrived"),
+        F.sum(F.col("came") * F.col("late")).alias("late_came"),
+        F.sum(F.col("went") * F.col("late")).alias("late_went"),
+    )
+    days = Window.partitionBy("customer_state").orderBy("day")
+    upto = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left = per_day.select(
+        "*",
+        F.sum(F.col("handed_over") - F.col("arrived")).over(upto).alias("after"),
+        F.sum(F.col("late_came") - F.col("late_went")).over(upto).alias("late_after"),
+        F.coalesce(F.date_sub(F.lead("day").over(days), 1), "day").alias("until"),
+    )
+    filled = left.withColumn("on", F.explode(F.sequence("day", "until")))
+    same = F.col("on") == F.col("day")
+    now = lambda count: F.when(same, F.col(count)).otherwise(0)
+    return (
+        filled.select(
+            "customer_state",
+            F.col("on").alias("day"),
+            (F.col("after") + now("arrived")).alias("in_transit"),
+            now("handed_over").alias("handed_over"),
+            now("arrived").alias("arrived"),
+            (F.col("late_after") + now("late_went")).alias("late"),
+        )
+        .where("in_transit > 0")
+        .withColumn("late_pct", F.lit(100.0) * F.col("late") / F.col("in_transit"))
+        .drop("late")
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 import os
 import random
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from shipscope.functions.conform import standardize_city
 from shipscope.operators import causes, customers, facts, geo, loading, neighbors, reviews, sellers
 from shipscope.operators.stats import exact_quantiles
-from shipscope.plans import models, sampling
+from shipscope.plans import evaluation, models, sampling
 from shipscope.sources.raw import read_raw
 from shipscope.sources.tables import Tables
 from shipscope.streaming import feeds
@@ -161,3 +162,14 @@ def test_freight_by_lane_and_product_measures(spark, tmp_tables):
     rows = {(r["order_id"], r["order_item_id"]): tuple(r)[2:6] for r in facts.freight_facts(spark, folder).collect()}
     nothing = (None,) * 4
     assert rows == {("o1", 1): (500, 10, 0, None), ("o1", 2): nothing, ("o1", 3): (500, 10, 0, None), ("o2", None): nothing}
+
+
+def test_delay_density_of_risk_cohorts(spark):
+    rows = [(0.95, 3, 10), (0.6, 5, 0), (0.55, 1, 20), (0.001, -4, 10)]
+    scored = spark.createDataFrame(rows, "probability_late double, delay_time int, estimate_length int")
+    found = evaluation.risk_cohort_density_frame(scored).collect()
+    assert {(r["cohort"], r["measure"]) for r in found} == {("p>0.5", "delay_time"), ("p>0.5", "delay_pct")}
+    curve = sorted((r["x"], r["density"]) for r in found if r["measure"] == "delay_time")
+    width = 2 * 3 ** (-1 / 5)
+    at_start = sum(math.exp(-(((1.0 - x) / width) ** 2) / 2) for x in (3, 5, 1)) / (3 * width * math.sqrt(2 * math.pi))
+    assert len(curve) == 200 and curve[0] == (1.0, pytest.approx(at_start)) and curve[-1][0] == 5.0
