@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shipscope.functions.delivery import ARRIVAL, PURCHASE, delivered, money_mean
-from shipscope.functions.time import DAY_SECONDS, days_trunc, elapsed_seconds, hours_trunc
+from shipscope.functions.delivery import ARRIVAL, ESTIMATE, PURCHASE, delivered, money_mean
+from shipscope.functions.time import DAY_SECONDS, days_trunc, elapsed_seconds, hours_trunc, month_start
 from shipscope.operators.facts import order_facts_frame, order_measures_frame, orders_with_customer, review_score_per_order
 from shipscope.operators.ranking import next_event_time, prefix_totals, sequence_number
 from shipscope.operators.stats import exact_quantiles
@@ -353,3 +353,53 @@ def repurchase_by_first_review(spark: SparkSession, path: str, cutoff: float = 2
         F.count(F.lit(1)).alias("people"),
         F.count_if(F.col("orders") >= 2).alias("repurchasers"),
     ).withColumn("repurchase_pct", F.lit(100.0) * F.col("repurchasers") / F.col("people"))
+
+
+def retention_by_first_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """Per month and delivery (late, on time, unknown) of people's first order, and month since then:
+    people, how many of them ordered, their orders and spend.
+
+    Orders are reduced to one row per person and month first, so the window that finds a person's
+    first order sees as many rows as the person has active months, however many orders they hold.
+    """
+    t = Tables.at(spark, path)
+    spend = t.items.groupBy("order_id").agg(F.sum("price").alias("spend"))
+    known = F.col("customer_unique_id").isNotNull() & F.col(PURCHASE).isNotNull()
+    delivery = (
+        F.when(F.col(ARRIVAL).isNull() | F.col(ESTIMATE).isNull(), "unknown")
+        .when(F.col(ARRIVAL) > F.col(ESTIMATE), "late")
+        .otherwise("on_time")
+    )
+    active = (
+        orders_with_customer(t)
+        .where(known)
+        .join(spend, "order_id", "left")
+        .groupBy("customer_unique_id", month_start(PURCHASE).alias("month"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("spend").alias("spend"),
+            F.min(F.struct(PURCHASE, "order_id", delivery.alias("delivery"))).alias("first"),
+        )
+        .withColumn("first", F.min("first").over(Window.partitionBy("customer_unique_id")))
+    )
+    cohort = month_start(F.col("first").getField(PURCHASE))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    months = (
+        active.select("month", "orders", "spend", cohort.alias("cohort_month"), F.col("first.delivery").alias("first_delivery"))
+        .groupBy("cohort_month", "first_delivery", since.cast("int").alias("months_since"))
+        .agg(F.count("*").alias("active"), F.sum("orders").alias("orders"), F.sum("spend").alias("spend"))
+    )
+    # Everyone is active in the month of their first order.
+    people = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(
+        Window.partitionBy("cohort_month", "first_delivery")
+    )
+    return months.withColumn("people", people).select(
+        "cohort_month",
+        "first_delivery",
+        "months_since",
+        "people",
+        "active",
+        (F.lit(100.0) * F.col("active") / F.col("people")).alias("retention_pct"),
+        "orders",
+        F.coalesce("spend", F.lit(0)).cast("decimal(28,2)").alias("spend"),
+    )

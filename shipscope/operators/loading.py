@@ -1,14 +1,17 @@
 """Loading: raw exports to eight typed, validated tables.
 
 The flow is: read each raw export with a declared schema, keep a staging copy, validate keys,
-quarantine rejected rows with a reason, conform types, and write the typed tables. Every write
-replaces the earlier version, so a rerun over the same input yields the same tables.
+quarantine rejected rows with a reason, conform types, and write the typed tables. Every load goes to
+a new folder, so one that stops half-way leaves earlier tables as they were.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shipscope.functions.conform import whole_number
 from shipscope.operators.stats import exact_quantiles
@@ -223,3 +226,48 @@ def load_typed_tables(
             "rows_rejected"
         ),
     )
+
+
+def column_figures(table: DataFrame, name: str) -> DataFrame:
+    """Per column of ``table``: rows, non-NULL and distinct values, and characters in all its texts.
+
+    Values are counted per column first, so a value that fills a column is one row when shuffled.
+    """
+    texts = {f.name for f in table.schema.fields if isinstance(f.dataType, T.StringType)}
+    pairs = [x for c in table.columns for x in (F.lit(c), F.col(c).cast("string"))]
+    values = table.select(F.stack(F.lit(len(table.columns)), *pairs).alias("column_name", "value"))
+    counted = values.groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    present = F.when(F.col("value").isNotNull(), F.col("n"))
+    figures = counted.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(present).alias("non_null"),
+        F.count("value").alias("distinct_values"),
+        F.sum(F.length("value") * F.col("n")).alias("characters"),
+    )
+    columns = table.sparkSession.createDataFrame([(c, c in texts) for c in table.columns], "column_name string, is_text boolean")
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return columns.join(figures, "column_name", "left").select(
+        F.lit(name).alias("table_name"),
+        "column_name",
+        *map(zero, ("row_count", "non_null", "distinct_values")),
+        F.when(F.col("is_text"), F.coalesce("characters", F.lit(0))).cast("bigint").alias("characters"),
+    )
+
+
+def load_csv_exports(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Load the nine exports from ``<path>/<name>.csv`` into typed staging tables, and report on each of
+    their columns, to compare with the figures of the system that they came from.
+
+    Each load goes to a new folder ``target``, by default under the checkpoint folder. Only once all
+    nine tables are there do the session's views ``staging_<name>`` turn to them, so those who read the
+    views never see half a load.
+    """
+    target = (target or scratch_path(spark, "csv-load")).rstrip("/")
+    for name in SCHEMAS:
+        read_raw(spark, path, name, fmt="csv").write.parquet(f"{target}/{name}.parquet")
+    found = []
+    for name, schema in SCHEMAS.items():
+        table = spark.read.schema(schema).parquet(f"{target}/{name}.parquet")
+        table.createOrReplaceTempView(f"staging_{name}")
+        found.append(column_figures(table, name))
+    return reduce(DataFrame.unionByName, found)

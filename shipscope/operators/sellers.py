@@ -378,3 +378,55 @@ def seller_scorecard_trend(spark: SparkSession, path: str) -> DataFrame:
         (F.col("otd") - F.lag("otd").over(prev)).alias("otd_change"),
         (F.col("avg_review_score") - F.lag("avg_review_score").over(prev)).alias("score_change"),
     )
+
+
+def seller_diagnosis(spark: SparkSession, path: str) -> DataFrame:
+    """Every seller's place, sales, busiest month, goods, prices and lateness, also without sales: what
+    sets sellers that deliver late apart from the others.
+
+    Items are summed per sale (a seller's part of an order), then per seller and month, then per
+    seller, so a seller with a third of all items is spread over many tasks until few rows are left.
+    """
+    t = Tables.at(spark, path)
+    handed = F.col(PURCHASE).isNotNull() & F.col(CARRIER).isNotNull()
+    sold = (
+        t.items.join(t.orders.select("order_id", PURCHASE, CARRIER, ARRIVAL, ESTIMATE), "order_id")
+        .join(t.product_dim, "product_id", "left")
+        .withColumns({"handed": handed.cast("int"), "late": F.when(handed, late_flag())})
+    )
+    measures = {"price": "price", "freight": "freight_value", "weight": "product_weight_g"}
+    sums = [F.sum(c).alias(name) for name, c in measures.items()]
+    counts = [F.count(c).alias(f"{name}_n") for name, c in measures.items()]
+    added = ["items", "orders", "shared", "handed", "late", *measures, *(f"{name}_n" for name in measures)]
+    sales = (
+        sold.groupBy("order_id", "seller_id")
+        .agg(
+            F.count("*").alias("items"),
+            F.sum("handed").alias("handed"),
+            F.sum("late").alias("late"),
+            F.first(month_start(PURCHASE)).alias("month"),
+            *sums,
+            *counts,
+        )
+        .withColumn("orders", F.lit(1))
+        .withColumn("shared", (F.count("seller_id").over(Window.partitionBy("order_id")) > 1).cast("int"))
+        .where(F.col("seller_id").isNotNull())
+    )
+    months = sales.groupBy("seller_id", "month").agg(*(F.sum(c).alias(c) for c in added))
+    busiest = F.when(F.col("month").isNotNull(), F.struct((-F.col("orders")).alias("fewer"), "month"))
+    figures = months.groupBy("seller_id").agg(F.min(busiest).alias("busiest"), *(F.sum(c).alias(c) for c in added))
+    categories = sold.groupBy("seller_id").agg(F.count_distinct("category").alias("categories"))
+    mean = lambda name: F.try_divide(F.col(name).cast("double"), F.col(f"{name}_n")).alias(f"avg_{name}")
+    known = t.sellers.join(figures, "seller_id", "left").join(categories, "seller_id", "left")
+    return known.select(
+        "seller_id",
+        "seller_state",
+        "seller_city",
+        F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.col("busiest.month").alias("main_month"),
+        *map(mean, measures),
+        F.coalesce("categories", F.lit(0)).cast("bigint").alias("categories"),
+        F.try_divide(F.lit(100.0) * F.col("late"), F.col("handed")).alias("late_pct"),
+        F.try_divide(F.lit(100.0) * F.col("shared"), F.col("orders")).alias("multi_seller_pct"),
+    )

@@ -46,6 +46,7 @@ class Preset:
     categorical: tuple[str, ...] = ()
     weighted: bool = True
     oversample: bool = False
+    smote: bool = False
     log: tuple[str, ...] = field(default=())
 
 
@@ -62,11 +63,17 @@ PRESETS = {
         ("seller_state", "customer_state", "route", "category"),
         log=("price", "distance", "total_order_weight", "freight_per_weight", "freight_value", "remoteness"),
     ),
-    "wide_log": Preset(
+    "wide": Preset(
         tuple(CORE) + ("same_city", "product_weight_g", "remoteness"),
         ("seller_state", "customer_state", "route", "category"),
         log=("price", "distance", "product_weight_g", "freight_value", "remoteness"),
     ),
+    "smote": Preset(
+        tuple(CORE) + ("same_city", "product_weight_g", "remoteness"),
+        ("seller_state", "customer_state", "route", "category"),
+        weighted=False,
+        smote=True,
+    ),
     "destination": Preset(tuple(CORE) + ("product_weight_g", "same_city"), ("customer_state", "category"), weighted=False),
     "route_only": Preset(("estimate_length",), ("route", "seller_state", "customer_state"), weighted=False),
     "oversampled": Preset(tuple(CORE) + ("freight_per_weight", "remoteness"), ("category",), oversample=True),
@@ -131,6 +138,29 @@ def with_class_weight(train: DataFrame, label: str = "late") -> DataFrame:
     return train.join(F.broadcast(weights), label)
 
 
+def fit_forest(train: DataFrame, preset: Preset, trees: int = 100, max_depth: int = 10, seed: int = 42) -> PipelineModel:
+    """A random forest on prepared rows, their classes balanced as the preset says."""
+    if preset.oversample:
+        train = expand_copies(oversample_copies(train, seed=seed))
+    if preset.smote:
+        rows = train.select("order_id", "order_item_id", "late", *preset.numeric, *preset.categorical)
+        added = smote_rows(rows, list(preset.numeric), text_cols=preset.categorical)
+        train = rows.drop("order_id", "order_item_id").unionByName(added)
+    if preset.weighted:
+        train = with_class_weight(train)
+    forest = RandomForestClassifier(
+        labelCol="late",
+        featuresCol="features",
+        numTrees=trees,
+        maxDepth=max_depth,
+        featureSubsetStrategy="sqrt",
+        seed=seed,
+        maxMemoryInMB=1024,
+        **({"weightCol": "class_weight"} if preset.weighted else {}),
+    )
+    return Pipeline(stages=feature_stages(preset.numeric, preset.categorical) + [forest]).fit(train)
+
+
 @dataclass
 class FittedClassifier:
     model: PipelineModel
@@ -173,23 +203,7 @@ def fit_late_classifier(
     rows = rows.join(split.select("order_id", "split"), "order_id").checkpoint()
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
-    if p.oversample:
-        train = expand_copies(oversample_copies(train, seed=seed))
-    if p.weighted:
-        train = with_class_weight(train)
-    extra = {"weightCol": "class_weight"} if p.weighted else {}
-    forest = RandomForestClassifier(
-        labelCol="late",
-        featuresCol="features",
-        numTrees=trees,
-        maxDepth=max_depth,
-        featureSubsetStrategy="sqrt",
-        seed=seed,
-        maxMemoryInMB=1024,
-        **extra,
-    )
-    pipeline = Pipeline(stages=feature_stages(p.numeric, p.categorical) + [forest])
-    model = pipeline.fit(train)
+    model = fit_forest(train, p, trees, max_depth, seed)
     model_path = model_path or scratch_path(spark, f"late-classifier-{preset}")
     model.write().save(model_path)
     spark.createDataFrame([(f,) for f in used], "feature string").coalesce(1).write.parquet(
@@ -446,18 +460,13 @@ def smote_late_classifier(spark: SparkSession, path: str, trees: int = 100, max_
     a stratified training split; held-out items scored as in ``late_classifier``. Numbers are
     interpolated; a synthetic row keeps the text features of the late row it starts from."""
     t = Tables.at(spark, path)
-    numeric, texts = WIDE_NUMERIC, WIDE_CATEGORICAL
-    p = Preset(numeric, texts, weighted=False)
+    p = PRESETS["smote"]
     rows, _ = prepare(model_rows(t), p)
     split = assign_split(order_labels(t), 0.2, stratified=True)
     # Indexers, encoders and every tree level read the input again; a reliable checkpoint in the
     # shared folder runs the feature joins once and survives lost executors.
     ensure_checkpoint_dir(spark)
     rows = rows.join(split.select("order_id", "split"), "order_id").checkpoint()
-    train = rows.where(F.col("split") == "train").select("order_id", "order_item_id", "late", *numeric, *texts)
-    synth = smote_rows(train, list(numeric), text_cols=texts)
-    balanced = train.select("late", *numeric, *texts).unionByName(synth)
-    forest = RandomForestClassifier(labelCol="late", numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=42)
-    model = Pipeline(stages=feature_stages(numeric, texts) + [forest]).fit(balanced)
+    model = fit_forest(rows.where(F.col("split") == "train"), p, trees, max_depth)
     model.write().save(scratch_path(spark, "smote-classifier"))
     return score(model, rows.where(F.col("split") == "test"))

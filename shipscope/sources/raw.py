@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shipscope.sources.tables import SCHEMAS
 
@@ -11,6 +12,15 @@ from shipscope.sources.tables import SCHEMAS
 EMPTY_TEXT = "\x01empty\x01"
 
 
+def _typed(text: Column, field: T.StructField) -> Column:
+    """The text as the field's type; one that doesn't fit, or only fits rounded, fails the job."""
+    value = text.try_cast(field.dataType)
+    if isinstance(field.dataType, T.DecimalType):
+        value = F.when(value == text.try_cast("decimal(38,18)"), value)
+    wrong = F.raise_error(F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), text))
+    return F.coalesce(value, F.when(text.isNotNull(), wrong))
+
+
 def read_raw(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read export ``name`` from ``<path>/<name>.<fmt>`` with its declared schema.
 
@@ -35,5 +45,5 @@ def read_raw(spark: SparkSession, path: str, name: str, fmt: str = "parquet") ->
             .csv(f"{root}/{name}.csv")
         )
         text = lambda name: F.when(F.col(f"`{name}`") == EMPTY_TEXT, "").otherwise(F.col(f"`{name}`"))
-        return rows.select(*(text(f.name).cast(f.dataType).alias(f.name) for f in schema.fields))
+        return rows.select(*(_typed(text(f.name), f).alias(f.name) for f in schema.fields))
     raise ValueError(f"unsupported raw format {fmt!r}")

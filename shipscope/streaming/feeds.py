@@ -15,8 +15,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipscope.functions.delivery import ARRIVAL, ESTIMATE, PURCHASE, delivered, on_time
-from shipscope.functions.time import month_start
+from shipscope.functions.delivery import ARRIVAL, CARRIER, ESTIMATE, LIMIT, PURCHASE, delivered, on_time
+from shipscope.functions.time import hours_fraction, month_start
 from shipscope.session import checkpoint_root
 from shipscope.sources.tables import SCHEMAS
 
@@ -156,3 +156,34 @@ def streaming_review_scores(spark: SparkSession, path: str, target: str | None =
         F.col("reviews").cast("bigint"),
         F.try_divide(F.col("score_sum").cast("double"), F.col("scored")).alias("avg_score"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Missed shipping limits
+
+
+def streaming_missed_shipping_limits(
+    spark: SparkSession, path: str, target: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """An alert for every item that its seller handed over after the shipping limit, from the order and
+    item feeds in ``path``.
+
+    Both sides of the join are kept as state for good, so an order and its items may come in any order
+    and any time apart. Only rows that can still match are kept, with the columns that an alert needs.
+    The file sink's log commits each batch once, so a restart neither loses nor repeats alerts.
+    """
+    target = (target or feed_target(spark, path, "missed-limits")).rstrip("/")
+    _prefer_rocksdb(spark)
+    orders = feed(spark, path, "order_headers", files_per_batch).select("order_id", CARRIER).where(F.col(CARRIER).isNotNull())
+    items = (
+        feed(spark, path, "order_items", files_per_batch)
+        .select("order_id", "order_item_id", "seller_id", LIMIT)
+        .where(F.col(LIMIT).isNotNull())
+    )
+    alerts = (
+        items.join(orders, "order_id")
+        .where(F.col(CARRIER) > F.col(LIMIT))
+        .select("order_id", "order_item_id", "seller_id", LIMIT, CARRIER, hours_fraction(CARRIER, LIMIT).alias("hours_late"))
+    )
+    _run(alerts.writeStream.format("parquet").option("path", f"{target}/alerts"), f"{target}/_checkpoint")
+    return spark.read.schema(alerts.schema).parquet(f"{target}/alerts")
