@@ -116,6 +116,8 @@ def prepare(rows: DataFrame, preset: Preset) -> tuple[DataFrame, list[str]]:
         if c in preset.log:
             col = F.when(col > 0, F.log1p(col)).otherwise(F.lit(0.0))
         out = out.withColumn(c, col)
+    for c in preset.categorical:  # encoded levels need a name, also the route between unknown states
+        out = out.withColumn(c, F.when(F.col(c) == "", "(empty)").otherwise(F.col(c)))
     return out.na.drop(subset=used), used
 
 

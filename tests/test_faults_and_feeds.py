@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from shipscope.operators.causes import fault_shares, speed_outliers
 from shipscope.operators.loading import column_figures
 from shipscope.plans.comparison import late_figures, train_and_score
+from shipscope.plans.models import Preset, fit_forest, prepare
 from shipscope.sources.raw import read_raw
 from shipscope.sources.tables import SCHEMAS
 from shipscope.streaming import feeds
@@ -58,6 +59,13 @@ def test_figures_of_a_model(spark):
     assert tuple(late_figures(unscored).first()) == (5, 2, None, None, None, None, None)
 
 
+def test_an_empty_route_is_a_level_of_its_own(spark):
+    rows = spark.createDataFrame([(i % 2, ("", "SPRJ")[i % 2], float(i)) for i in range(20)], "late int, route string, price double")
+    preset = Preset(("price",), ("route",), weighted=False)
+    model = fit_forest(prepare(rows, preset)[0], preset, trees=3)
+    assert model.transform(prepare(rows, preset)[0]).where("prediction = late").count() == 20
+
+
 def header(i, handed):
     return (f"o{i}", "c", "shipped", DAY, None, handed, None, None)
 
