@@ -287,13 +287,6 @@ def standardized_cities(spark: SparkSession, path: str) -> DataFrame:
 # Payment reconciliation
 
 
-def _order_money(t: Tables) -> DataFrame:
-    """order_id, price, freight, cost and paid, each side aggregated per order first."""
-    items = item_totals_per_order(t)
-    paid = paid_per_order(t)
-    return items.join(paid, "order_id", "full")
-
-
 def order_payment_totals(spark: SparkSession, path: str, by: str = "price", n: int = 20) -> DataFrame:
     """Top ``n`` orders by item price (or by cost): price, freight, cost, amount paid, most
     instalments and number of payment types; orders with items and payments above 0."""

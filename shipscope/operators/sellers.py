@@ -15,7 +15,7 @@ from shipscope.functions.delivery import ARRIVAL, CARRIER, ESTIMATE, LIMIT, PURC
 from shipscope.functions.time import days_floor, days_trunc, in_month, month_start
 from shipscope.operators.facts import enrich_items, orders_with_customer
 from shipscope.operators.ranking import sequence_number
-from shipscope.operators.stats import exact_quantiles, rate_by
+from shipscope.operators.stats import rate_by, summarize
 from shipscope.session import ensure_checkpoint_dir
 from shipscope.sources.tables import Tables
 
@@ -182,41 +182,22 @@ def seller_late_rate_distribution(spark: SparkSession, path: str, bins: int = 30
     times the box beyond it. No sellers, no rows."""
     ensure_checkpoint_dir(spark)
     rates = seller_late_frame(Tables.at(spark, path)).select(F.col("late_pct").alias("v")).checkpoint()
-    quantiles = exact_quantiles(rates, "v", [0.0, 0.25, 0.5, 0.75, 1.0])
-    at = lambda p: F.max(F.when(F.col("p") == p, F.col("quantile")))
-    box = quantiles.agg(
-        at(0.0).alias("min"), at(0.25).alias("q1"), at(0.5).alias("median"), at(0.75).alias("q3"), at(1.0).alias("max")
-    ).where(F.col("min").isNotNull())
-    reach = (F.col("q3") - F.col("q1")) * 1.5
-    box = box.withColumns({"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach})
     same = F.col("min") == F.col("max")
-    box = box.withColumns(
+    box = summarize(rates, "v").withColumns(
         {"low": F.when(same, F.col("min") - 0.5).otherwise(F.col("min")), "high": F.when(same, F.col("max") + 0.5).otherwise(F.col("max"))}
     )
     placed = rates.join(F.broadcast(box), F.col("v").between(F.col("min"), F.col("max")))  # one row of figures
     # The small addend keeps a value on an inner edge in the upper bin when its quotient is rounded down.
     place = F.floor((F.col("v") - F.col("low")) / (F.col("high") - F.col("low")) * bins + 1e-9)
     counts = placed.groupBy(F.least(place, F.lit(bins - 1)).cast("int").alias("bin")).agg(F.count("*").alias("sellers"))
-    ends = placed.agg(
-        F.min(F.when(F.col("v") >= F.col("low_fence"), F.col("v"))).alias("first_inside"),
-        F.max(F.when(F.col("v") <= F.col("high_fence"), F.col("v"))).alias("last_inside"),
-        F.count_if(~F.col("v").between(F.col("low_fence"), F.col("high_fence"))).alias("outliers"),
-    )
     width = (F.col("high") - F.col("low")) / bins
-    grid = box.crossJoin(ends).withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    grid = box.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return grid.join(counts, "bin", "left").select(
         "bin",
         (F.col("low") + F.col("bin") * width).alias("bin_from"),
         F.when(F.col("bin") == bins - 1, F.col("high")).otherwise(F.col("low") + (F.col("bin") + 1) * width).alias("bin_to"),
         F.coalesce("sellers", F.lit(0)).alias("sellers"),
-        "min",
-        "q1",
-        "median",
-        "q3",
-        "max",
-        F.least("first_inside", "q1").alias("whisker_low"),
-        F.greatest("last_inside", "q3").alias("whisker_high"),
-        "outliers",
+        *("min", "q1", "median", "q3", "max", "whisker_low", "whisker_high", "outliers"),
     )
 
 
@@ -263,13 +244,9 @@ def seller_cohort_profiles(spark: SparkSession, path: str, threshold: float = 10
             F.lit("product_weight_g"), F.col("product_weight_g"),
         ).alias("metric", "value"),
     ).where(F.col("value").isNotNull())
-    return long.groupBy("cohort", "metric").agg(
-        F.count(F.lit(1)).alias("sellers"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"),
-        F.median("value").cast("double").alias("median"),
-        F.max("value").alias("max"),
+    ensure_checkpoint_dir(spark)
+    return summarize(long.checkpoint(), "value", ["cohort", "metric"]).select(
+        "cohort", "metric", F.col("n").alias("sellers"), "mean", "stddev", "min", "median", "max"
     )
 
 

@@ -92,36 +92,46 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int, series: Column | s
     )
 
 
-def quantile_edges(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
-    """Exact linearly interpolated quantiles of ``col`` (position p × (n - 1)); a bounded
-    driver-side result (one value per probability) of ``exact_quantiles``."""
-    got = {r["p"]: r["quantile"] for r in exact_quantiles(df, col, probs).collect()}
-    return [got.get(float(p)) for p in probs]
-
-
 def summarize(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample standard deviation, min, quartiles (interpolated) and max."""
-    v = F.col(value).cast("double")
-    rows = df.where(F.col(value).isNotNull())
-    moments = rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("stddev"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
+    """The figures of a box plot per group: ``n``, ``mean``, ``stddev`` (of a sample), ``min``, ``q1``,
+    ``median``, ``q3``, ``max``, ``whisker_low``, ``whisker_high`` and ``outliers``.
+
+    Quartiles are interpolated. A whisker ends at the last value within 1.5 times the box beyond it;
+    ``outliers`` counts the values further out. NULLs are left out, and a NULL group is one of its own.
+    ``df`` is read several times and should be stored.
+    """
+    keys = [f"__k{i}" for i in range(len(by))] or ["__k0"]
+    groups = [F.col(c).alias(k) for c, k in zip(by, keys)] or [F.lit(0).alias("__k0")]
+    rows = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("__v"))
+    quartile = lambda p: F.max(F.when(F.col("p") == p, F.col("quantile")))
+    box = exact_quantiles(rows, "__v", [0.25, 0.5, 0.75], keys).groupBy(*keys).agg(
+        quartile(0.25).alias("q1"), quartile(0.5).alias("median"), quartile(0.75).alias("q3")
     )
-    quart = exact_quantiles(rows, value, [0.25, 0.5, 0.75], list(by)).groupBy(*by).agg(
-        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(name) for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]
+    v, b = rows.alias("v"), broadcast_if_bounded(box.checkpoint(), 10_000).alias("b")
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(f"v.{k}").eqNullSafe(F.col(f"b.{k}"))
+    x, reach = F.col("__v"), (F.col("q3") - F.col("q1")) * 1.5
+    low, high = F.col("q1") - reach, F.col("q3") + reach
+    return (
+        v.join(b, same)
+        .select("v.*", "q1", "median", "q3")
+        .groupBy(*keys, "q1", "median", "q3")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(x).alias("mean"),
+            F.stddev_samp(x).alias("stddev"),
+            F.min(x).alias("min"),
+            F.max(x).alias("max"),
+            F.least(F.min(F.when(x >= low, x)), "q1").alias("whisker_low"),
+            F.greatest(F.max(F.when(x <= high, x)), "q3").alias("whisker_high"),
+            F.count_if(~x.between(low, high)).alias("outliers"),
+        )
+        .select(
+            *(F.col(k).alias(c) for c, k in zip(by, keys)),
+            *("n", "mean", "stddev", "min", "q1", "median", "q3", "max", "whisker_low", "whisker_high", "outliers"),
+        )
     )
-    if by:
-        m, q = moments.alias("m"), quart.alias("q")
-        cond = None
-        for k in by:
-            c = F.col(f"m.{k}").eqNullSafe(F.col(f"q.{k}"))
-            cond = c if cond is None else cond & c
-        joined = m.join(q, cond, "left").select(*[F.col(f"m.{k}") for k in by], "m.n", "m.mean", "m.stddev", "m.min", "q.q1", "q.median", "q.q3", "m.max")
-        return joined
-    return moments.crossJoin(quart).select("n", "mean", "stddev", "min", "q1", "median", "q3", "max")
 
 
 def pearson(x: Column, y: Column) -> Column:

@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+import json
+
+import numpy as np
+import pytest
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
+
 from shipscope.operators.quality import distinct_counts, lookup, one_to_many, preview, rows_missing
+from shipscope.operators.stats import summarize
 from shipscope.plans.sampling import sample_rows
+from shipscope.sources.extracts import read_json_records
 
 ROWS = [
     ("a", "x", 1),
@@ -47,3 +55,25 @@ def test_sample_rows_is_stable_and_near_the_fraction(spark):
     b = {r["key"] for r in sample_rows(df.repartition(7), ["key"], 0.1, seed=3).collect()}
     assert a == b
     assert 1700 <= len(a) <= 2300
+
+
+@pytest.mark.parametrize("values", [[1, 2, 3, 4, 100], [5], [-50, 1, 2, 2, 2, 3, 60, None], [7, 7, 7]])
+def test_summary_of_each_group(spark, values):
+    rows = spark.createDataFrame([(g, v) for g in (None, "a") for v in values], "g string, v int")
+    known = np.array([v for v in values if v is not None], float)
+    q1, median, q3 = np.quantile(known, [0.25, 0.5, 0.75])
+    inside = known[(known >= q1 - 1.5 * (q3 - q1)) & (known <= q3 + 1.5 * (q3 - q1))]
+    spread = pytest.approx(known.std(ddof=1)) if len(known) > 1 else None
+    figures = (len(known), pytest.approx(known.mean()), spread, known.min(), q1, median, q3, known.max())
+    figures += (min(inside.min(), q1), max(inside.max(), q3), len(known) - len(inside))
+    assert {r["g"]: tuple(r)[1:] for r in summarize(rows, "v", ["g"]).collect()} == {None: figures, "a": figures}
+    assert [tuple(r) for r in summarize(rows.where("g = 'a'"), "v").collect()] == [figures]
+    assert summarize(rows.limit(0), "v").count() == 0
+
+
+def test_text_records_become_typed(spark, tmp_path):
+    records = [{"n": "5", "x": "1.5", "t": "a"}, {"n": "five", "x": "", "t": ""}, {"n": None, "t": "2"}]
+    (tmp_path / "records.json").write_text("\n".join(map(json.dumps, records)))
+    schema = StructType().add("n", IntegerType()).add("x", DoubleType()).add("t", StringType())
+    found = read_json_records(spark, str(tmp_path / "records.json"), schema)
+    assert [tuple(r) for r in found.collect()] == [(5, 1.5, "a"), (None, None, ""), (None, None, "2")]
