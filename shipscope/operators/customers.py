@@ -184,44 +184,39 @@ def subsequent_spend_by_delivery_time(spark: SparkSession, path: str, days: int
     such a purchase, and windows ending by the last purchase in the data.
 
     Spend inside (arrival, arrival + days) is a difference of two running totals of the person's
-    spend by purchase time, each read with an as-of lookup, minus the order's own spend when its
-    own purchase falls inside the window. No pairs of a person's orders are formed.
+    spend by purchase time, both read in one as-of pass, minus the order's own spend when its own
+    purchase falls inside the window. No pairs of a person's orders are formed.
     """
     t = Tables.at(spark, path)
-    orders = orders_with_customer(t).select("order_id", "customer_unique_id", PURCHASE, ARRIVAL, "order_status")
-    spend = t.items.groupBy("order_id").agg(F.sum("price").cast("decimal(28,2)").alias("__spend"))
-    # Per order with items: its spend (NULL when no price is known), a one, and a one when priced.
-    events = (
-        orders.where(F.col("customer_unique_id").isNotNull() & F.col(PURCHASE).isNotNull())
-        .join(spend, "order_id")
-        .withColumn("__one", F.lit(1).cast("bigint"))
-        .withColumn("__priced", F.col("__spend").isNotNull().cast("bigint"))
+    spend = t.items.groupBy("order_id").agg(
+        F.sum("price").cast("decimal(28,2)").alias("__spend"),
+        F.lit(1).cast("bigint").alias("__one"),
+        F.max(F.col("price").isNotNull().cast("bigint")).alias("__priced"),
     )
+    orders = orders_with_customer(t).select("order_id", "customer_unique_id", PURCHASE, ARRIVAL, "order_status")
+    orders = orders.join(spend, "order_id", "left")
     # The latest purchase in the data, as a scalar subquery evaluated once.
     last_purchase = t.orders.select(F.max(PURCHASE)).scalar()
-    window_end = F.timestamp_add("DAY", F.lit(days), F.col(ARRIVAL))
-    points = (
-        orders.where(delivered() & F.col(ARRIVAL).isNotNull())
-        .where(window_end <= last_purchase)
-        .withColumn("__end", window_end)
-        .select("order_id", "customer_unique_id", PURCHASE, ARRIVAL, "__end")
-    )
-    sums = {"__spend": "__a", "__one": "__na", "__priced": "__pa"}
-    upto_arrival = prefix_totals(points, events, "customer_unique_id", ARRIVAL, PURCHASE, sums, inclusive=True)
-    sums = {"__spend": "__b", "__one": "__nb", "__priced": "__pb"}
-    upto_end = prefix_totals(upto_arrival, events, "customer_unique_id", "__end", PURCHASE, sums, inclusive=False)
-    # Take the order's own purchase back out when it falls inside its own window.
-    own = events.select("order_id", "__spend", "__priced").withColumnRenamed("__spend", "__own")
-    counted = upto_end.join(own, "order_id", "left")
-    inside = F.col("__priced").isNotNull() & (F.col(PURCHASE) > F.col(ARRIVAL)) & (F.col(PURCHASE) < F.col("__end"))
-    counted = counted.select(
+    end = F.timestamp_add("DAY", F.lit(days), F.col(ARRIVAL))
+    # The window is open: its last instant lies one microsecond before its end.
+    bounds = F.array(
+        F.struct(F.col(ARRIVAL).alias("__at"), F.lit(-1).alias("__sign")),
+        F.struct(F.timestamp_add("MICROSECOND", F.lit(-1), end).alias("__at"), F.lit(1).alias("__sign")),
+    )
+    own = (F.col(PURCHASE) > F.col(ARRIVAL)) & (F.col(PURCHASE) < end)
+    points = orders.where(delivered() & (end <= last_purchase)).select(
         "order_id",
-        ARRIVAL,
+        "customer_unique_id",
         PURCHASE,
-        (F.col("__nb") - F.col("__na") - F.when(inside, 1).otherwise(0)).alias("__n_others"),
-        (F.col("__pb") - F.col("__pa") - F.when(inside, F.col("__priced")).otherwise(0)).alias("__n_priced"),
-        (F.col("__b") - F.col("__a") - F.when(inside, F.coalesce("__own", F.lit(0))).otherwise(0)).alias("__sum"),
-    )
+        ARRIVAL,
+        *[F.when(own, F.col(c)).alias(f"{c}_own") for c in ("__spend", "__one", "__priced")],
+        F.inline(bounds),
+    )
+    sums = {"__spend": "__sum", "__one": "__n_others", "__priced": "__n_priced"}
+    events = orders.where("__one = 1")
+    totals = prefix_totals(points, events, "customer_unique_id", "__at", PURCHASE, sums, inclusive=True)
+    inside = lambda c: F.sum(F.col(sums[c]) * F.col("__sign")) - F.coalesce(F.max(f"{c}_own"), F.lit(0))
+    counted = totals.groupBy("order_id", PURCHASE, ARRIVAL).agg(*[inside(c).alias(out) for c, out in sums.items()])
     # A sum over purchases whose prices are all unknown is unknown, not zero.
     counted = counted.withColumn("__others", F.when(F.col("__n_priced") > 0, F.col("__sum")))
     scored = counted.join(review_score_per_order(t), "order_id")

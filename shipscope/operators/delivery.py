@@ -188,7 +188,7 @@ def lateness_histogram(spark: SparkSession, path: str) -> DataFrame:
 def late_orders_by_day(spark: SparkSession, path: str) -> DataFrame:
     """Orders per whole day late, for orders that arrived at least one whole day after the
     estimate."""
-    o = orders_with_customer(Tables.at(spark, path)).select(days_trunc(ARRIVAL, ESTIMATE).alias("delay_time"))
+    o = Tables.at(spark, path).orders.select(days_trunc(ARRIVAL, ESTIMATE).alias("delay_time"))
     return o.where(F.col("delay_time") > 0).groupBy("delay_time").agg(F.count(F.lit(1)).alias("orders"))
 
 
