@@ -17,6 +17,9 @@ from shipscope.llm.common import documents
 from shipscope.llm.tokens import token_ids, vocabulary_path
 from shipscope.session import scratch_path
 
+#: Sequences in a shard.
+SHARD_ROWS = 4096
+
 
 def permute(numbers: np.ndarray, count: int, key: int, rounds: int = 6) -> np.ndarray:
     """Each number from 0 to below ``count`` as another one there, no two alike.
@@ -90,12 +93,11 @@ def token_sequences(docs: DataFrame, length: int = 1024, end: int = 2, vocabular
     return cut_rows.select(F.spark_partition_id().alias("part"), "number", "doc_ids", "ids")
 
 
-def in_training_order(sequences: DataFrame, key: int = 1, shard_rows: int = 4096) -> DataFrame:
-    """``sequences`` with ``slot``, ``shard`` and ``place``, each shard's rows together and in order.
+def with_slots(sequences: DataFrame, key: int = 1) -> DataFrame:
+    """``sequences`` with ``slot``, each one's place in the training order.
 
     ``sequences`` is stored and has ``part`` and ``number``. Parts are laid end to end to number all
-    sequences, and the keyed permutation gives each number its slot. Shard ``s`` holds the slots from
-    ``s * shard_rows`` on.
+    sequences, and the keyed permutation gives each number its slot.
     """
     sizes = sequences.groupBy("part").agg(F.count("*").alias("n"))
     ahead = Window.partitionBy(F.lit(0)).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -106,14 +108,22 @@ def in_training_order(sequences: DataFrame, key: int = 1, shard_rows: int = 4096
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(permute(numbers.to_numpy(), count, key))
 
+    numbered = sequences.join(F.broadcast(offsets), "part")
+    return numbered.withColumn("slot", slot(F.col("offset") + F.col("number"))).drop("part", "number", "offset")
+
+
+def in_training_order(sequences: DataFrame, key: int = 1, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """``sequences`` with ``slot``, ``shard`` and ``place``, each shard's rows together and in order.
+
+    Shard ``s`` holds the slots from ``s * shard_rows`` on.
+    """
     placed = (
-        sequences.join(F.broadcast(offsets), "part")
-        .withColumn("slot", slot(F.col("offset") + F.col("number")))
+        with_slots(sequences, key)
         .withColumn("shard", F.expr(f"slot div {shard_rows}"))
         .withColumn("place", F.col("slot") % shard_rows)
     )
-    shards = max(1, -(-count // shard_rows))
-    return placed.repartitionByRange(shards, "shard").sortWithinPartitions("slot").drop("part", "number", "offset")
+    shards = max(1, -(-sequences.count() // shard_rows))
+    return placed.repartitionByRange(shards, "shard").sortWithinPartitions("slot")
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:
@@ -127,12 +137,13 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     one_file.write.partitionBy("shard").option("lineSep", "\0\0").text(path)
 
 
-def read_slots(spark: SparkSession, path: str, first: int, last: int, length: int = 1024, shard_rows: int = 4096) -> DataFrame:
+def read_slots(spark: SparkSession, path: str, first: int, last: int, length: int = 1024, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """``slot`` and ``ids`` of the slots from ``first`` to ``last``; only their shards are opened."""
     stride = 2 * length + 2
-    files = spark.read.format("binaryFile").load(path).where(
-        F.col("shard").between(first // shard_rows, last // shard_rows)
-    )
+    files = spark.read.format("binaryFile").load(path)
+    if "shard" not in files.columns:  # no shards, as there were no sequences
+        files = files.withColumn("shard", F.lit(0))
+    files = files.where(F.col("shard").between(first // shard_rows, last // shard_rows))
     slots = files.select("content", F.col("shard").cast("long").alias("shard")).select(
         "content",
         F.explode(F.expr(f"sequence(greatest({first}, shard * {shard_rows}), least({last}, shard * {shard_rows} + length(content) div {stride} - 1))")).alias("slot"),
@@ -142,7 +153,16 @@ def read_slots(spark: SparkSession, path: str, first: int, last: int, length: in
 
 
 def ordered_sequences(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
-    """All documents as token sequences in training order, ready to be written as shards."""
-    stored = scratch_path(spark, "sequences")
+    """All documents as token sequences in training order, written as shards and read from them.
+
+    The shards lie in a new folder under the checkpoint root. ``ids`` comes from their records;
+    ``doc_ids``, which records do not hold, is looked up by slot.
+    """
+    stored, shards = scratch_path(spark, "sequences"), scratch_path(spark, "shards")
     token_sequences(documents(spark, folder), vocabulary=vocabulary).write.option("compression", "zstd").parquet(stored)
-    return in_training_order(spark.read.parquet(stored))
+    sequences = spark.read.parquet(stored)
+    write_shards(in_training_order(sequences), shards)
+    owners = with_slots(sequences).select("slot", "doc_ids")
+    return read_slots(spark, shards, 0, sequences.count() - 1).join(owners, "slot").select(
+        "doc_ids", "ids", "slot", F.expr(f"slot div {SHARD_ROWS}").alias("shard"), (F.col("slot") % SHARD_ROWS).alias("place")
+    )

@@ -114,6 +114,20 @@ def test_shards_hold_every_token_and_can_be_read_from_any_slot(spark, tmp_path):
     assert {r["slot"]: r["ids"] for r in read} == {s: rows[s]["ids"] for s in range(10, 41)}
 
 
+def test_ordered_sequences_come_from_written_shards(spark, tmp_path, monkeypatch):
+    written = []
+    write = training_order.write_shards
+    monkeypatch.setattr(training_order, "write_shards", lambda rows, path: (written.append(path), write(rows, path)))
+    frame(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = training_order.ordered_sequences(spark, str(tmp_path)).orderBy("slot").collect()
+    records = b"".join(r["ids"] + b"\0\0" for r in rows)
+    assert [r["slot"] for r in rows] == list(range(len(rows)))
+    assert {d for r in rows for d in r["doc_ids"]} == set(range(len(TEXTS)))
+    assert [r["content"] for r in spark.read.format("binaryFile").load(written[0]).collect()] == [records]
+    frame(spark).limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    assert training_order.ordered_sequences(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string")
     assert packing.packed_documents(nothing).count() == 0
