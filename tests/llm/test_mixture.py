@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter, defaultdict
 
 from shipscope.llm import mixing, sharding
@@ -34,6 +35,20 @@ def test_every_shard_has_the_mixture(spark):
     assert sharding.interleave(frame(spark, []), "source", 7).count() == 0
 
 
+def test_shards_hold_whole_documents(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "scratch_path", lambda _, name: str(tmp_path / name))
+    rows = [(i, f"text {i} é" if i else None, f"s{i % 3}") for i in range(100)]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r for r in sharding.balanced_shards(spark, str(tmp_path), 4).collect()}
+    written = spark.read.parquet(str(tmp_path / "shards")).collect()
+    assert sorted((r["doc_id"], r["text"], r["source"]) for r in written if r["text"]) == rows[1:]
+    assert len(written) == len(found) == 100
+    for row in written:
+        data, place = (row["text"] or "").encode(), found[row["doc_id"]]
+        assert (place["shard"], place["slot"]) == (row["shard"], row["slot"])
+        assert (place["size"], place["text_crc32"]) == (len(data) + 1, zlib.crc32(data))
+
+
 def level(sizes: dict, weights: dict, repeats: int = 3) -> dict:
     """Targets by sharing what is left again and again, as the rule is worded."""
     target, open_sources, left = {}, set(sizes), float(sum(sizes.values()))
