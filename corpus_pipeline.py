@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sequence and offset of each document's tokens."""
+    """Each document's token ids, with their sequence and offset."""
     return packing.packed_documents(docs)
 
 

@@ -14,9 +14,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from shipscope.llm.common import documents, durable
 from shipscope.llm.tokens import token_ids, vocabulary_path
+from shipscope.session import scratch_path
 
 
 def token_pieces(docs: DataFrame, length: int = 1024, end: int = 2, vocabulary: str | None = None) -> DataFrame:
@@ -150,17 +152,31 @@ def _pack_partitions(pieces: DataFrame, room: int, partition_rows: int, turn: in
 
 
 def packed_sequences(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1024 tokens."""
-    return packed_documents(documents(spark, folder), vocabulary)
+    """Where each piece of each document lies in sequences of 1024 tokens, with a check sum of its ids."""
+    return packed_documents(documents(spark, folder), vocabulary).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
+@F.pandas_udf(BinaryType())
+def _halves_apart(ids: pd.Series) -> pd.Series:
+    """All lower 16 bits, then all upper ones, which are mostly zeros and compress to nothing."""
+    return ids.map(lambda x: np.frombuffer(x, "<u2").reshape(-1, 2).T.tobytes())
+
+
+@F.pandas_udf(BinaryType())
+def _halves_together(ids: pd.Series) -> pd.Series:
+    return ids.map(lambda x: np.frombuffer(x, "<u2").reshape(2, -1).T.tobytes())
 
 
 def packed_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """The place of each row's pieces; a row that repeats another is packed beside it.
+    """The pieces of each row, as ``token_pieces`` gives them, with ``sequence_id`` and ``offset``.
 
-    Only lengths and check sums travel between tasks, not the ids.
+    A row that repeats another is packed beside it. Packing reads only the lengths of the stored pieces;
+    their ids move once, to meet their places.
     """
-    pieces = token_pieces(docs, vocabulary=vocabulary).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
-    )
-    stored = durable(pieces.withColumn("item", F.monotonically_increasing_id()))
-    return pack(stored).drop("item")
+    path = scratch_path(docs.sparkSession, "pieces")
+    pieces = token_pieces(docs, vocabulary=vocabulary).withColumn("ids", _halves_apart("ids"))
+    pieces.withColumn("item", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    packed = pack(docs.sparkSession.read.parquet(path))
+    return packed.withColumn("ids", _halves_together("ids")).drop("item")

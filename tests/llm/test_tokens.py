@@ -47,6 +47,8 @@ def test_pieces_are_packed_without_gaps(spark):
         assert all(r["length"] == 1024 for r in own[1:])
     packed = packing.packed_documents(frame(spark)).collect()
     assert len(packed) == len(pieces)
+    content = lambda rows: sorted((r["doc_id"], r["piece"], r["start"], r["length"], bytes(r["ids"])) for r in rows)
+    assert content(packed) == content(pieces)
     sequences = defaultdict(list)
     for row in packed:
         sequences[row["sequence_id"]].append((row["offset"], row["length"]))
