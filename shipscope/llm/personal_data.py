@@ -52,14 +52,17 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def find_personal_data(docs: DataFrame, rounds: int = 2, support: int = 3, confidence: float = 0.8) -> DataFrame:
+def find_personal_data(docs: DataFrame, support: int = 3, confidence: float = 0.8, everyday: int = 20) -> DataFrame:
     """One row per document: ``doc_id`` and ``found``, its spans by kind and start.
 
     ``found`` is an array of (order, start, end, kind, value). E-mail and IP addresses, card and phone
     numbers are always reported. An identifier is added where the two words before it are a pattern
     trusted with at least ``confidence``. A pattern's trust is the mean belief in the distinct strings
     it leads to, one doubtful string more counted for caution; it needs ``support`` believed strings.
-    A string's belief is the chance that not all of its patterns err. Seeds are believed throughout.
+    A string's belief is the chance that not all of its trusted patterns err. Seeds are believed
+    throughout. Strings that nothing is known of do not count, however many there are; only those that
+    follow more than ``everyday`` patterns, none of them trusted, speak against a pattern. Patterns are
+    added until the believed strings lead to no further one.
 
     A null text has no spans; repeated rows each get a row and their strings count once. Other
     columns are not read.
@@ -94,27 +97,34 @@ def find_personal_data(docs: DataFrame, rounds: int = 2, support: int = 3, confi
         .groupBy("span.pattern", "span.value")
         .agg(F.max(F.when(F.col("span.kind") != "identifier", 1.0).otherwise(0.0)).alias("seed"))
     )
-    beliefs = edges.withColumn("belief", F.col("seed"))
-    for turn in range(rounds):
-        trusted = (
-            beliefs.groupBy("pattern")
+    seeds = F.col("seed") > 0
+    contexts = edges.groupBy("value").agg(F.count("*").alias("contexts"))
+    edges = durable(edges.join(contexts, "value"))
+    trusted = durable(edges.select("pattern", F.lit(0.0).alias("trust")).limit(0))
+    while True:
+        vouched = (
+            edges.join(trusted, "pattern")
+            .groupBy("value")
+            .agg((1 - F.exp(F.sum(F.log(1 - F.col("trust"))))).alias("vouched"))
+        )
+        judged = edges.join(vouched, "value", "left").where(
+            seeds | F.col("vouched").isNotNull() | (F.col("contexts") > everyday)
+        )
+        belief = F.greatest("seed", F.coalesce("vouched", F.lit(0.0)))
+        more = durable(
+            judged.withColumn("belief", belief)
+            .groupBy("pattern")
             .agg(
                 (F.sum("belief") / (F.count("*") + 1)).alias("trust"),
                 F.count_if(F.col("belief") >= confidence).alias("known"),
             )
             .where((F.col("known") >= support) & (F.col("trust") >= confidence))
             .select("pattern", "trust")
+            .join(trusted, "pattern", "left_anti")
         )
-        trusted = durable(trusted)
-        if turn + 1 < rounds:
-            vouched = (
-                edges.join(trusted, "pattern")
-                .groupBy("value")
-                .agg((1 - F.exp(F.sum(F.log(1 - F.col("trust"))))).alias("vouched"))
-            )
-            beliefs = edges.join(vouched, "value", "left").withColumn(
-                "belief", F.greatest("seed", F.coalesce("vouched", F.lit(0.0)))
-            )
+        if more.isEmpty():
+            break
+        trusted = durable(trusted.unionByName(more))
     added = (
         scanned.select("row", F.explode("other").alias("span"))
         .withColumn("pattern", F.col("span.pattern"))
