@@ -20,8 +20,8 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A word of letters, digits and hyphens with a digit near its start.
-IDENTIFIER = r"(?<![A-Za-z0-9-])(?=[A-Za-z-]{0,8}[0-9])[A-Za-z0-9-]{6,40}(?![A-Za-z0-9-])"
+#: A word of letters, digits and hyphens, of any length, with a digit.
+IDENTIFIER = r"(?<![A-Za-z0-9-])(?=[A-Za-z-]*+[0-9])[A-Za-z0-9-]{6,}+"
 KINDS = (*PATTERNS, "identifier")
 BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
