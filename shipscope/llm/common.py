@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipscope.session import checkpoint_root
+from shipscope.session import checkpoint_root, scratch_path
 
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = r"[\x20\x09-\x0D]"
@@ -41,13 +41,29 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``kept``, one row for each such id.
+def numbered(docs: DataFrame, row: str) -> DataFrame:
+    """``docs`` stored with ``row``, a number of its own for each row, the same whenever it is read."""
+    path = scratch_path(docs.sparkSession, "rows")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
-    Only ids are built into hash tables; texts are neither sorted nor collected. Where the input
-    repeats an id, one of its rows stays.
+
+def keep_rows(stored: DataFrame, kept: DataFrame, row: str) -> DataFrame:
+    """The rows of ``stored``, from ``numbered``, whose number is in ``kept``'s column ``row``; without it.
+
+    Only numbers are built into hash tables; texts are neither sorted nor collected.
     """
-    ids = kept.select("doc_id").distinct()
-    rows = docs.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").select(*docs.columns)
-    repeated = docs.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return rows.dropDuplicates(["doc_id"]) if repeated else rows
+    numbers = kept.select(F.col("row").alias(row))
+    return stored.join(numbers.hint("shuffle_hash"), row, "left_semi").drop(row)
+
+
+def ranked_id(row: Column) -> Column:
+    """A row's ``doc_id`` and number as one value that differs for all rows; null ids come last."""
+    return F.struct(
+        F.col("doc_id").isNull().alias("missing"), F.coalesce("doc_id", F.lit(0)).alias("id"), row.alias("row")
+    )
+
+
+def plain_id(ranked: str) -> Column:
+    """The ``doc_id`` in a column made by ``ranked_id``."""
+    return F.when(~F.col(f"{ranked}.missing"), F.col(f"{ranked}.id"))

@@ -11,7 +11,7 @@ from shipscope.llm.common import durable
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for each node that has a link.
 
-    ``links`` has two long columns ``a`` and ``b``. Large-star and small-star steps alternate: every
+    ``links`` has two columns ``a`` and ``b`` of one type that can be ordered. Large-star and small-star steps alternate: every
     node ties its larger, then its smaller neighbours to the least node it sees, until the graph is
     one star for each component. The table never holds more than the links it began with and one row
     for each node; each pass is stored, so a lost executor costs one pass.

@@ -11,10 +11,10 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipscope.llm.common import BLANKS, documents, durable, keep_documents, whole_text
+from shipscope.llm.common import BLANKS, documents, durable, keep_rows, numbered, plain_id, ranked_id, unused, whole_text
 
 
 def frequent(digests: DataFrame, column: str, counters: int) -> DataFrame:
@@ -44,20 +44,31 @@ def mark_copies(docs: DataFrame, counters: int = 1000) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``digest``, ``keep_id``, ``group_size``, ``kept``.
 
     Texts are equal if they are identical without blanks. Of equal texts the longest original
-    stays, then the smallest ``doc_id``. A null text counts as an empty one, and all empty texts are
+    stays, then the smallest ``doc_id``, a null one last. A null text counts as an empty one, and all empty texts are
     equal. If rows repeat a ``doc_id``, each counts in ``group_size`` and all with the id that stays
     are marked as kept. Other columns are not read.
     """
+    return _with_best(docs, F.monotonically_increasing_id(), counters).select(
+        plain_id("ranked").alias("doc_id"),
+        "digest",
+        plain_id("best.ranked").alias("keep_id"),
+        "group_size",
+        plain_id("ranked").eqNullSafe(plain_id("best.ranked")).alias("kept"),
+    )
+
+
+def _with_best(docs: DataFrame, row: Column, counters: int = 1000) -> DataFrame:
+    """``ranked`` (id and number), ``digest``, ``best`` (of the one row that stays) and ``group_size``."""
     text = whole_text()
     rows = durable(
         docs.select(
-            "doc_id",
+            ranked_id(row).alias("ranked"),
             F.length(text).alias("length"),
             F.unhex(F.sha2(F.regexp_replace(text, BLANKS + "+", ""), 256)).alias("digest"),
         )
     )
     best = [
-        F.min(F.struct((-F.col("length")).alias("shorter"), F.col("doc_id"))).alias("best"),
+        F.min(F.struct((-F.col("length")).alias("shorter"), F.col("ranked"))).alias("best"),
         F.count("*").alias("group_size"),
     ]
     heavy = rows.join(F.broadcast(frequent(rows, "digest", counters)), "digest").groupBy("digest").agg(*best)
@@ -65,18 +76,17 @@ def mark_copies(docs: DataFrame, counters: int = 1000) -> DataFrame:
     hot = rows.join(F.broadcast(winners), "digest")
     rest = rows.join(F.broadcast(winners.select("digest")), "digest", "left_anti")
     cold = rest.join(rest.groupBy("digest").agg(*best), "digest")
-    return hot.unionByName(cold).select(
-        "doc_id",
-        "digest",
-        F.col("best.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("doc_id") == F.col("best.doc_id")).alias("kept"),
-    )
+    return hot.unionByName(cold)
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, as ``mark_copies`` decides."""
-    return keep_documents(docs, mark_copies(docs).where("kept"))
+    """``docs`` with one row of each group of equal texts, as ``mark_copies`` decides.
+
+    Rows are told apart by numbers of their own, so ids may be null or shared by different texts.
+    """
+    row = unused(docs, "row")
+    stored = numbered(docs, row)
+    return keep_rows(stored, _with_best(stored, F.col(row)).where("ranked.row = best.ranked.row").select("ranked.row"), row)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

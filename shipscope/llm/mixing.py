@@ -10,10 +10,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shipscope.llm.common import WORD, documents, durable, unused, whole_text
+from shipscope.llm.common import WORD, documents, durable, numbered, unused, whole_text
 from shipscope.llm.ranks import positions, unit_hash
 
 #: The golden ratio's fraction, in 64 bits.
@@ -85,13 +85,20 @@ def mix(
     null if it never does). Null and empty texts have size 0 and are not taken. The seed and the
     ``doc_id`` order a source's documents, so reruns agree. Other columns are not read.
     """
+    return _mix(docs, F.monotonically_increasing_id(), weights, repeats, block, seed).drop("row")
+
+
+def _mix(
+    docs: DataFrame, row: Column, weights: Sequence[int] = (1, 2, 3), repeats: int = 3, block: int = 256, seed: int = 0
+) -> DataFrame:
+    """What ``mix`` returns, with each row's number as ``row``."""
     rows = durable(
         docs.select(
             "doc_id",
             F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source"),
             F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
             unit_hash("doc_id", seed=seed).alias("shuffled"),
-            F.monotonically_increasing_id().alias("row"),
+            row.alias("row"),
         )
     )
     turn = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("source") == "", "source")) - 1
@@ -123,21 +130,21 @@ def mix(
         .agg(F.sum(length).alias("taken"), F.min("slot").alias("first_slot"))
     )
     return stream.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot"
+        "row", "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot"
     )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with each document as often as the mix takes it, to the nearest whole copy."""
-    copies = unused(docs, "copies")
+    copies, row = unused(docs, "copies"), unused(docs, "row")
+    stored = numbered(docs, row)
     often = (
-        mix(docs)
+        _mix(stored, F.col(row))
         .where("size > 0")
-        .groupBy("doc_id")
-        .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias(copies))
+        .select(F.col("row").alias(row), F.round(F.col("taken") / F.col("size")).cast("int").alias(copies))
         .where(F.col(copies) > 0)
     )
-    repeated = docs.join(often.hint("shuffle_hash"), "doc_id")
+    repeated = stored.join(often.hint("shuffle_hash"), row)
     return repeated.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
 
 

@@ -33,16 +33,18 @@ def token_pieces(docs: DataFrame, length: int = 1024, end: int = 2, vocabulary:
         for batch in batches:
             for part in range(0, len(batch), 500):
                 out = []
-                for doc_id, text in batch.iloc[part : part + 500].itertuples(index=False):
+                for doc_id, text, missing in batch.iloc[part : part + 500].itertuples(index=False):
                     ids = token_ids(text, path, end)
                     first = len(ids) % length or length
                     edges = [0, *range(first, len(ids) + 1, length)]
-                    out += [(doc_id, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
-                yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"])
+                    out += [(doc_id, missing, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
+                yield pd.DataFrame(out, columns=["doc_id", "missing", "piece", "start", "length", "ids"])
 
-    return docs.select("doc_id", "text").mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids binary"
+    known = F.coalesce("doc_id", F.lit(-1)).alias("doc_id")  # a null would turn a batch's ids into floats
+    pieces = docs.select(known, "text", F.col("doc_id").isNull().alias("missing")).mapInPandas(
+        cut, "doc_id long, missing boolean, piece int, start long, length long, ids binary"
     )
+    return pieces.withColumn("doc_id", F.when(~F.col("missing"), F.col("doc_id"))).drop("missing")
 
 
 def fewest(lengths: np.ndarray, room: int) -> int:

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipscope.llm.common import documents, durable, keep_documents
+from shipscope.llm.common import documents, durable, keep_rows, numbered, plain_id, ranked_id, unused
 from shipscope.llm.components import connected
 
 BITS = 64
@@ -35,15 +34,14 @@ def simhash(text: str | None, shingle: int) -> int:
     return int(np.packbits(ones * 2 > len(runs), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long, its 64 bits) for each row of ``docs``."""
+def fingerprints(docs: DataFrame, row: Column, shingle: int = 4) -> DataFrame:
+    """``ranked`` (id and number) and ``fingerprint`` (long, its 64 bits) for each row of ``docs``."""
 
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = np.fromiter((simhash(t, shingle) for t in batch["text"]), np.int64, len(batch))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": found})
+    @F.pandas_udf("long")
+    def mark(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.fromiter((simhash(t, shingle) for t in texts), np.int64, len(texts)))
 
-    return docs.select("doc_id", "text").mapInPandas(add, "doc_id long, fingerprint long")
+    return docs.select(ranked_id(row).alias("ranked"), mark("text").alias("fingerprint"))
 
 
 def segments(distance: int, count: int) -> list[tuple[int, int, int]]:
@@ -93,20 +91,33 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, tables
     Documents are linked if their fingerprints differ in at most ``distance`` bits;
     ``component_id`` is the smallest ``doc_id`` that links lead to. Equal fingerprints are one node
     of the graph, so copies cost nothing. Null and empty texts share fingerprint 0. Repeated rows
-    each get a row. Other columns are not read.
+    each get a row; a null ``doc_id`` counts as the largest. Other columns are not read.
     """
-    rows = durable(fingerprints(docs, shingle))
-    nodes = durable(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    return _with_component(docs, F.monotonically_increasing_id(), shingle, distance, tables).select(
+        plain_id("ranked").alias("doc_id"), "fingerprint", plain_id("component").alias("component_id")
+    )
+
+
+def _with_component(docs: DataFrame, row: Column, shingle: int, distance: int, tables: int = 3) -> DataFrame:
+    """``ranked`` (id and number), ``fingerprint`` and ``component``, the least ``ranked`` of the group."""
+    rows = durable(fingerprints(docs, row, shingle))
+    nodes = durable(rows.groupBy("fingerprint").agg(F.min("ranked").alias("node")))
     groups = connected(near_pairs(nodes, distance, tables))
     named = nodes.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+        "fingerprint", F.coalesce("component", "node").alias("component")
     )
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return rows.join(named, "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` with one document, the smallest ``doc_id``, of each group of near duplicates."""
-    return keep_documents(docs, near_duplicates(docs, shingle, distance).where("doc_id = component_id"))
+    """``docs`` with one row, that of the smallest ``doc_id``, of each group of near duplicates.
+
+    Rows are told apart by numbers of their own, so ids may be null or shared by different texts.
+    """
+    row = unused(docs, "row")
+    stored = numbered(docs, row)
+    grouped = _with_component(stored, F.col(row), shingle, distance)
+    return keep_rows(stored, grouped.where("ranked.row = component.row").select("ranked.row"), row)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 import xxhash
 
-from shipscope.llm import exact_dedup, simhash
+from shipscope.llm import exact_dedup, mixing, packing, simhash
 from shipscope.llm.components import connected
 
 SCHEMA = "doc_id long, text string, source string, digest string, node long"
@@ -101,6 +101,19 @@ def test_components_of_a_long_chain(spark):
     assert len(rows) == 64
 
 
+def test_null_and_shared_ids_lose_no_text(spark):
+    random.seed(7)
+    texts = [" ".join(random.choices([f"w{i}" for i in range(500)], k=80)) for _ in range(6)]
+    ids = [None, None, 1, 1, 2, 2**60 + 1]
+    rows = [(i, t) for i, t in zip(ids, texts)] + [(None, texts[0]), (9, texts[1]), (None, texts[2])]
+    expected = sorted(zip([None, 9, 1, 1, 2, 2**60 + 1], texts), key=str)
+    for drop in (exact_dedup.drop_copies, simhash.drop_near_duplicates):
+        kept = drop(frame(spark, rows))
+        assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == expected
+    assert {r["text"] for r in mixing.mixed_documents(frame(spark, rows)).collect()} == set(texts)
+    assert {r["doc_id"] for r in packing.token_pieces(frame(spark, rows)).collect()} == {*ids, 9}
+
+
 def test_empty_tables(spark):
     nothing = frame(spark, [])
     assert exact_dedup.mark_copies(nothing).count() == 0
