@@ -47,6 +47,34 @@ def hours_trunc(end: str | Column, start: str | Column) -> Column:
     return (elapsed_seconds(end, start) / 3600).cast("bigint")
 
 
+def calendar_age(end: str | Column, start: str | Column) -> Column:
+    """The time between two timestamps as people count ages: a struct of whole ``months``, ``days`` and
+    ``seconds``, all negative if ``end`` comes first.
+
+    Fields are subtracted one by one. A day short is borrowed from the month of the earlier timestamp,
+    so from 31 January to 1 March are one month and one day (in a leap year as in any other).
+    """
+    end, start = _c(end), _c(start)
+    late, early = F.greatest(end, start), F.least(end, start)
+    clock = lambda at: (at - at.cast("date").cast("timestamp_ntz")).cast("decimal(20,6)")
+    seconds = clock(late) - clock(early)
+    days = F.dayofmonth(late) - F.dayofmonth(early) - F.when(seconds < 0, 1).otherwise(0)
+    months = 12 * (F.year(late) - F.year(early)) + F.month(late) - F.month(early) - F.when(days < 0, 1).otherwise(0)
+    days = days + F.when(days < 0, F.dayofmonth(F.last_day(early))).otherwise(0)
+    seconds = seconds + F.when(seconds < 0, DAY_SECONDS).otherwise(0)
+    sign = F.when(end < start, -1).otherwise(1)
+    fields = F.struct(
+        (sign * months).alias("months"), (sign * days).alias("days"), (sign * seconds).cast("decimal(20,6)").alias("seconds")
+    )
+    return F.when(end.isNotNull() & start.isNotNull(), fields)
+
+
+def age_seconds(end: str | Column, start: str | Column) -> Column:
+    """A calendar age in seconds, every month as 30 days: how ages compare and average."""
+    age = calendar_age(end, start)
+    return ((30 * age["months"] + age["days"]) * DAY_SECONDS + age["seconds"]).cast("decimal(20,6)")
+
+
 def month_start(ts: str | Column) -> Column:
     """First day of the timestamp's month as a DATE."""
     return F.trunc(F.to_date(_c(ts)), "month")

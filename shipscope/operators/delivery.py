@@ -29,7 +29,17 @@ from shipscope.functions.delivery import (
     money_mean,
     on_time,
 )
-from shipscope.functions.time import days_fraction, days_trunc, elapsed_seconds, hours_fraction, in_month, month_label, month_start
+from shipscope.functions.time import (
+    DAY_SECONDS,
+    age_seconds,
+    days_fraction,
+    days_trunc,
+    elapsed_seconds,
+    hours_fraction,
+    in_month,
+    month_label,
+    month_start,
+)
 from shipscope.operators.facts import enrich_items, orders_with_customer
 from shipscope.operators.stats import exact_quantiles, rate_by, right_closed_bucket
 from shipscope.session import ensure_checkpoint_dir
@@ -110,12 +120,19 @@ def monthly_time_to_carrier(spark: SparkSession, path: str) -> DataFrame:
 # Durations of delivered orders
 
 
-def delivery_medians(spark: SparkSession, path: str) -> DataFrame:
+def _measure(calendar: bool):
+    """Seconds between two timestamps: elapsed, or as a calendar age with months of 30 days."""
+    return age_seconds if calendar else elapsed_seconds
+
+
+def delivery_medians(spark: SparkSession, path: str, calendar: bool = False) -> DataFrame:
     """Exact medians, in fractional days, of delivery time, of arrival against estimate, and of
-    lateness among late orders; delivered orders only."""
+    lateness among late orders; delivered orders only. With ``calendar``, time is counted in months of
+    30 days, days and hours, as reports that subtract dates field by field show it."""
     o = Tables.at(spark, path).orders.where(delivered())
-    d = days_fraction(ARRIVAL, PURCHASE)
-    v = days_fraction(ARRIVAL, ESTIMATE)
+    days = lambda end, start: _measure(calendar)(end, start).cast("double") / DAY_SECONDS
+    d = days(ARRIVAL, PURCHASE)
+    v = days(ARRIVAL, ESTIMATE)
     series = [
         ("median_delivery_days", d),
         ("median_vs_estimate_days", v),
@@ -166,10 +183,11 @@ def _histogram(o: DataFrame, seconds, bucket_set) -> DataFrame:
     )
 
 
-def delivery_time_histogram(spark: SparkSession, path: str) -> DataFrame:
-    """Delivered orders per delivery-time bucket (<3, <7, <14, <30 days, else or no arrival)."""
+def delivery_time_histogram(spark: SparkSession, path: str, calendar: bool = False) -> DataFrame:
+    """Delivered orders per delivery-time bucket (<3, <7, <14, <30 days, else or no arrival). With
+    ``calendar``, a month counts as 30 days, also February."""
     o = Tables.at(spark, path).orders.where(delivered())
-    return _histogram(o, elapsed_seconds(ARRIVAL, PURCHASE), DELIVERY_HIST)
+    return _histogram(o, _measure(calendar)(ARRIVAL, PURCHASE), DELIVERY_HIST)
 
 
 def performance_histogram(spark: SparkSession, path: str) -> DataFrame:
@@ -277,18 +295,19 @@ def _staged_cohort(orders: DataFrame, cohort: str) -> DataFrame:
     raise ValueError("cohort must be 'late' or 'early'")
 
 
-def stage_bottlenecks(spark: SparkSession, path: str, cohort: str = "late") -> DataFrame:
+def stage_bottlenecks(spark: SparkSession, path: str, cohort: str = "late", calendar: bool = False) -> DataFrame:
     """For late (or early) delivered orders with every stage timestamp: orders and mean total
     hours of approval, seller hand-over, carrier transit and the whole delivery, per
-    delivery-time bucket."""
+    delivery-time bucket. With ``calendar``, buckets and the whole delivery count a month as 30 days."""
     o = _staged_cohort(Tables.at(spark, path).orders, cohort)
-    b = bucket_by_days(elapsed_seconds(ARRIVAL, PURCHASE), *DELIVERY_SIX)
+    total = _measure(calendar)(ARRIVAL, PURCHASE)
+    b = bucket_by_days(total, *DELIVERY_SIX)
     return o.groupBy(b.alias("bucket")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.avg(hours_fraction(APPROVED, PURCHASE)).alias("approval_hours"),
         F.avg(hours_fraction(CARRIER, APPROVED)).alias("handover_hours"),
         F.avg(hours_fraction(ARRIVAL, CARRIER)).alias("carrier_hours"),
-        F.avg(hours_fraction(ARRIVAL, PURCHASE)).alias("total_hours"),
+        F.avg(total.cast("double") / 3600).alias("total_hours"),
     )
 
 

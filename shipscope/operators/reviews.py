@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipscope.functions.delivery import ARRIVAL, ESTIMATE, PURCHASE, delivered, on_time
-from shipscope.functions.time import days_trunc
+from shipscope.functions.time import calendar_age, days_trunc
 from shipscope.operators.facts import order_measures_frame, paid_per_order
 from shipscope.operators.stats import equal_width_histogram, interpolate_by_position, left_closed_label, right_closed_bucket
 from shipscope.session import ensure_checkpoint_dir
@@ -65,11 +65,17 @@ def review_by_delivery_bucket(spark: SparkSession, path: str) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
-def one_star_by_delivery_days(spark: SparkSession, path: str) -> DataFrame:
-    """Share of one-star reviews per whole day of delivery time, delivered orders."""
+def _days(calendar: bool):
+    """Whole days between two timestamps: elapsed, or the days of a calendar age beyond its months."""
+    return (lambda end, start: calendar_age(end, start)["days"]) if calendar else days_trunc
+
+
+def one_star_by_delivery_days(spark: SparkSession, path: str, calendar: bool = False) -> DataFrame:
+    """Share of one-star reviews per whole day of delivery time, delivered orders. With ``calendar``, days
+    start again from 0 after each full month, as in reports that show an age's day field alone."""
     rows = _delivered_reviews(Tables.at(spark, path), need_arrival=True)
     return (
-        rows.groupBy(days_trunc(ARRIVAL, PURCHASE).alias("delivery_time"))
+        rows.groupBy(_days(calendar)(ARRIVAL, PURCHASE).alias("delivery_time"))
         .agg(F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("review_score") == 1).alias("one_star"))
         .withColumn("one_star_pct", F.lit(100.0) * F.col("one_star") / F.col("reviews"))
     )
@@ -107,12 +113,13 @@ def one_star_matrix_interpolated(
     return interpolate_by_position(matrix, "delivery_time", [f"late_{d}" for d in lateness])
 
 
-def reviews_at_days_late(spark: SparkSession, path: str, days_late: int = 5) -> DataFrame:
+def reviews_at_days_late(spark: SparkSession, path: str, days_late: int = 5, calendar: bool = False) -> DataFrame:
     """Per whole day of delivery time: reviews of delivered orders, and how many of them arrived
-    exactly ``days_late`` whole days after the estimate (zero counts kept)."""
+    exactly ``days_late`` whole days after the estimate (zero counts kept). ``calendar`` counts days as in
+    ``one_star_by_delivery_days``."""
     rows = _delivered_reviews(Tables.at(spark, path), need_arrival=True)
-    at_d = days_trunc(ARRIVAL, ESTIMATE) == F.lit(days_late)
-    return rows.groupBy(days_trunc(ARRIVAL, PURCHASE).alias("delivery_time")).agg(
+    at_d = _days(calendar)(ARRIVAL, ESTIMATE) == F.lit(days_late)
+    return rows.groupBy(_days(calendar)(ARRIVAL, PURCHASE).alias("delivery_time")).agg(
         F.count(F.lit(1)).alias("reviews"), F.count_if(at_d).alias("reviews_at_days_late")
     )
 

@@ -74,11 +74,15 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int, series: Column | s
     s = F.lit("all") if series is None else (F.col(series) if isinstance(series, str) else series)
     vals = df.select(s.alias("series"), F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     bounds = vals.groupBy("series").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / bins
-    idx = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
-        F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(bins - 1))
+    # Multiplying first keeps inner edges exact where they are whole numbers.
+    span = F.col("hi") - F.col("lo")
+    edge = lambda i: F.col("lo") + i * span / bins
+    idx = F.when(span == 0, F.lit(0)).otherwise(
+        F.least(F.floor((F.col("v") - F.col("lo")) * bins / span), F.lit(bins - 1))
     )
-    counts = vals.join(F.broadcast(bounds), "series").groupBy("series", idx.cast("int").alias("bin")).agg(
+    ensure_checkpoint_dir(df.sparkSession)
+    bounds = bounds.checkpoint()
+    counts = vals.join(broadcast_if_bounded(bounds), "series").groupBy("series", idx.cast("int").alias("bin")).agg(
         F.count(F.lit(1)).alias("count")
     )
     grid = bounds.select("series", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
@@ -86,8 +90,8 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int, series: Column | s
     return out.select(
         "series",
         F.col("bin").cast("int").alias("bin"),
-        (F.col("lo") + F.col("bin") * width).alias("lower"),
-        F.when(F.col("bin") == bins - 1, F.col("hi")).otherwise(F.col("lo") + (F.col("bin") + 1) * width).alias("upper"),
+        edge(F.col("bin")).alias("lower"),
+        F.when(F.col("bin") == bins - 1, F.col("hi")).otherwise(edge(F.col("bin") + 1)).alias("upper"),
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
     )
 
@@ -145,88 +149,122 @@ def pearson(x: Column, y: Column) -> Column:
 
 
 def share_and_cdf(df: DataFrame, partition: Sequence[str], order: str, count_col: str, share: str, cdf: str) -> DataFrame:
-    """Each row's share of its partition's ``count_col`` and the running share up to it.
+    """Each row's share of its partition's ``count_col`` and the running share up to it; NULL where the
+    partition counts nothing.
 
     Meant for aggregated rows (one per value), where a partition holds few rows."""
-    total = Window.partitionBy(*partition)
+    total = F.sum(count_col).over(Window.partitionBy(*partition))
     running = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(share, F.col(count_col) / F.sum(count_col).over(total)).withColumn(
-        cdf, F.sum(count_col).over(running) / F.sum(count_col).over(total)
+    return df.withColumn(share, F.try_divide(count_col, total)).withColumn(
+        cdf, F.try_divide(F.sum(count_col).over(running), total)
     )
 
 
-def gaussian_kde(df: DataFrame, value: str, group: Sequence[str], points: int = 200) -> DataFrame:
+def gaussian_kde(df: DataFrame, value: str, group: Sequence[str], points: int = 200, reach: float = 13.0) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth h = sd × n^(-1/5), on ``points`` evenly
     spaced grid values from the group's minimum to its maximum.
 
-    Values are first collapsed to (group, value, count), so the kernel sum runs over distinct
-    values; the grid (``points`` rows per group, a bounded table) is broadcast and joined to them
-    on the group key, and the sum is one aggregate per (group, grid point).
+    Values are first collapsed to (group, value, count). Each distinct value then only meets the grid
+    points within ``reach`` bandwidths: further out a kernel is below 1e-36 of its height. The more
+    values there are, the narrower the kernels, so the rows per value fall as the table grows.
     """
-    v = F.col(value).cast("double")
-    vals = df.where(F.col(value).isNotNull()).select(*group, v.alias("__x"))
+    ensure_checkpoint_dir(df.sparkSession)
+    x, low, high, h = F.col("__x"), F.col("__lo"), F.col("__hi"), F.col("__h")
+    vals = df.where(F.col(value).isNotNull()).select(*group, F.col(value).cast("double").alias("__x"))
     stats = vals.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.stddev_samp("__x").alias("__sd"),
-        F.min("__x").alias("__lo"),
-        F.max("__x").alias("__hi"),
+        F.count(F.lit(1)).alias("__n"), F.stddev_samp("__x").alias("__sd"), F.min("__x").alias("__lo"), F.max("__x").alias("__hi")
+    )
+    stats = (
+        stats.where((F.col("__n") >= 2) & (F.col("__sd") > 0))
+        .select(*group, "__n", "__lo", "__hi", (F.col("__sd") * F.pow(F.col("__n").cast("double"), -0.2)).alias("__h"))
+        .checkpoint()
     )
-    stats = stats.where((F.col("__n") >= 2) & (F.col("__sd") > 0)).withColumn(
-        "__h", F.col("__sd") * F.pow(F.col("__n").cast("double"), -0.2)
+    place = lambda at: (at - low) * (points - 1) / (high - low)
+    near = F.sequence(
+        F.greatest(F.ceil(place(x - reach * h)), F.lit(0)), F.least(F.floor(place(x + reach * h)), F.lit(points - 1))
     )
-    grid = stats.select(
+    grid_value = low + (high - low) * F.col("grid_index") / F.lit(points - 1)
+    z = (grid_value - x) / h
+    # A value between two grid points that are both out of reach meets none.
+    met = F.when(F.ceil(place(x - reach * h)) <= F.floor(place(x + reach * h)), near)
+    sums = (
+        vals.groupBy(*group, "__x")
+        .agg(F.count(F.lit(1)).alias("__w"))
+        .join(broadcast_if_bounded(stats, 10_000), list(group))
+        .select("*", F.explode(met).alias("grid_index"))
+        .groupBy(*group, "grid_index")
+        .agg(F.sum(F.col("__w") * F.exp(-z * z / 2)).alias("__k"))
+    )
+    grid = stats.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(points - 1).cast("long"))).alias("grid_index"))
+    return grid.join(sums, [*group, "grid_index"], "left").select(
         *group,
-        "__n",
-        "__h",
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index"),
-        "__lo",
-        "__hi",
-    ).withColumn("x", F.col("__lo") + (F.col("__hi") - F.col("__lo")) * F.col("grid_index") / F.lit(points - 1))
-    distinct_vals = vals.groupBy(*group, "__x").agg(F.count(F.lit(1)).alias("__w"))
-    z = (F.col("x") - F.col("__x")) / F.col("__h")
-    kernel = F.col("__w") * F.exp(-z * z / 2)
-    return (
-        F.broadcast(grid).join(distinct_vals, list(group))
-        .groupBy(*group, "grid_index", "x", "__n", "__h")
-        .agg(F.sum(kernel).alias("__k"))
-        .select(
-            *group,
-            F.col("grid_index").cast("int").alias("grid_index"),
-            "x",
-            (F.col("__k") / (F.col("__n") * F.col("__h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
-        )
+        F.col("grid_index").cast("int").alias("grid_index"),
+        grid_value.alias("x"),
+        (F.coalesce("__k", F.lit(0.0)) / (F.col("__n") * h * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
     )
 
 
-def interpolate_by_position(df: DataFrame, order: str, cols: Sequence[str]) -> DataFrame:
+def interpolate_by_position(df: DataFrame, order: str, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Fill NULLs of each column linearly between the nearest present values, by row position
-    in ``order`` (not by the order value). Leading NULLs stay NULL; trailing NULLs repeat the
-    last present value.
+    in ``order`` (not by the order value), within each group of ``by``. Leading NULLs stay NULL;
+    trailing NULLs repeat the last present value. A NULL in ``by`` is a group of its own.
 
-    Meant for small result tables (a top-n report): the windows are unpartitioned.
+    Rows are sorted over many partitions. Gaps are filled within a partition, and one that reaches
+    beyond it takes the nearest value from a small table with a row per group and partition.
     """
-    ordered = Window.orderBy(order)
-    before = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = ordered.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    out = df.withColumn("__pos", F.row_number().over(ordered))
-    filled = []
-    for c in cols:
-        present_pos = F.when(F.col(c).isNotNull(), F.col("__pos"))
-        prev_pos = F.last(present_pos, ignorenulls=True).over(before)
-        prev_val = F.last(F.col(c), ignorenulls=True).over(before)
-        next_pos = F.first(present_pos, ignorenulls=True).over(after)
-        next_val = F.first(F.col(c), ignorenulls=True).over(after)
-        step = (next_val - prev_val) * (F.col("__pos") - prev_pos) / (next_pos - prev_pos)
-        filled.append(
-            F.when(F.col(c).isNotNull(), F.col(c))
-            .when(prev_pos.isNull(), F.lit(None))
-            .when(next_pos.isNull(), prev_val)
-            .otherwise(prev_val + step)
-            .cast("double")
-            .alias(c)
-        )
-    keep = [c for c in df.columns if c not in cols]
-    return out.select(*keep, *filled)
+    ensure_checkpoint_dir(df.sparkSession)
+    rows = df.repartitionByRange(*by, order).withColumn("__part", F.spark_partition_id()).checkpoint()
+    inside = Window.partitionBy(*by, "__part").orderBy(order)
+    until, onward = inside.rowsBetween(Window.unboundedPreceding, 0), inside.rowsBetween(0, Window.unboundedFollowing)
+    at = Window.partitionBy(*by).orderBy("__part")
+    before, after = at.rowsBetween(Window.unboundedPreceding, -1), at.rowsBetween(1, Window.unboundedFollowing)
+
+    rows = rows.withColumn("__pos", F.row_number().over(inside))
+    present = lambda c: F.when(F.col(c).isNotNull(), F.struct(F.col("__pos").alias("pos"), F.col(c).cast("double").alias("value")))
+    ends = rows.groupBy(*by, "__part").agg(
+        F.count("*").alias("__n"),
+        *(F.min_by(present(c), F.when(F.col(c).isNotNull(), F.col("__pos"))).alias(f"__first{i}") for i, c in enumerate(cols)),
+        *(F.max_by(present(c), F.when(F.col(c).isNotNull(), F.col("__pos"))).alias(f"__last{i}") for i, c in enumerate(cols)),
+    )
+    ends = ends.withColumn("__ahead", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    shifted = lambda c: F.when(F.col(c).isNotNull(), F.struct((F.col("__ahead") + F.col(c)["pos"]).alias("pos"), F.col(c)["value"].alias("value")))
+    carried = ends.select(
+        *(F.col(c).alias(f"__by{i}") for i, c in enumerate(by)),
+        F.col("__part").alias("__of"),
+        "__ahead",
+        *(F.last(shifted(f"__last{i}"), ignorenulls=True).over(before).alias(f"__before{i}") for i in range(len(cols))),
+        *(F.first(shifted(f"__first{i}"), ignorenulls=True).over(after).alias(f"__after{i}") for i in range(len(cols))),
+    )
+    same = F.col("__part") == F.col("__of")
+    for i, c in enumerate(by):
+        same = same & F.col(c).eqNullSafe(F.col(f"__by{i}"))
+    here = F.col("__ahead") + F.col("__pos")
+    out = rows.withColumns(
+        {f"__until{i}": F.last(present(c), ignorenulls=True).over(until) for i, c in enumerate(cols)}
+        | {f"__onward{i}": F.first(present(c), ignorenulls=True).over(onward) for i, c in enumerate(cols)}
+    ).join(carried, same)
+    filled = {}
+    for i, c in enumerate(cols):
+        left = F.coalesce(shifted(f"__until{i}"), F.col(f"__before{i}"))
+        right = F.coalesce(shifted(f"__onward{i}"), F.col(f"__after{i}"))
+        step = (right["value"] - left["value"]) * (here - left["pos"]) / (right["pos"] - left["pos"])
+        value = F.when(F.col(c).isNotNull(), F.col(c).cast("double")).when(right.isNull(), left["value"])
+        filled[c] = value.otherwise(left["value"] + step).alias(c)
+    return out.select(*(c for c in df.columns if c not in cols), *(filled[c] for c in cols))
+
+
+def quantile_edges(df: DataFrame, value: str, q: int, group: Sequence[str] = ()) -> DataFrame:
+    """Per group, ``edges``: the exact quantiles that cut ``value`` into ``q`` buckets of equal counts,
+    equal ones merged. ``df`` is read several times and should be stored."""
+    found = exact_quantiles(df, value, [i / q for i in range(q + 1)], group)
+    return found.groupBy(*group).agg(F.array_sort(F.array_distinct(F.collect_list("quantile"))).alias("edges"))
+
+
+def quantile_bucket(value: str | Column, edges: str | Column = "edges") -> Column:
+    """The bucket (from 0) of a value between ``quantile_edges``: right-closed, the minimum in the first."""
+    value, edges = (F.col(c) if isinstance(c, str) else c for c in (value, edges))
+    inner = F.slice(edges, 2, F.greatest(F.size(edges) - 2, F.lit(0)))
+    return F.when(value.isNotNull(), F.size(F.filter(inner, lambda edge: edge < value)))
 
 
 def exact_quantiles(

@@ -96,10 +96,9 @@ def order_split(spark: SparkSession, path: str, test: float = 0.2, stratified: b
 
 
 def class_weights(rows: DataFrame, label: str = "late") -> DataFrame:
-    """Per class: rows and the weight n / (classes × rows) that balances the classes."""
+    """Per class present: rows and the weight n / (2 × rows) that balances two classes."""
     per = rows.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    classes = Window.partitionBy(F.lit(0))
-    weight = F.sum("rows").over(classes) / (F.count("*").over(classes) * F.col("rows"))
+    weight = F.sum("rows").over(Window.partitionBy(F.lit(0))) / (2 * F.col("rows"))
     return per.select(label, "rows", weight.cast("double").alias("weight"))
 
 
@@ -109,13 +108,16 @@ def balanced_class_weights(spark: SparkSession, path: str) -> DataFrame:
 
 
 def undersample(rows: DataFrame, label: str = "late", seed: int = 42) -> DataFrame:
-    """All positive rows plus exactly as many negative rows, drawn without replacement by hash."""
+    """All positive rows plus exactly as many negative rows, drawn without replacement by hash; all
+    negative rows if there are fewer."""
     keyed = rows.withColumn("__u", uniform_hash(seed, "order_id", "order_item_id"))
     positives = keyed.where(F.col(label) == 1)
     negatives = keyed.where(F.col(label) == 0)
-    cut = mth_smallest(negatives, "__u", positives.count())
-    chosen = negatives.where(F.col("__u") <= F.lit(cut)) if cut is not None else negatives.limit(0)
-    return positives.unionByName(chosen).drop("__u")
+    wanted = positives.count()
+    if wanted < negatives.count():
+        cut = mth_smallest(negatives, "__u", wanted)
+        negatives = negatives.where(F.col("__u") <= F.lit(cut)) if cut is not None else negatives.limit(0)
+    return positives.unionByName(negatives).drop("__u")
 
 
 def undersample_on_time(spark: SparkSession, path: str, seed: int = 42) -> DataFrame:

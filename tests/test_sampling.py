@@ -102,3 +102,12 @@ def test_expand_copies_is_exact(spark):
     df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 3), ("d", None)], "id string, copies bigint")
     got = sorted(r["id"] for r in sampling.expand_copies(df).collect())
     assert got == ["b", "c", "c", "c"]
+
+
+def test_balancing_with_few_or_no_rows_of_a_class(spark):
+    # Made-up labels: more late than on-time rows, then late ones alone.
+    rows = [(f"o{i}", 1, int(i < 20)) for i in range(30)]
+    frame = lambda rows: spark.createDataFrame(rows, "order_id string, order_item_id int, late int")
+    assert sorted(tuple(r) for r in sampling.undersample(frame(rows)).collect()) == sorted(rows)
+    assert [tuple(r) for r in sampling.class_weights(frame(rows[:20])).collect()] == [(1, 20, 0.5)]
+    assert sampling.undersample(frame(rows[20:])).count() == 0
