@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shipscope.functions.delivery import ARRIVAL, ESTIMATE, PURCHASE, delivered, money_mean
 from shipscope.functions.time import DAY_SECONDS, days_trunc, elapsed_seconds, hours_trunc, month_start
-from shipscope.operators.facts import order_facts_frame, order_measures_frame, orders_with_customer, review_score_per_order
+from shipscope.operators.facts import known_order_facts, orders_with_customer, review_score_per_order
 from shipscope.operators.ranking import next_event_time, prefix_totals, sequence_number
 from shipscope.operators.stats import exact_quantiles
 from shipscope.session import ensure_checkpoint_dir
@@ -272,7 +272,7 @@ def time_to_next_purchase_by_score(spark: SparkSession, path: str) -> DataFrame:
 def median_spend_by_score(spark: SparkSession, path: str) -> DataFrame:
     """People grouped by their mean order score in unit buckets (0,1] ... (4,5]: people and the
     exact median of their lifetime spend net of freight."""
-    f = order_measures_frame(Tables.at(spark, path)).where(
+    f = known_order_facts(Tables.at(spark, path), numbered=False).where(
         F.col("average_review_score").isNotNull() & F.col("customer_unique_id").isNotNull()
     )
     per_person = f.groupBy("customer_unique_id").agg(
@@ -311,7 +311,7 @@ def order_count_distribution(spark: SparkSession, path: str) -> DataFrame:
 def second_order_experience(spark: SparkSession, path: str) -> DataFrame:
     """Second orders split by whether the person placed a third: orders, mean score, mean
     delivery days and mean delay days."""
-    f = order_facts_frame(Tables.at(spark, path))
+    f = known_order_facts(Tables.at(spark, path))
     thirds = f.where(F.col("nth_order") == 3).select("customer_unique_id").distinct()
     seconds = f.where(F.col("nth_order") == 2).join(
         thirds.withColumn("third_order", F.lit(True)), "customer_unique_id", "left"
@@ -326,7 +326,7 @@ def second_order_experience(spark: SparkSession, path: str) -> DataFrame:
 
 def score_by_order_count(spark: SparkSession, path: str) -> DataFrame:
     """Mean order score by the person's total number of orders."""
-    f = order_measures_frame(Tables.at(spark, path)).where(F.col("customer_unique_id").isNotNull())
+    f = known_order_facts(Tables.at(spark, path), numbered=False).where(F.col("customer_unique_id").isNotNull())
     totals = f.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("total_orders"))
     return (
         f.join(totals, "customer_unique_id")
@@ -338,7 +338,7 @@ def score_by_order_count(spark: SparkSession, path: str) -> DataFrame:
 def repurchase_by_first_review(spark: SparkSession, path: str, cutoff: float = 2) -> DataFrame:
     """Share of people who ordered again, by whether their first order's score was below
     ``cutoff``; people whose first order has no score are in neither group."""
-    f = order_facts_frame(Tables.at(spark, path)).where(F.col("customer_unique_id").isNotNull())
+    f = known_order_facts(Tables.at(spark, path)).where(F.col("customer_unique_id").isNotNull())
     per_person = f.groupBy("customer_unique_id").agg(
         F.max(F.when(F.col("nth_order") == 1, F.col("average_review_score"))).alias("first_score"),
         F.count(F.lit(1)).alias("orders"),

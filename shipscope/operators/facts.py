@@ -26,7 +26,7 @@ from shipscope.functions.delivery import (
 )
 from shipscope.functions.time import days_floor, days_trunc
 from shipscope.operators.ranking import sequence_number
-from shipscope.sources.extracts import through_extract
+from shipscope.sources.extracts import extract_or, keep_extract, through_extract
 from shipscope.sources.tables import Tables
 
 
@@ -146,10 +146,25 @@ def order_facts_frame(t: Tables) -> DataFrame:
     return numbered.unionByName(unknown)
 
 
+ORDER_FACT_TABLES = ("order_headers", "customers", "order_payments", "order_items", "order_reviews")
+
+
 def order_facts(spark: SparkSession, path: str, extract_path: str | None = None) -> DataFrame:
-    """Order facts, written once to ``extract_path`` (by default a new folder under the checkpoint
-    folder) and read back, so later analyses reuse them without recomputing the joins."""
-    return through_extract(spark, order_facts_frame(Tables.at(spark, path)), extract_path, "order-facts")
+    """Order facts, written as an extract and read back.
+
+    By default the extract is kept under the checkpoint folder, where the analyses of orders find it and
+    skip these joins until a table changes. With ``extract_path`` it goes to that new folder instead.
+    """
+    t = Tables.at(spark, path)
+    if extract_path:
+        return through_extract(spark, order_facts_frame(t), extract_path, "order-facts")
+    return keep_extract(t, "order-facts", ORDER_FACT_TABLES, order_facts_frame(t))
+
+
+def known_order_facts(t: Tables, numbered: bool = True) -> DataFrame:
+    """``order_facts`` from the kept extract, else computed; without ``nth_order`` unless ``numbered``."""
+    facts = extract_or(t, "order-facts", ORDER_FACT_TABLES, order_facts_frame if numbered else order_measures_frame)
+    return facts if numbered else facts.drop("nth_order")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -194,8 +209,17 @@ def shipment_facts_frame(t: Tables) -> DataFrame:
 
 def shipment_facts(spark: SparkSession, path: str, extract_path: str | None = None) -> DataFrame:
     """One row per item of an existing order plus one per item-less order, with seller place,
-    timestamps, freight, weight, price, distance, category, delivery and delay days, late flag."""
-    return through_extract(spark, shipment_facts_frame(Tables.at(spark, path)), extract_path, "shipment-facts")
+    timestamps, freight, weight, price, distance, category, delivery and delay days, late flag.
+    Kept as an extract like ``order_facts``."""
+    t = Tables.at(spark, path)
+    if extract_path:
+        return through_extract(spark, shipment_facts_frame(t), extract_path, "shipment-facts")
+    return keep_extract(t, "shipment-facts", RISK_FEATURE_TABLES, shipment_facts_frame(t))
+
+
+def known_shipment_facts(t: Tables) -> DataFrame:
+    """``shipment_facts`` from the kept extract, else computed."""
+    return extract_or(t, "shipment-facts", RISK_FEATURE_TABLES, shipment_facts_frame)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -286,10 +310,23 @@ def risk_features_frame(t: Tables) -> DataFrame:
     )
 
 
+RISK_FEATURE_TABLES = (
+    "order_headers", "order_items", "customers", "sellers", "products", "geolocation", "category_translation"
+)
+
+
 def risk_features(spark: SparkSession, path: str, extract_path: str | None = None) -> DataFrame:
     """Per item of delivered orders: order-level and item-level features and the lateness
-    targets, the input of every lateness model."""
-    return through_extract(spark, risk_features_frame(Tables.at(spark, path)), extract_path, "risk-features")
+    targets, the input of every lateness model. Kept as an extract like ``order_facts``."""
+    t = Tables.at(spark, path)
+    if extract_path:
+        return through_extract(spark, risk_features_frame(t), extract_path, "risk-features")
+    return keep_extract(t, "risk-features", RISK_FEATURE_TABLES, risk_features_frame(t))
+
+
+def known_risk_features(t: Tables) -> DataFrame:
+    """``risk_features`` from the kept extract, else computed."""
+    return extract_or(t, "risk-features", RISK_FEATURE_TABLES, risk_features_frame)
 
 
 # ---------------------------------------------------------------------------------------------

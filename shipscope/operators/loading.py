@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 
 from shipscope.functions.conform import whole_number
 from shipscope.operators.stats import exact_quantiles
-from shipscope.session import scratch_path
+from shipscope.session import checkpoint_root
 from shipscope.sources.raw import read_raw
 from shipscope.sources.tables import SCHEMAS, broadcast_if_bounded
+from shipscope.sources.versions import new_folder, newest, publish
 
 # Raw export, typed table, and the typed table's declared key (None: no key).
 TYPED_TABLES = [
@@ -180,17 +181,32 @@ def conform_table(name: str, df: DataFrame, translation: DataFrame | None = None
     return df
 
 
+def _warehouse(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_root(spark)}/{name}"
+
+
+def loaded_table(spark: SparkSession, name: str, target: str | None = None) -> DataFrame:
+    """A table of the newest complete load: ``typed/orders``, ``staging/customers``, ``quarantine/sellers``..."""
+    warehouse = target or _warehouse(spark, "typed-tables")
+    folder = newest(spark, warehouse)
+    if folder is None:
+        raise ValueError(f"no load has been completed in {warehouse}")
+    return spark.read.parquet(f"{folder}/{name}")
+
+
 def load_typed_tables(
     spark: SparkSession, path: str, target: str | None = None, raw_format: str = "parquet"
 ) -> DataFrame:
-    """Load the nine raw exports under ``path`` into eight typed tables under ``target``.
+    """Load the nine raw exports under ``path`` into eight typed tables, replacing an earlier load.
 
     Writes ``staging/<export>``, ``quarantine/<table>`` (rejected rows with a reason) and
-    ``typed/<table>``, and returns one report row per typed
-    table: rows read, rows written and rows rejected. ``target`` must be a new folder;
-    by default it is one under the session's checkpoint folder.
+    ``typed/<table>``, and returns one report row per typed table: rows read, rows written and rows
+    rejected. All go to a new folder under ``target``, by default ``typed-tables`` under the session's
+    checkpoint folder. ``loaded_table`` reads from the newest load that was completed, so a load that
+    stops half-way changes nothing.
     """
-    target = (target or scratch_path(spark, "typed-load")).rstrip("/")
+    warehouse = target or _warehouse(spark, "typed-tables")
+    target = new_folder(warehouse)
     staged = {}
     for raw in list(SCHEMAS):
         df = read_raw(spark, path, raw, fmt=raw_format)
@@ -212,6 +228,7 @@ def load_typed_tables(
             written.agg(F.lit(0).alias("r"), F.count(F.lit(1)).alias("w"))
         )
         reports.append(counts.select(F.lit(typed).alias("table_name"), "r", "w", F.lit(key is not None).alias("keyed")))
+    publish(spark, warehouse, target)
     union = reports[0]
     for r in reports[1:]:
         union = union.unionByName(r)
@@ -258,16 +275,18 @@ def load_csv_exports(spark: SparkSession, path: str, target: str | None = None)
     """Load the nine exports from ``<path>/<name>.csv`` into typed staging tables, and report on each of
     their columns, to compare with the figures of the system that they came from.
 
-    Each load goes to a new folder ``target``, by default under the checkpoint folder. Only once all
-    nine tables are there do the session's views ``staging_<name>`` turn to them, so those who read the
-    views never see half a load.
+    Each load goes to a new folder under ``target``, by default ``csv-tables`` under the checkpoint
+    folder. Only once all nine tables are there does it replace an earlier one, for ``loaded_table`` with
+    that target and for the session's views ``staging_<name>``. So nobody sees half a load.
     """
-    target = (target or scratch_path(spark, "csv-load")).rstrip("/")
+    warehouse = target or _warehouse(spark, "csv-tables")
+    target = new_folder(warehouse)
     for name in SCHEMAS:
-        read_raw(spark, path, name, fmt="csv").write.parquet(f"{target}/{name}.parquet")
+        read_raw(spark, path, name, fmt="csv").write.parquet(f"{target}/{name}")
+    publish(spark, warehouse, target)
     found = []
     for name, schema in SCHEMAS.items():
-        table = spark.read.schema(schema).parquet(f"{target}/{name}.parquet")
+        table = spark.read.schema(schema).parquet(f"{target}/{name}")
         table.createOrReplaceTempView(f"staging_{name}")
         found.append(column_figures(table, name))
     return reduce(DataFrame.unionByName, found)

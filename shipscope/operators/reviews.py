@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shipscope.functions.delivery import ARRIVAL, ESTIMATE, PURCHASE, delivered, on_time
 from shipscope.functions.time import calendar_age, days_trunc
-from shipscope.operators.facts import order_measures_frame, paid_per_order
+from shipscope.operators.facts import known_order_facts, paid_per_order
 from shipscope.operators.stats import equal_width_histogram, interpolate_by_position, left_closed_label, right_closed_bucket
 from shipscope.session import ensure_checkpoint_dir
 from shipscope.sources.tables import Tables
@@ -127,7 +127,7 @@ def reviews_at_days_late(spark: SparkSession, path: str, days_late: int = 5, cal
 def low_score_by_delay(spark: SparkSession, path: str, between: tuple[int, int] | None = None) -> DataFrame:
     """Per whole day of delay: orders (reviewed or not), orders whose mean score is below 2, and
     their percentage. ``between`` zooms to an inclusive range of days."""
-    f = order_measures_frame(Tables.at(spark, path)).where(F.col("delay_time").isNotNull())
+    f = known_order_facts(Tables.at(spark, path), numbered=False).where(F.col("delay_time").isNotNull())
     if between is not None:
         f = f.where(F.col("delay_time").between(*between))
     return (
@@ -202,7 +202,7 @@ def revenue_by_review_bucket(spark: SparkSession, path: str, more_than: int = 10
 def review_distributions(spark: SparkSession, path: str) -> DataFrame:
     """Equal-width histograms: order scores (10 bins), and delay days of orders scoring below 2
     and above 4 (50 bins each); empty bins included."""
-    f = order_measures_frame(Tables.at(spark, path)).select("average_review_score", "delay_time")
+    f = known_order_facts(Tables.at(spark, path), numbered=False).select("average_review_score", "delay_time")
     score = F.col("average_review_score")
     series = F.array(
         F.struct(F.lit("score").alias("series"), score.alias("value")),

@@ -19,7 +19,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipscope.operators.facts import risk_features_frame, stage_features_frame
+from shipscope.operators.facts import known_risk_features, stage_features_frame
 from shipscope.operators.neighbors import neighbor_remoteness
 from shipscope.plans.sampling import assign_split, order_labels, oversample_copies, expand_copies, uniform_hash
 from shipscope.session import ensure_checkpoint_dir, scratch_path
@@ -97,7 +97,7 @@ def customer_remoteness(t: Tables, k: int = 20) -> DataFrame:
 
 def model_rows(t: Tables, remoteness: DataFrame | None = None) -> DataFrame:
     """Item rows of the model input with remoteness and freight per unit of order weight."""
-    rows = risk_features_frame(t).where(F.col("order_item_id").isNotNull())
+    rows = known_risk_features(t).where(F.col("order_item_id").isNotNull())
     rem = remoteness if remoteness is not None else customer_remoteness(t)
     rows = rows.join(rem.select("customer_id", "remoteness"), "customer_id", "left")
     weight = F.col("total_order_weight")

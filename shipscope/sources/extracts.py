@@ -7,11 +7,15 @@ and lets a lost executor recompute from the written files instead of from the ra
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shipscope.session import scratch_path
+from shipscope.session import checkpoint_root, scratch_path
+from shipscope.sources.tables import Tables
+from shipscope.sources.versions import new_folder, newest, publish, read_if_present
 
 
 def write_extract(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -41,6 +45,42 @@ def through_extract(spark: SparkSession, df: DataFrame, path: str | None, name:
     return read_extract(spark, path, df.schema)
 
 
+def _shelf(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_root(spark)}/extracts/{name}"
+
+
+def _state(t: Tables, tables: Sequence[str]) -> str:
+    """What an extract of these tables depends on: where they are, and their files."""
+    return repr(t.version(*tables)[1:])
+
+
+def keep_extract(t: Tables, name: str, tables: Sequence[str], df: DataFrame) -> DataFrame:
+    """Store ``df``, made from the given ``tables`` alone, for ``extract_or`` to find; return it as read back.
+
+    It replaces an earlier one of that ``name``, which stays on disk for those who still read it.
+    """
+    shelf = _shelf(t.spark, name)
+    folder, state = new_folder(shelf), _state(t, tables)
+    write_extract(df, folder)
+    publish(t.spark, shelf, folder, state)
+    return read_extract(t.spark, folder, df.schema)
+
+
+def extract_or(t: Tables, name: str, tables: Sequence[str], make: Callable[[Tables], DataFrame]) -> DataFrame:
+    """The stored extract ``name`` if it was made from the tables as they are now, else ``make(t)``.
+
+    An extract of tables that have changed since, or whose files are gone, is passed over.
+    """
+    if not t.spark.conf.get("spark.checkpoint.dir", None):
+        return make(t)  # there is nowhere to keep extracts
+    shelf = _shelf(t.spark, name)
+    if read_if_present(t.spark, f"{shelf}/versions") is None:
+        return make(t)
+    folder = newest(t.spark, shelf, _state(t, tables))
+    stored = read_if_present(t.spark, folder) if folder else None
+    return make(t) if stored is None else stored
+
+
 def write_csv_extract(df: DataFrame, path: str) -> None:
     """A CSV copy for tools that cannot read Parquet (map and chart tools)."""
     df.write.option("header", True).csv(path)
