@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shipscope.operators.facts import known_risk_features, stage_features_frame
 from shipscope.operators.neighbors import neighbor_remoteness
+from shipscope.plans.near_rows import near_rows
 from shipscope.plans.sampling import assign_split, order_labels, oversample_copies, expand_copies, uniform_hash
 from shipscope.session import ensure_checkpoint_dir, scratch_path
 from shipscope.sources.extracts import through_extract
@@ -346,71 +347,19 @@ def late_logit(spark: SparkSession, path: str) -> DataFrame:
 # SMOTE-balanced classifier
 
 
-def projection_neighbours(keyed: DataFrame, k: int, block: int = 100_000) -> DataFrame:
-    """For each row of ``keyed`` (``__id``, ``__p``, ``__z``, payload columns): the array
-    ``__cands`` of the rows at positions r - k .. r + k in the global order of (``__p``, ``__id``),
-    itself included.
-
-    The global position comes from a range-partitioned sort: each sorted partition's row count
-    (one small row per partition) gives its offset. Rows are then cut into blocks of ``block``
-    positions; the first and last k rows of a block are copied into the neighbouring block, so
-    a window of ±k rows inside each block sees exactly the rows around each of its own rows. No
-    task sorts more than block + 2k rows, however the projection is distributed.
-    """
-    if block <= 2 * k:
-        raise ValueError("block must be larger than 2k")
-    ordered = keyed.orderBy("__p", "__id").select(
-        "*",
-        F.spark_partition_id().alias("__pid"),
-        F.monotonically_increasing_id().alias("__mono"),
-    )
-    # The ids depend on the physical partitioning; freeze them once (reliable checkpoint).
-    ensure_checkpoint_dir(keyed.sparkSession)
-    ordered = ordered.checkpoint()
-    from pyspark.sql import Window
-
-    counts = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    # One row per sorted partition: a small table, so an unpartitioned window is fine.
-    offsets = counts.select(
-        "__pid", F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off")
-    )
-    local = F.col("__mono") - F.shiftleft(F.col("__pid").cast("long"), 33)
-    pos = ordered.join(F.broadcast(offsets), "__pid").withColumn("__r", F.col("__off") + local).drop("__pid", "__mono", "__off")
-    blk = F.floor(F.col("__r") / block).cast("long")
-    within = F.col("__r") - blk * block
-    homes = F.array(
-        F.struct(blk.alias("__b"), F.lit(True).alias("__own")),
-        F.when(within < k, F.struct((blk - 1).alias("__b"), F.lit(False).alias("__own"))),
-        F.when(within >= block - k, F.struct((blk + 1).alias("__b"), F.lit(False).alias("__own"))),
-    )
-    placed = pos.select("*", F.inline(F.filter(homes, lambda h: h.isNotNull())))
-    payload = [c for c in keyed.columns if c not in ("__p",)]
-    around = Window.partitionBy("__b").orderBy("__r").rowsBetween(-k, k)
-    return (
-        placed.withColumn("__cands", F.collect_list(F.struct(*payload)).over(around))
-        .where(F.col("__own"))
-        .drop("__b", "__own")
-    )
-
-
 def smote_rows(
     train: DataFrame,
     feature_cols: list[str],
     label: str = "late",
     k: int = 5,
     seed: int = 42,
-    block: int = 100_000,
     text_cols: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Synthetic positives x + u × (neighbour - x) between positive rows and one of their k
-    nearest positives among nearby candidates, enough to bring the positives up to the
-    negative count. ``text_cols`` keep the values of x.
-
-    Candidates come from a sort, not a pairwise join: positives are ordered along a fixed
-    random projection of their standardised features, the 2k rows around each row in that
-    order are its candidates (``projection_neighbours``), and the k nearest of them in Euclidean
-    distance are its neighbours. The work is linear in the rows; the neighbours are near,
-    though not always the exact k nearest.
+    """Synthetic positives x + u × (neighbour - x) between positive rows and one of their k nearest
+    positives, enough to bring the positives up to the negative count.
+
+    Near rows are alike in standardised numbers and in the levels of ``text_cols`` (``near_rows``). A
+    text feature takes the neighbour's level with the chance u, else that of x.
     """
     pos = train.where(F.col(label) == 1)
     n_neg = train.where(F.col(label) == 0).count()
@@ -420,47 +369,44 @@ def smote_rows(
     stats = pos.agg(
         *[F.avg(c).alias(f"m_{c}") for c in feature_cols], *[F.stddev_samp(c).alias(f"s_{c}") for c in feature_cols]
     ).first()
-    zs = {c: (F.col(c) - F.lit(stats[f"m_{c}"] or 0.0)) / F.lit(stats[f"s_{c}"] or 1.0) for c in feature_cols}
-    # A fixed direction with weights from the golden-ratio sequence, normalised.
-    w = [((i + 1) * 0.6180339887) % 1.0 + 0.1 for i in range(len(feature_cols))]
-    norm = math.sqrt(sum(x * x for x in w))
-    proj = sum(zs[c] * (wi / norm) for c, wi in zip(feature_cols, w))
-    keyed = pos.select(
-        F.xxhash64(F.lit(seed), "order_id", "order_item_id").alias("__id"),
-        *feature_cols,
-        *text_cols,
-        F.struct(*[zs[c].alias(c) for c in feature_cols]).alias("__z"),
-        proj.alias("__p"),
+    scaled = [(F.col(c) - F.lit(stats[f"m_{c}"] or 0.0)) / F.lit(stats[f"s_{c}"] or 1.0) for c in feature_cols]
+    ensure_checkpoint_dir(train.sparkSession)  # the search reads the rows several times
+    rows = pos.select(F.xxhash64(F.lit(seed), "order_id", "order_item_id").alias("id"), *feature_cols, *text_cols).checkpoint()
+    near = near_rows(
+        rows.select(
+            "id",
+            F.array(*scaled).cast("array<double>").alias("numbers"),
+            F.array(*(F.xxhash64(c) for c in text_cols)).cast("array<bigint>").alias("levels"),
+        ),
+        k,
+        seed=seed,
     )
-    cand = projection_neighbours(keyed, k, block)
-
-    def sqdist(o):
-        return sum((o["__z"][c] - F.col("__z")[c]) ** 2 for c in feature_cols)
-
-    others = F.filter("__cands", lambda o: o["__id"] != F.col("__id"))
-    ranked = F.transform(others, lambda o: F.struct(sqdist(o).alias("d"), o.alias("o")))
-    nearest = F.slice(F.array_sort(ranked), 1, k)
-    per = (n_neg - n_pos) / n_pos
-    copies = F.floor(F.lit(per) + uniform_hash(seed, "__id")).cast("int")
-    rows = cand.select("__id", *feature_cols, *text_cols, nearest.alias("__nb"), copies.alias("__copies"))
-    rows = rows.where(F.col("__copies") > 0).withColumn("__j", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
-    pick_at = (F.pmod(F.xxhash64(F.lit(seed), "__id", "__j"), F.greatest(F.size("__nb"), F.lit(1))) + 1).cast("int")
-    rows = rows.withColumn("__pick", F.when(F.size("__nb") > 0, F.element_at("__nb", pick_at)["o"]))
-    u = uniform_hash(seed + 1, "__id", "__j")
-    return rows.select(
-        *[
-            F.when(F.col("__pick").isNull(), F.col(c)).otherwise(F.col(c) + u * (F.col("__pick")[c] - F.col(c))).alias(c)
-            for c in feature_cols
-        ],
-        *text_cols,
-        F.lit(1).alias(label),
+    copies = F.floor(F.lit((n_neg - n_pos) / n_pos) + uniform_hash(seed, "id")).cast("int")
+    drawn = rows.select("id", copies.alias("copies")).where(F.col("copies") > 0)
+    drawn = drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).join(near, "id", "left")
+    pick = F.pmod(F.xxhash64(F.lit(seed), "id", "copy"), F.greatest(F.size("near"), F.lit(1))).cast("int")
+    # A row without any other like it is its own neighbour.
+    drawn = drawn.select("id", "copy", F.coalesce(F.get("near", pick), "id").alias("other"))
+    x, other = rows.alias("x"), rows.withColumnRenamed("id", "other").alias("y")
+    u = uniform_hash(seed + 1, "id", "copy")
+    return (
+        drawn.join(x, "id")
+        .join(other, "other")
+        .select(
+            *((F.col(f"x.{c}") + u * (F.col(f"y.{c}") - F.col(f"x.{c}"))).alias(c) for c in feature_cols),
+            *(
+                F.when(uniform_hash(seed + 2 + i, "id", "copy") < u, F.col(f"y.{c}")).otherwise(F.col(f"x.{c}")).alias(c)
+                for i, c in enumerate(text_cols)
+            ),
+            F.lit(1).alias(label),
+        )
     )
 
 
 def smote_late_classifier(spark: SparkSession, path: str, trees: int = 100, max_depth: int = 10) -> DataFrame:
     """Lateness forest on the wide features, trained after adding SMOTE-style synthetic late rows to
     a stratified training split; held-out items scored as in ``late_classifier``. Numbers are
-    interpolated; a synthetic row keeps the text features of the late row it starts from."""
+    interpolated; text features come from either of the two late rows that a synthetic one lies between."""
     t = Tables.at(spark, path)
     p = PRESETS["smote"]
     rows, _ = prepare(model_rows(t), p)
