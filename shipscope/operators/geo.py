@@ -7,10 +7,23 @@ the item rows meet sellers and customers through size-checked joins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shipscope.functions.delivery import ARRIVAL, CARRIER, ESTIMATE, PURCHASE, delivered, late_flag, on_time, region_of, route
+from shipscope.functions.delivery import (
+    ARRIVAL,
+    CARRIER,
+    ESTIMATE,
+    PURCHASE,
+    STATE_REGIONS,
+    delivered,
+    late_flag,
+    on_time,
+    region_of,
+    route,
+)
 from shipscope.functions.time import days_fraction, days_trunc, in_month, month_start
 from shipscope.operators.facts import enrich_items, orders_with_customer, with_points
 from shipscope.operators.stats import rate_by
@@ -19,6 +32,9 @@ from shipscope.sources.extracts import through_extract, write_csv_extract
 from shipscope.sources.tables import Tables
 
 
+ALL_STATES = tuple(sorted(state for states in STATE_REGIONS.values() for state in states))
+
+
 def _delivered_items(t: Tables, month: str | None = None, need_carrier: bool = False) -> DataFrame:
     """Items of delivered orders with purchase and arrival, with seller and customer places."""
     cond = delivered() & F.col(PURCHASE).isNotNull() & F.col(ARRIVAL).isNotNull()
@@ -193,6 +209,18 @@ def state_transit_matrix(spark: SparkSession, path: str, min_n: int = 1) -> Data
     )
 
 
+def state_transit_columns(
+    spark: SparkSession, path: str, min_n: int = 1, states: Sequence[str] = ALL_STATES
+) -> DataFrame:
+    """``state_transit_matrix`` as a table with a row per mid-transit month and a column per state, the
+    late fraction in each cell; NULL where a state has fewer than ``min_n`` rows.
+
+    The columns are those of ``states``, whether they occur or not, so the result always has one shape.
+    """
+    cells = state_transit_matrix(spark, path, min_n)
+    return cells.groupBy("transit_month").pivot("customer_state", list(states)).agg(F.first("late_rate"))
+
+
 def lane_late_trend_frame(t: Tables, hub: str = "SP", min_transit: int = 300, min_purchase: int = 50) -> DataFrame:
     rows = _delivered_items(t).withColumn("late", late_flag())
     both_hub = (F.col("seller_state") == hub) & (F.col("customer_state") == hub)

@@ -142,7 +142,12 @@ def with_class_weight(train: DataFrame, label: str = "late") -> DataFrame:
 
 
 def fit_forest(train: DataFrame, preset: Preset, trees: int = 100, max_depth: int = 10, seed: int = 42) -> PipelineModel:
-    """A random forest on prepared rows, their classes balanced as the preset says."""
+    """A random forest on prepared rows, their classes balanced as the preset says.
+
+    Trees may be up to 30 levels deep. Each row's node is kept from level to level, with a checkpoint every
+    ten of them, so that deep trees neither walk down from the root again nor build up a long lineage.
+    """
+    ensure_checkpoint_dir(train.sparkSession)
     if preset.oversample:
         train = expand_copies(oversample_copies(train, seed=seed))
     if preset.smote:
@@ -159,6 +164,8 @@ def fit_forest(train: DataFrame, preset: Preset, trees: int = 100, max_depth: in
         featureSubsetStrategy="sqrt",
         seed=seed,
         maxMemoryInMB=1024,
+        cacheNodeIds=max_depth > 10,
+        checkpointInterval=10,
         **({"weightCol": "class_weight"} if preset.weighted else {}),
     )
     return Pipeline(stages=feature_stages(preset.numeric, preset.categorical) + [forest]).fit(train)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 import random
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from shipscope.operators import causes, delivery, quality, reviews, sellers
+from shipscope.operators import causes, delivery, geo, quality, reviews, sellers
 from shipscope.plans import models
 from shipscope.sources.tables import SCHEMAS, TABLE_NAMES
 from shipscope.streaming import feeds
@@ -226,3 +227,13 @@ def test_review_feed_ignores_rows_sent_again(spark, tmp_tables):
     again = spark.createDataFrame([row(5, "good"), row(5, "better"), row(None, "?")], table.schema)
     again.write.mode("append").parquet(f"{folder}/order_reviews.parquet")
     assert scores() == scores() == [("o1", 4, 4.0)]
+
+
+def test_matrix_with_a_column_per_state_equals_the_long_form(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    for least in (1, 20):
+        long = {(r["transit_month"], r["customer_state"]): r["late_rate"] for r in geo.state_transit_matrix(spark, folder, least).collect()}
+        wide = geo.state_transit_columns(spark, folder, least)
+        assert len(wide.columns) == 28
+        cells = {(r["transit_month"], state): r[state] for r in wide.collect() for state in wide.columns[1:]}
+        assert {cell: rate for cell, rate in cells.items() if rate is not None} == long
