@@ -49,8 +49,8 @@ def token_sequences(docs: DataFrame, length: int = 1024, end: int = 2, vocabular
     """Documents joined end to end and cut into sequences of ``length`` tokens.
 
     Returns ``part``, ``number`` (within it), ``doc_ids`` (whose tokens it holds) and ``ids`` (16-bit,
-    little-endian). A null text is an empty one, which still has its ``end``. The last sequence of a
-    partition is filled up with ``end``.
+    little-endian; a larger id fails the job). A null text is an empty one, which still has its ``end``;
+    a null ``doc_id`` stays null. The last sequence of a partition is filled up with ``end``.
     """
     path = vocabulary or vocabulary_path()
 
@@ -61,10 +61,13 @@ def token_sequences(docs: DataFrame, length: int = 1024, end: int = 2, vocabular
             for part in range(0, len(batch), 500):
                 pieces = [ids]
                 at = len(ids)
-                for doc_id, text in batch.iloc[part : part + 500].itertuples(index=False):
-                    pieces.append(token_ids(text, path, end).astype("<u2"))
-                    at += len(pieces[-1])
-                    owners.append((doc_id, at))
+                for doc_id, missing, text in batch.iloc[part : part + 500].itertuples(index=False):
+                    found = token_ids(text, path, end)
+                    if found.max() > 0xFFFF:
+                        raise ValueError(f"token id {found.max()} does not fit 16 bits")
+                    pieces.append(found.astype("<u2"))
+                    at += len(found)
+                    owners.append((None if missing else doc_id, at))
                 ids = np.concatenate(pieces)
                 whole = len(ids) // length
                 if whole:
@@ -74,8 +77,8 @@ def token_sequences(docs: DataFrame, length: int = 1024, end: int = 2, vocabular
         if len(ids):
             yield rows(number, np.concatenate([ids, np.full(length - len(ids), end, "<u2")]), owners)
 
-    def rows(number: int, ids: np.ndarray, owners: list[tuple[int, int]]) -> pd.DataFrame:
-        held: list[list[int]] = [[] for _ in range(len(ids) // length)]
+    def rows(number: int, ids: np.ndarray, owners: list[tuple[int | None, int]]) -> pd.DataFrame:
+        held: list[list[int | None]] = [[] for _ in range(len(ids) // length)]
         begin = 0
         for doc_id, stop in owners:
             for i in range(begin // length, min(len(held), (stop - 1) // length + 1)):
@@ -89,7 +92,8 @@ def token_sequences(docs: DataFrame, length: int = 1024, end: int = 2, vocabular
             }
         )
 
-    cut_rows = docs.select("doc_id", "text").mapInPandas(cut, "number long, doc_ids array<long>, ids binary")
+    known = F.coalesce("doc_id", F.lit(0)).alias("doc_id")  # a null would turn a batch's ids into floats
+    cut_rows = docs.select(known, F.col("doc_id").isNull().alias("missing"), "text").mapInPandas(cut, "number long, doc_ids array<long>, ids binary")
     return cut_rows.select(F.spark_partition_id().alias("part"), "number", "doc_ids", "ids")
 
 
@@ -112,57 +116,65 @@ def with_slots(sequences: DataFrame, key: int = 1) -> DataFrame:
     return numbered.withColumn("slot", slot(F.col("offset") + F.col("number"))).drop("part", "number", "offset")
 
 
-def in_training_order(sequences: DataFrame, key: int = 1, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """``sequences`` with ``slot``, ``shard`` and ``place``, each shard's rows together and in order.
-
-    Shard ``s`` holds the slots from ``s * shard_rows`` on.
-    """
-    placed = (
+def in_shards(sequences: DataFrame, key: int = 1, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """``sequences`` with ``slot``, ``shard`` and ``place``: shard ``s`` holds the slots from ``s * shard_rows`` on."""
+    return (
         with_slots(sequences, key)
         .withColumn("shard", F.expr(f"slot div {shard_rows}"))
         .withColumn("place", F.col("slot") % shard_rows)
     )
+
+
+def in_training_order(sequences: DataFrame, key: int = 1, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """What ``in_shards`` returns, each shard's rows together and in order."""
     shards = max(1, -(-sequences.count() // shard_rows))
-    return placed.repartitionByRange(shards, "shard").sortWithinPartitions("slot")
+    return in_shards(sequences, key, shard_rows).repartitionByRange(shards, "shard").sortWithinPartitions("slot")
 
 
-def write_shards(ordered: DataFrame, path: str) -> None:
-    """Binary shards under a new folder: ``shard=s/part-...``, one file for each shard.
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Binary shards of sequences from ``in_shards``, under a new folder: ``shard=s/part-...``, one file each.
 
-    A record is a sequence's ids and two zero bytes, so record ``i`` begins at ``i`` times the stride.
+    A record is a sequence's ids and two zero bytes, so record ``i`` begins at ``i`` times the stride. After
+    the last one come the ``doc_ids`` of all records as JSON, and that text's length in ten digits.
     Spark's own writer commits the files, so a repeated or lost task leaves no half shard.
     """
-    records = ordered.select("shard", F.col("ids").cast("string").alias("value"), "slot")
-    one_file = records.sortWithinPartitions("shard", "slot").select("shard", "value")
+    documents_of = F.transform(F.array_sort(F.collect_list(F.struct("slot", "doc_ids"))), lambda one: one["doc_ids"])
+    index = placed.groupBy("shard").agg(F.to_json(documents_of).alias("index"))
+    ending = F.concat("index", F.lpad(F.octet_length("index").cast("string"), 10, "0"))
+    records = placed.select("shard", "slot", F.col("ids").cast("string").alias("value"))
+    lines = records.unionByName(index.select("shard", F.lit((1 << 63) - 1).alias("slot"), ending.alias("value")))
+    shards = 1 + (placed.agg(F.max("shard")).first()[0] or 0)
+    one_file = lines.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot").select("shard", "value")
     one_file.write.partitionBy("shard").option("lineSep", "\0\0").text(path)
 
 
 def read_slots(spark: SparkSession, path: str, first: int, last: int, length: int = 1024, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """``slot`` and ``ids`` of the slots from ``first`` to ``last``; only their shards are opened."""
+    """``slot``, ``doc_ids`` and ``ids`` of the slots from ``first`` to ``last``; only their shards are opened."""
     stride = 2 * length + 2
     files = spark.read.format("binaryFile").load(path)
     if "shard" not in files.columns:  # no shards, as there were no sequences
         files = files.withColumn("shard", F.lit(0))
     files = files.where(F.col("shard").between(first // shard_rows, last // shard_rows))
-    slots = files.select("content", F.col("shard").cast("long").alias("shard")).select(
-        "content",
-        F.explode(F.expr(f"sequence(greatest({first}, shard * {shard_rows}), least({last}, shard * {shard_rows} + length(content) div {stride} - 1))")).alias("slot"),
+    size = F.substring("content", -12, 10).cast("string").cast("int")
+    index = F.substring("content", F.length("content") - size - 11, size).cast("string")
+    held = F.transform(
+        F.from_json(index, "array<array<bigint>>"),
+        lambda doc_ids, i: F.struct((F.col("shard").cast("long") * shard_rows + i).alias("slot"), doc_ids.alias("doc_ids")),
     )
-    begin = (F.col("slot") % shard_rows * stride + 1).cast("int")
-    return slots.select("slot", F.substring("content", begin, F.lit(2 * length)).alias("ids"))
+    slots = files.select("content", F.explode(F.filter(held, lambda one: one["slot"].between(first, last))).alias("one"))
+    begin = (F.col("one.slot") % shard_rows * stride + 1).cast("int")
+    return slots.select("one.slot", "one.doc_ids", F.substring("content", begin, F.lit(2 * length)).alias("ids"))
 
 
 def ordered_sequences(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """All documents as token sequences in training order, written as shards and read from them.
 
-    The shards lie in a new folder under the checkpoint root. ``ids`` comes from their records;
-    ``doc_ids``, which records do not hold, is looked up by slot.
+    The shards lie in a new folder under the checkpoint root.
     """
     stored, shards = scratch_path(spark, "sequences"), scratch_path(spark, "shards")
     token_sequences(documents(spark, folder), vocabulary=vocabulary).write.option("compression", "zstd").parquet(stored)
     sequences = spark.read.parquet(stored)
-    write_shards(in_training_order(sequences), shards)
-    owners = with_slots(sequences).select("slot", "doc_ids")
-    return read_slots(spark, shards, 0, sequences.count() - 1).join(owners, "slot").select(
+    write_shards(in_shards(sequences), shards)
+    return read_slots(spark, shards, 0, sequences.count() - 1).select(
         "doc_ids", "ids", "slot", F.expr(f"slot div {SHARD_ROWS}").alias("shard"), (F.col("slot") % SHARD_ROWS).alias("place")
     )

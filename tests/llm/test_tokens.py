@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 from collections import defaultdict
@@ -113,7 +114,7 @@ def test_shards_hold_every_token_and_can_be_read_from_any_slot(spark, tmp_path):
     path = str(tmp_path / "shards")
     training_order.write_shards(ordered, path)
     read = training_order.read_slots(spark, path, 10, 40, length=64, shard_rows=16).collect()
-    assert {r["slot"]: r["ids"] for r in read} == {s: rows[s]["ids"] for s in range(10, 41)}
+    assert {r["slot"]: (r["ids"], r["doc_ids"]) for r in read} == {s: (rows[s]["ids"], rows[s]["doc_ids"]) for s in range(10, 41)}
 
 
 def test_ordered_sequences_come_from_written_shards(spark, tmp_path, monkeypatch):
@@ -125,11 +126,35 @@ def test_ordered_sequences_come_from_written_shards(spark, tmp_path, monkeypatch
     records = b"".join(r["ids"] + b"\0\0" for r in rows)
     assert [r["slot"] for r in rows] == list(range(len(rows)))
     assert {d for r in rows for d in r["doc_ids"]} == set(range(len(TEXTS)))
-    assert [r["content"] for r in spark.read.format("binaryFile").load(written[0]).collect()] == [records]
+    contents = [r["content"] for r in spark.read.format("binaryFile").load(written[0]).collect()]
+    index = json.dumps([r["doc_ids"] for r in rows], separators=(",", ":"))
+    assert contents == [records + f"{index}{len(index):010}".encode() + b"\0\0"]
     frame(spark).limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
     assert training_order.ordered_sequences(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_very_long_runs_of_white_space(spark):
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 1_000_000, " \t" * 60_000 + "<|endoftext|>x"]
+    for text in texts:
+        assert token_ids(text, vocabulary_path(), 2).tolist() == expected_ids(text)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    packed = packing.packed_documents(docs).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    assert {r["doc_id"]: r["n"] for r in packed} == {i: len(expected_ids(t)) for i, t in enumerate(texts)}
+    assert training_order.token_sequences(docs.coalesce(1)).count() == -(-sum(r["n"] for r in packed) // 1024)
+
+
+def test_large_ids_stay_exact_beside_a_missing_one(spark):
+    docs = spark.createDataFrame([(2**60 + 1, "one"), (None, "two"), (7, None)], "doc_id long, text string").coalesce(1)
+    assert [r["doc_ids"] for r in training_order.token_sequences(docs).collect()] == [[2**60 + 1, None, 7]]
+    assert {r["doc_id"] for r in packing.packed_documents(docs).collect()} == {2**60 + 1, None, 7}
+
+
+def test_token_ids_beyond_16_bits_fail(spark):
+    docs = spark.createDataFrame([(1, "one")], "doc_id long, text string")
+    with pytest.raises(Exception, match="does not fit 16 bits"):
+        training_order.token_sequences(docs, end=70_000).collect()
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string")
     assert packing.packed_documents(nothing).count() == 0
