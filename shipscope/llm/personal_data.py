@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipscope.llm.common import documents, durable, whole_text
-from shipscope.llm.spans import matches, outside, written
+from shipscope.llm.spans import apart, hits, named, spans, written
 
 # Possessive repeats give the same matches as greedy ones here, in time that grows with the text alone.
 PATTERNS = {
@@ -21,7 +21,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: A word of letters, digits and hyphens, of any length, with a digit.
-IDENTIFIER = r"(?<![A-Za-z0-9-])(?=[A-Za-z-]*+[0-9])[A-Za-z0-9-]{6,}+"
+IDENTIFIER = r"(?<![A-Za-z0-9-])(?=[A-Za-z-]*+[0-9])[A-Za-z0-9-]++"
 KINDS = (*PATTERNS, "identifier")
 BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
@@ -42,17 +42,22 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda a, b: a + b) % 10 == 0
 
 
-def _valid(kind: str, value: Column) -> Column:
-    if kind == "ip":
-        return value.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")
-    if kind == "card":
-        return F.length(_digits(value)).between(16, 19) & _luhn(_digits(value))
-    if kind == "phone":
-        return F.length(_digits(value)).between(8, 15)
-    return F.lit(True)
+def _valid(value: Column, digits: int) -> Column:
+    """Whether a match is what its ``kind`` says."""
+    is_kind = lambda name: F.col("kind") == KINDS.index(name)
+    count = F.length(_digits(value))
+    return (
+        F.when(is_kind("ip"), value.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$"))
+        .when(is_kind("card"), count.between(16, 19) & _luhn(_digits(value)))
+        .when(is_kind("phone"), count.between(8, 15))
+        .when(is_kind("identifier"), count >= digits)
+        .otherwise(True)
+    )
 
 
-def find_personal_data(docs: DataFrame, support: int = 3, confidence: float = 0.8, everyday: int = 20) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, support: int = 3, confidence: float = 0.8, everyday: int = 20, digits: int = 3
+) -> DataFrame:
     """One row per document: ``doc_id`` and ``found``, its spans by kind and start.
 
     ``found`` is an array of (order, start, end, kind, value). E-mail and IP addresses, card and phone
@@ -62,40 +67,24 @@ def find_personal_data(docs: DataFrame, support: int = 3, confidence: float = 0.
     A string's belief is the chance that not all of its trusted patterns err. Seeds are believed
     throughout. Strings that nothing is known of do not count, however many there are; only those that
     follow more than ``everyday`` patterns, none of them trusted, speak against a pattern. Patterns are
-    added until the believed strings lead to no further one.
+    added until the believed strings lead to no further one. Words with fewer than ``digits`` digits are
+    no identifiers.
 
     A null text has no spans; repeated rows each get a row and their strings count once. Other
     columns are not read.
     """
-    text = F.col("text")
-
-    def spans(kind: str, pattern: str) -> Column:
-        return F.transform(
-            F.filter(matches(text, pattern), lambda x: _valid(kind, x["value"])),
-            lambda x: F.struct(
-                F.lit(KINDS.index(kind)).alias("order"),
-                x["start"].alias("start"),
-                x["end"].alias("end"),
-                F.lit(kind).alias("kind"),
-                x["value"].alias("value"),
-                F.lower(F.regexp_extract(x["before"], r"(\S+\s+\S+)\s*$", 1)).alias("pattern"),
-            ),
-        )
-
-    found = docs.select("doc_id", whole_text().alias("text")).withColumn(
-        "base", F.concat(*(spans(kind, pattern) for kind, pattern in PATTERNS.items()))
-    )
-    many_digits = lambda x: F.length(_digits(x["value"])) >= 5
+    patterns = enumerate([*PATTERNS.values(), IDENTIFIER])
+    found = F.concat(*(hits(F.col("text"), kind, pattern, words=True) for kind, pattern in patterns))
     scanned = durable(
-        found.withColumn("other", F.filter(outside(spans("identifier", IDENTIFIER), F.col("base")), many_digits))
-        .withColumn("row", F.monotonically_increasing_id())
-        .drop("text")
+        docs.select("doc_id", whole_text().alias("text"))
+        .select("doc_id", found.alias("hits"), F.monotonically_increasing_id().alias("row"))
     )
+    fixed = F.col("kind") < KINDS.index("identifier")
+    placed = durable(apart(spans(scanned).where(_valid(F.col("value"), digits)), fixed).withColumnRenamed("before", "pattern"))
     edges = durable(
-        scanned.select(F.explode(F.concat("base", "other")).alias("span"))
-        .where("span.pattern <> ''")
-        .groupBy("span.pattern", "span.value")
-        .agg(F.max(F.when(F.col("span.kind") != "identifier", 1.0).otherwise(0.0)).alias("seed"))
+        placed.where("pattern <> ''")
+        .groupBy("pattern", "value")
+        .agg(F.max(F.when(fixed, 1.0).otherwise(0.0)).alias("seed"))
     )
     seeds = F.col("seed") > 0
     contexts = edges.groupBy("value").agg(F.count("*").alias("contexts"))
@@ -125,19 +114,10 @@ def find_personal_data(docs: DataFrame, support: int = 3, confidence: float = 0.
         if more.isEmpty():
             break
         trusted = durable(trusted.unionByName(more))
-    added = (
-        scanned.select("row", F.explode("other").alias("span"))
-        .withColumn("pattern", F.col("span.pattern"))
-        .join(trusted, "pattern", "left_semi")
-        .groupBy("row")
-        .agg(F.collect_list("span").alias("added"))
-    )
-    return scanned.join(added, "row", "left").select(
-        "doc_id",
-        F.transform(
-            F.array_sort(F.concat("base", F.coalesce("added", F.array()))), lambda x: x.dropFields("pattern")
-        ).alias("found"),
-    )
+    added = placed.where(~fixed).join(trusted, "pattern", "left_semi")
+    span = F.struct(F.col("kind").alias("order"), "start", "end", named(F.col("kind"), KINDS).alias("kind"), "value")
+    reported = placed.where(fixed).unionByName(added).groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("found"))
+    return scanned.select("row", "doc_id").join(reported, "row", "left").select("doc_id", F.coalesce("found", F.array()).alias("found"))
 
 
 def personal_data_by_document(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,51 +1,72 @@
-"""Positions of pattern matches as column expressions, without leaving Spark's own functions."""
+"""Positions of pattern matches in texts, without leaving Spark's own functions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
+_HITS = "array<struct<kind:int,turn:int,gap:int,value:string,before:string>>"
+#: The last two words of a text and the blanks after them, found in time that grows with the text alone.
+LAST_WORDS = r"(?<!\S)(\S++\s++\S++)\s*+$"
 
 
-def matches(text: Column, pattern: str, before: int = 48) -> Column:
-    """Leftmost non-overlapping matches: start and end in code points, end exclusive.
+def hits(text: Column, kind: int, pattern: str, words: bool = False) -> Column:
+    """Leftmost non-overlapping matches as an array for ``spans``: what lies before each, and its value.
 
-    The text is split at the matches; the lengths of the pieces and of the matches add up to each
-    position. ``before`` is the end of the piece in front of a match, at most so many characters.
+    With ``words``, ``before`` holds the two words in front of it, in small letters and one blank apart.
     """
-    empty = F.array().cast(_FOUND)
-    pairs = F.filter(
-        F.zip_with(
-            F.split(text, pattern, -1),
-            F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-            lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")),
+    pairs = F.zip_with(
+        F.split(text, pattern, -1),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")),
+    )
+    last_words = lambda gap: F.lower(F.regexp_replace(F.regexp_extract(gap, LAST_WORDS, 1), r"\s+", " "))
+    found = F.transform(
+        F.filter(pairs, lambda pair: pair["hit"].isNotNull()),
+        lambda pair, i: F.struct(
+            F.lit(kind).alias("kind"),
+            i.alias("turn"),
+            F.length(pair["gap"]).alias("gap"),
+            pair["hit"].alias("value"),
+            (last_words(pair["gap"]) if words else F.lit("")).alias("before"),
         ),
-        lambda pair: pair["hit"].isNotNull(),
     )
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_HITS))
 
-    def add(seen: Column, pair: Column) -> Column:
-        start = seen["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        one = F.struct(
-            start.alias("start"),
-            end.alias("end"),
-            pair["hit"].alias("value"),
-            F.right(pair["gap"], F.lit(before)).alias("before"),
-        )
-        return F.struct(end.alias("at"), F.concat(seen["found"], F.array(one)).alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), empty.alias("found"))
-    found = F.aggregate(pairs, start, add, lambda seen: seen["found"])
-    return F.when(text.rlike(pattern), found).otherwise(empty)
+def spans(scanned: DataFrame, *keep: str) -> DataFrame:
+    """A row for each match in ``scanned`` (``row``, ``hits``), with the columns ``keep``.
+
+    Adds ``kind``, ``start`` and ``end`` (in code points, end exclusive), ``value`` and ``before``. The
+    lengths of all that lies ahead of a match add up to its position.
+    """
+    each = scanned.select("row", *keep, F.explode("hits").alias("hit")).select("row", *keep, "hit.*")
+    ahead = Window.partitionBy("row", "kind").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    passed = F.coalesce(F.sum(F.col("gap") + F.length("value")).over(ahead), F.lit(0))
+    placed = each.withColumn("start", (passed + F.col("gap")).cast("int"))
+    return placed.withColumn("end", F.col("start") + F.length("value")).drop("turn", "gap")
 
 
-def outside(spans: Column, others: Column) -> Column:
-    """Those of ``spans`` that overlap none of ``others``."""
-    return F.filter(
-        spans,
-        lambda x: ~F.exists(others, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])),
+def apart(found: DataFrame, first: Column) -> DataFrame:
+    """The spans for which ``first`` holds, and those others that overlap none of them in their text."""
+    text = Window.partitionBy("row")
+    until = text.orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    beyond = text.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, -1)
+    marked = found.withColumn("first", first).withColumns(
+        {
+            "reach": F.max(F.when(F.col("first"), F.col("end"))).over(until),
+            "next": F.min(F.when(F.col("first"), F.col("start"))).over(beyond),
+        }
     )
+    overlaps = F.coalesce(F.col("reach") > F.col("start"), F.lit(False)) | F.coalesce(F.col("next") < F.col("end"), F.lit(False))
+    return marked.where(F.col("first") | ~overlaps).drop("first", "reach", "next")
+
+
+def named(kind: Column, kinds: Sequence[str]) -> Column:
+    """The name of a kind given by its number."""
+    return F.get(F.array(*map(F.lit, kinds)), kind)
 
 
 def written(spans: Column) -> Column:
