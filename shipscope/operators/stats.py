@@ -214,12 +214,11 @@ def interpolate_by_position(df: DataFrame, order: str, cols: Sequence[str], by:
     """
     ensure_checkpoint_dir(df.sparkSession)
     rows = df.repartitionByRange(*by, order).withColumn("__part", F.spark_partition_id()).checkpoint()
-    inside = Window.partitionBy(*by, "__part").orderBy(order)
-    until, onward = inside.rowsBetween(Window.unboundedPreceding, 0), inside.rowsBetween(0, Window.unboundedFollowing)
-    at = Window.partitionBy(*by).orderBy("__part")
-    before, after = at.rowsBetween(Window.unboundedPreceding, -1), at.rowsBetween(1, Window.unboundedFollowing)
-
-    rows = rows.withColumn("__pos", F.row_number().over(inside))
+    rows = rows.withColumn("__pos", F.row_number().over(Window.partitionBy(*by, "__part").orderBy(order)))
+    # Looking ahead is looking back in reverse order: frames that end with the partition cost a pass per row.
+    inside, groups = Window.partitionBy(*by, "__part"), Window.partitionBy(*by)
+    until, onward = (inside.orderBy(o).rowsBetween(Window.unboundedPreceding, 0) for o in ("__pos", F.desc("__pos")))
+    before, after = (groups.orderBy(o).rowsBetween(Window.unboundedPreceding, -1) for o in ("__part", F.desc("__part")))
     present = lambda c: F.when(F.col(c).isNotNull(), F.struct(F.col("__pos").alias("pos"), F.col(c).cast("double").alias("value")))
     ends = rows.groupBy(*by, "__part").agg(
         F.count("*").alias("__n"),
@@ -233,7 +232,7 @@ def interpolate_by_position(df: DataFrame, order: str, cols: Sequence[str], by:
         F.col("__part").alias("__of"),
         "__ahead",
         *(F.last(shifted(f"__last{i}"), ignorenulls=True).over(before).alias(f"__before{i}") for i in range(len(cols))),
-        *(F.first(shifted(f"__first{i}"), ignorenulls=True).over(after).alias(f"__after{i}") for i in range(len(cols))),
+        *(F.last(shifted(f"__first{i}"), ignorenulls=True).over(after).alias(f"__after{i}") for i in range(len(cols))),
     )
     same = F.col("__part") == F.col("__of")
     for i, c in enumerate(by):
@@ -241,7 +240,7 @@ def interpolate_by_position(df: DataFrame, order: str, cols: Sequence[str], by:
     here = F.col("__ahead") + F.col("__pos")
     out = rows.withColumns(
         {f"__until{i}": F.last(present(c), ignorenulls=True).over(until) for i, c in enumerate(cols)}
-        | {f"__onward{i}": F.first(present(c), ignorenulls=True).over(onward) for i, c in enumerate(cols)}
+        | {f"__onward{i}": F.last(present(c), ignorenulls=True).over(onward) for i, c in enumerate(cols)}
     ).join(carried, same)
     filled = {}
     for i, c in enumerate(cols):
