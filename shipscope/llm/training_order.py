@@ -10,7 +10,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipscope.llm.common import documents
@@ -131,20 +132,48 @@ def in_training_order(sequences: DataFrame, key: int = 1, shard_rows: int = SHAR
     return in_shards(sequences, key, shard_rows).repartitionByRange(shards, "shard").sortWithinPartitions("slot")
 
 
-def write_shards(placed: DataFrame, path: str) -> None:
+class Packing:
+    """Makes token ids shorter while they are stored and moved, by what they share with some ``known`` ids.
+
+    A sequence alone is too short to compress well. What is known changes only the size.
+    """
+
+    def __init__(self, known: bytes):
+        self.known = known
+
+    def _shared(self) -> zstandard.ZstdCompressionDict:
+        return zstandard.ZstdCompressionDict(self.known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+
+    def pack(self, data: str | Column) -> Column:
+        def each(values: pd.Series) -> pd.Series:
+            return values.map(zstandard.ZstdCompressor(level=9, dict_data=self._shared()).compress)
+
+        return F.pandas_udf(each, "binary")(data)
+
+    def unpack(self, data: str | Column) -> Column:
+        def each(values: pd.Series) -> pd.Series:
+            return values.map(zstandard.ZstdDecompressor(dict_data=self._shared()).decompress)
+
+        return F.pandas_udf(each, "binary")(data)
+
+
+def write_shards(placed: DataFrame, path: str, packing: Packing | None = None) -> None:
     """Binary shards of sequences from ``in_shards``, under a new folder: ``shard=s/part-...``, one file each.
 
     A record is a sequence's ids and two zero bytes, so record ``i`` begins at ``i`` times the stride. After
     the last one come the ``doc_ids`` of all records as JSON, and that text's length in ten digits.
-    Spark's own writer commits the files, so a repeated or lost task leaves no half shard.
+    Spark's own writer commits the files, so a repeated or lost task leaves no half shard. Ids that
+    ``packing`` packed are moved so, and unpacked at their place.
     """
     documents_of = F.transform(F.array_sort(F.collect_list(F.struct("slot", "doc_ids"))), lambda one: one["doc_ids"])
     index = placed.groupBy("shard").agg(F.to_json(documents_of).alias("index"))
-    ending = F.concat("index", F.lpad(F.octet_length("index").cast("string"), 10, "0"))
-    records = placed.select("shard", "slot", F.col("ids").cast("string").alias("value"))
-    lines = records.unionByName(index.select("shard", F.lit((1 << 63) - 1).alias("slot"), ending.alias("value")))
+    ending = F.concat("index", F.lpad(F.octet_length("index").cast("string"), 10, "0")).cast("binary")
+    last = index.select("shard", F.lit((1 << 63) - 1).alias("slot"), (packing.pack(ending) if packing else ending).alias("value"))
+    lines = placed.select("shard", "slot", F.col("ids").alias("value")).unionByName(last)
     shards = 1 + (placed.agg(F.max("shard")).first()[0] or 0)
-    one_file = lines.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot").select("shard", "value")
+    value = packing.unpack("value") if packing else F.col("value")
+    together = lines.repartitionByRange(shards, "shard").select("shard", "slot", value.cast("string").alias("value"))
+    one_file = together.sortWithinPartitions("shard", "slot").select("shard", "value")
     one_file.write.partitionBy("shard").option("lineSep", "\0\0").text(path)
 
 
@@ -157,24 +186,31 @@ def read_slots(spark: SparkSession, path: str, first: int, last: int, length: in
     files = files.where(F.col("shard").between(first // shard_rows, last // shard_rows))
     size = F.substring("content", -12, 10).cast("string").cast("int")
     index = F.substring("content", F.length("content") - size - 11, size).cast("string")
-    held = F.transform(
+    # Records are cut out while a shard is one row, so that no row for a slot carries the whole shard.
+    records = F.transform(
         F.from_json(index, "array<array<bigint>>"),
-        lambda doc_ids, i: F.struct((F.col("shard").cast("long") * shard_rows + i).alias("slot"), doc_ids.alias("doc_ids")),
+        lambda doc_ids, i: F.struct(
+            (F.col("shard").cast("long") * shard_rows + i).alias("slot"),
+            doc_ids.alias("doc_ids"),
+            F.substring("content", i * stride + 1, F.lit(2 * length)).alias("ids"),
+        ),
     )
-    slots = files.select("content", F.explode(F.filter(held, lambda one: one["slot"].between(first, last))).alias("one"))
-    begin = (F.col("one.slot") % shard_rows * stride + 1).cast("int")
-    return slots.select("one.slot", "one.doc_ids", F.substring("content", begin, F.lit(2 * length)).alias("ids"))
+    return files.select(F.inline(records)).where(F.col("slot").between(first, last))
 
 
 def ordered_sequences(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """All documents as token sequences in training order, written as shards and read from them.
 
-    The shards lie in a new folder under the checkpoint root.
+    The shards lie in a new folder under the checkpoint root. Until they are written, ids are packed with
+    the help of the first documents' ids.
     """
+    docs, path = documents(spark, folder), vocabulary or vocabulary_path()
+    few = docs.select(F.substring("text", 1, 10_000).alias("text")).limit(100).collect()
+    packing = Packing(b"".join(token_ids(row["text"], path, 2).astype("<u2").tobytes() for row in few)[: 1 << 17])
     stored, shards = scratch_path(spark, "sequences"), scratch_path(spark, "shards")
-    token_sequences(documents(spark, folder), vocabulary=vocabulary).write.option("compression", "zstd").parquet(stored)
+    token_sequences(docs, vocabulary=path).withColumn("ids", packing.pack("ids")).write.parquet(stored)
     sequences = spark.read.parquet(stored)
-    write_shards(in_shards(sequences), shards)
+    write_shards(in_shards(sequences), shards, packing)
     return read_slots(spark, shards, 0, sequences.count() - 1).select(
         "doc_ids", "ids", "slot", F.expr(f"slot div {SHARD_ROWS}").alias("shard"), (F.col("slot") % SHARD_ROWS).alias("place")
     )
