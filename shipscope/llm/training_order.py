@@ -6,7 +6,7 @@ from its number, and a stopped run goes on from a slot number alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -46,7 +46,28 @@ def permute(numbers: np.ndarray, count: int, key: int, rounds: int = 6) -> np.nd
     return out.astype(np.int64)
 
 
-def token_sequences(docs: DataFrame, length: int = 1024, end: int = 2, vocabulary: str | None = None) -> DataFrame:
+class Packing:
+    """Makes token ids shorter while they are stored and moved, by what they share with some ``known`` ids.
+
+    A sequence alone is too short to compress well. What is known changes only the size.
+    """
+
+    def __init__(self, known: bytes):
+        self.known = known
+
+    def _shared(self) -> zstandard.ZstdCompressionDict:
+        return zstandard.ZstdCompressionDict(self.known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+
+    def packer(self) -> Callable[[bytes], bytes]:
+        return zstandard.ZstdCompressor(level=9, dict_data=self._shared()).compress
+
+    def unpacker(self) -> Callable[[bytes], bytes]:
+        return zstandard.ZstdDecompressor(dict_data=self._shared()).decompress
+
+
+def token_sequences(
+    docs: DataFrame, length: int = 1024, end: int = 2, vocabulary: str | None = None, packing: Packing | None = None
+) -> DataFrame:
     """Documents joined end to end and cut into sequences of ``length`` tokens.
 
     Returns ``part``, ``number`` (within it), ``doc_ids`` (whose tokens it holds) and ``ids`` (16-bit,
@@ -56,6 +77,7 @@ def token_sequences(docs: DataFrame, length: int = 1024, end: int = 2, vocabular
     path = vocabulary or vocabulary_path()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pack = packing.packer() if packing else bytes
         ids, owners = np.zeros(0, "<u2"), []  # what waits for more, and (doc_id, end of its tokens there)
         number = 0
         for batch in batches:
@@ -72,13 +94,13 @@ def token_sequences(docs: DataFrame, length: int = 1024, end: int = 2, vocabular
                 ids = np.concatenate(pieces)
                 whole = len(ids) // length
                 if whole:
-                    yield rows(number, ids[: whole * length], owners)
+                    yield rows(number, ids[: whole * length], owners, pack)
                 number, ids = number + whole, ids[whole * length :].copy()
                 owners = [(d, e - whole * length) for d, e in owners if e > whole * length]
         if len(ids):
-            yield rows(number, np.concatenate([ids, np.full(length - len(ids), end, "<u2")]), owners)
+            yield rows(number, np.concatenate([ids, np.full(length - len(ids), end, "<u2")]), owners, pack)
 
-    def rows(number: int, ids: np.ndarray, owners: list[tuple[int | None, int]]) -> pd.DataFrame:
+    def rows(number: int, ids: np.ndarray, owners: list[tuple[int | None, int]], pack: Callable[[bytes], bytes]) -> pd.DataFrame:
         held: list[list[int | None]] = [[] for _ in range(len(ids) // length)]
         begin = 0
         for doc_id, stop in owners:
@@ -89,7 +111,7 @@ def token_sequences(docs: DataFrame, length: int = 1024, end: int = 2, vocabular
             {
                 "number": np.arange(number, number + len(held)),
                 "doc_ids": held,
-                "ids": [ids[i * length : (i + 1) * length].tobytes() for i in range(len(held))],
+                "ids": [pack(ids[i * length : (i + 1) * length].tobytes()) for i in range(len(held))],
             }
         )
 
@@ -132,31 +154,6 @@ def in_training_order(sequences: DataFrame, key: int = 1, shard_rows: int = SHAR
     return in_shards(sequences, key, shard_rows).repartitionByRange(shards, "shard").sortWithinPartitions("slot")
 
 
-class Packing:
-    """Makes token ids shorter while they are stored and moved, by what they share with some ``known`` ids.
-
-    A sequence alone is too short to compress well. What is known changes only the size.
-    """
-
-    def __init__(self, known: bytes):
-        self.known = known
-
-    def _shared(self) -> zstandard.ZstdCompressionDict:
-        return zstandard.ZstdCompressionDict(self.known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-
-    def pack(self, data: str | Column) -> Column:
-        def each(values: pd.Series) -> pd.Series:
-            return values.map(zstandard.ZstdCompressor(level=9, dict_data=self._shared()).compress)
-
-        return F.pandas_udf(each, "binary")(data)
-
-    def unpack(self, data: str | Column) -> Column:
-        def each(values: pd.Series) -> pd.Series:
-            return values.map(zstandard.ZstdDecompressor(dict_data=self._shared()).decompress)
-
-        return F.pandas_udf(each, "binary")(data)
-
-
 def write_shards(placed: DataFrame, path: str, packing: Packing | None = None) -> None:
     """Binary shards of sequences from ``in_shards``, under a new folder: ``shard=s/part-...``, one file each.
 
@@ -168,11 +165,19 @@ def write_shards(placed: DataFrame, path: str, packing: Packing | None = None) -
     documents_of = F.transform(F.array_sort(F.collect_list(F.struct("slot", "doc_ids"))), lambda one: one["doc_ids"])
     index = placed.groupBy("shard").agg(F.to_json(documents_of).alias("index"))
     ending = F.concat("index", F.lpad(F.octet_length("index").cast("string"), 10, "0")).cast("binary")
-    last = index.select("shard", F.lit((1 << 63) - 1).alias("slot"), (packing.pack(ending) if packing else ending).alias("value"))
-    lines = placed.select("shard", "slot", F.col("ids").alias("value")).unionByName(last)
+    last = index.select("shard", F.lit((1 << 63) - 1).alias("slot"), ending.alias("value"), F.lit(False).alias("packed"))
+    lines = placed.select("shard", "slot", F.col("ids").alias("value"), F.lit(packing is not None).alias("packed")).unionByName(last)
     shards = 1 + (placed.agg(F.max("shard")).first()[0] or 0)
-    value = packing.unpack("value") if packing else F.col("value")
-    together = lines.repartitionByRange(shards, "shard").select("shard", "slot", value.cast("string").alias("value"))
+    together = lines.repartitionByRange(shards, "shard")
+    if packing:
+
+        @F.pandas_udf("binary")
+        def unpacked(values: pd.Series, packed: pd.Series) -> pd.Series:
+            unpack = packing.unpacker()
+            return pd.Series([unpack(value) if small else value for value, small in zip(values, packed)], dtype=object)
+
+        together = together.withColumn("value", unpacked("value", "packed"))
+    together = together.select("shard", "slot", F.col("value").cast("string").alias("value"))
     one_file = together.sortWithinPartitions("shard", "slot").select("shard", "value")
     one_file.write.partitionBy("shard").option("lineSep", "\0\0").text(path)
 
@@ -186,16 +191,19 @@ def read_slots(spark: SparkSession, path: str, first: int, last: int, length: in
     files = files.where(F.col("shard").between(first // shard_rows, last // shard_rows))
     size = F.substring("content", -12, 10).cast("string").cast("int")
     index = F.substring("content", F.length("content") - size - 11, size).cast("string")
-    # Records are cut out while a shard is one row, so that no row for a slot carries the whole shard.
-    records = F.transform(
-        F.from_json(index, "array<array<bigint>>"),
-        lambda doc_ids, i: F.struct(
-            (F.col("shard").cast("long") * shard_rows + i).alias("slot"),
-            doc_ids.alias("doc_ids"),
-            F.substring("content", i * stride + 1, F.lit(2 * length)).alias("ids"),
-        ),
-    )
-    return files.select(F.inline(records)).where(F.col("slot").between(first, last))
+
+    def records(content: Column) -> Column:
+        return F.transform(
+            F.from_json(index, "array<array<bigint>>"),
+            lambda doc_ids, i: F.struct(
+                (F.col("shard").cast("long") * shard_rows + i).alias("slot"),
+                doc_ids.alias("doc_ids"),
+                F.substring(content, i * stride + 1, F.lit(2 * length)).alias("ids"),
+            ),
+        )
+
+    # As an element of an array the shard is read once, as a column it would be copied for each record.
+    return files.select(F.inline(F.flatten(F.transform(F.array("content"), records)))).where(F.col("slot").between(first, last))
 
 
 def ordered_sequences(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
@@ -208,7 +216,7 @@ def ordered_sequences(spark: SparkSession, folder: str, vocabulary: str | None =
     few = docs.select(F.substring("text", 1, 10_000).alias("text")).limit(100).collect()
     packing = Packing(b"".join(token_ids(row["text"], path, 2).astype("<u2").tobytes() for row in few)[: 1 << 17])
     stored, shards = scratch_path(spark, "sequences"), scratch_path(spark, "shards")
-    token_sequences(docs, vocabulary=path).withColumn("ids", packing.pack("ids")).write.parquet(stored)
+    token_sequences(docs, vocabulary=path, packing=packing).write.parquet(stored)
     sequences = spark.read.parquet(stored)
     write_shards(in_shards(sequences), shards, packing)
     return read_slots(spark, shards, 0, sequences.count() - 1).select(

@@ -120,7 +120,7 @@ def test_shards_hold_every_token_and_can_be_read_from_any_slot(spark, tmp_path):
 def test_ordered_sequences_come_from_written_shards(spark, tmp_path, monkeypatch):
     written = []
     write = training_order.write_shards
-    monkeypatch.setattr(training_order, "write_shards", lambda rows, path: (written.append(path), write(rows, path)))
+    monkeypatch.setattr(training_order, "write_shards", lambda rows, path, *rest: (written.append(path), write(rows, path, *rest)))
     frame(spark).write.parquet(str(tmp_path / "documents.parquet"))
     rows = training_order.ordered_sequences(spark, str(tmp_path)).orderBy("slot").collect()
     records = b"".join(r["ids"] + b"\0\0" for r in rows)
