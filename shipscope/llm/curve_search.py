@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipscope.llm.common import durable
@@ -116,11 +116,11 @@ def nearest(
     ``vectors`` has ``id``, ``vector`` and ``query``. Scores are inner products in double precision; a
     row is no neighbour of its own. Curves are fitted to ``sample`` vectors; windows are as wide as it
     takes for ``probes`` of those to find the share ``recall`` of their true neighbours. Vectors that
-    are null, zero, not finite or of another length than the first sampled take no part. Of equal
+    are null, zero, not finite or of another length than most take no part, nor do rows without an id. Of equal
     vectors only the ``k + 1`` smallest ids can be among anyone's nearest, so others are only queries.
     """
     out = "query_id long, rank int, id long, score double"
-    present = vectors.where(F.size("vector") > 0).select("id", F.col("vector").cast("array<double>").alias("vector"), "query")
+    present = vectors.where((F.size("vector") > 0) & F.col("id").isNotNull()).select("id", F.col("vector").cast("array<double>").alias("vector"), "query")
     common = present.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if common is None:
         return vectors.sparkSession.createDataFrame([], out)
@@ -131,14 +131,14 @@ def nearest(
     known = np.stack(few["vector"])
     fitted = Curves(known, curves)
 
-    least = lambda lists: F.slice(F.array_sort(lists), 1, k + 1)
+    same = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id")
     copies = (
-        rows.groupBy("vector", F.pmod(F.xxhash64("id"), F.lit(64)).alias("part"))
-        .agg(least(F.collect_list("id")).alias("ids"))
+        rows.select("vector", "id", F.row_number().over(same).alias("copy"))
+        .where(F.col("copy") <= k + 1)
         .groupBy("vector")
-        .agg(least(F.flatten(F.collect_list("ids"))).alias("ids"))
-        .where(F.size("ids") > k)
-        .select("vector", F.element_at("ids", -1).alias("last"))
+        .agg(F.max("copy").alias("copies"), F.max("id").alias("last"))
+        .where(F.col("copies") > k)
+        .select("vector", "last")
     )
     marked = rows.join(copies, "vector", "left").withColumn("candidate", F.col("last").isNull() | (F.col("id") <= F.col("last")))
 

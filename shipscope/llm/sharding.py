@@ -13,8 +13,8 @@ from shipscope.session import scratch_path
 def interleave(rows: DataFrame, stratum: str, shards: int, seed: int = 0) -> DataFrame:
     """``rows`` with ``shard`` (from 0) and ``slot`` (its place there, from 0).
 
-    Rows are shuffled by seed within each stratum. A row's fractional rank is its place there over
-    the stratum's size; sorting by it interleaves the strata in proportion, and cutting that order
+    Rows are shuffled by seed within each stratum. A row's fractional rank is its place there, and a
+    random part of the step to the next, over the stratum's size; sorting by it interleaves the strata in proportion, and cutting that order
     into equal runs gives every shard the mixture of the whole. Shard sizes differ by one row at
     most, as does each stratum's share of a shard. A null stratum is one of its own; repeated rows
     each get a slot. Existing columns keep their names and values, except ``shard`` and ``slot``.
@@ -33,7 +33,7 @@ def interleave(rows: DataFrame, stratum: str, shards: int, seed: int = 0) -> Dat
         "row",
         F.lit(0).alias("all"),
         F.xxhash64(F.lit(seed), "stratum").alias("turn"),
-        ((F.col("place") + 0.5) / F.col("group_rows")).alias("fraction"),
+        ((F.col("place") + F.col("shuffled")) / F.col("group_rows")).alias("fraction"),
     )
     placed = positions(durable(ranked), "all", "fraction", ["turn", "row"]).withColumn(
         "shard", F.expr(f"place * {shards} div group_rows")

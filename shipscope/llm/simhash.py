@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 import numpy as np
@@ -62,7 +63,7 @@ def near_pairs(nodes: DataFrame, distance: int, count: int) -> DataFrame:
     small Hamming ball around its own bits there, and the whole distance is checked as the tables are
     joined. Of a ball only keys from the own one upwards are tried: the other row of a pair tries the
     rest. More segments mean fewer look-ups and more rows to verify for each; with two segments, a
-    key has 32 bits.
+    key has 32 bits. Any number gives the same links.
     """
     tables, probes = [], []
     for number, (shift, width, radius) in enumerate(segments(distance, count)):
@@ -85,24 +86,39 @@ def near_pairs(nodes: DataFrame, distance: int, count: int) -> DataFrame:
     return a.join(b, same & near & once).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, tables: int = 3) -> DataFrame:
+def cheapest_segments(rows: int, distance: int) -> int:
+    """The number of segments that costs the least look-ups and rows to verify, for so many fingerprints.
+
+    A look-up meets all rows with the same key, whose number falls by half with each of its bits. So
+    growing tables get fewer and longer segments, and the work for each row stays nearly level.
+    """
+
+    def cost(count: int) -> float:
+        balls = [(width, sum(math.comb(width, r) for r in range(radius + 1))) for _, width, radius in segments(distance, count)]
+        return sum(ball * (1 + rows / 2**width) for width, ball in balls)
+
+    return min(range(2, distance + 2), key=cost)
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, tables: int | None = None) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` for each row of ``docs``.
 
     Documents are linked if their fingerprints differ in at most ``distance`` bits;
     ``component_id`` is the smallest ``doc_id`` that links lead to. Equal fingerprints are one node
     of the graph, so copies cost nothing. Null and empty texts share fingerprint 0. Repeated rows
     each get a row; a null ``doc_id`` counts as the largest. Other columns are not read.
+    Without ``tables``, their number fits the number of different fingerprints.
     """
     return _with_component(docs, F.monotonically_increasing_id(), shingle, distance, tables).select(
         plain_id("ranked").alias("doc_id"), "fingerprint", plain_id("component").alias("component_id")
     )
 
 
-def _with_component(docs: DataFrame, row: Column, shingle: int, distance: int, tables: int = 3) -> DataFrame:
+def _with_component(docs: DataFrame, row: Column, shingle: int, distance: int, tables: int | None = None) -> DataFrame:
     """``ranked`` (id and number), ``fingerprint`` and ``component``, the least ``ranked`` of the group."""
     rows = durable(fingerprints(docs, row, shingle))
     nodes = durable(rows.groupBy("fingerprint").agg(F.min("ranked").alias("node")))
-    groups = connected(near_pairs(nodes, distance, tables))
+    groups = connected(near_pairs(nodes, distance, tables or cheapest_segments(nodes.count(), distance)))
     named = nodes.join(groups, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component")
     )

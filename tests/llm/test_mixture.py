@@ -6,6 +6,8 @@ import math
 import zlib
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from shipscope.llm import mixing, sharding
 
 SCHEMA = "doc_id long, text string, source string, row string, stratum string, taken int"
@@ -35,6 +37,22 @@ def test_every_shard_has_the_mixture(spark):
     assert sharding.interleave(frame(spark, []), "source", 7).count() == 0
 
 
+def test_many_small_sources_are_sorted_in_many_cells(spark, monkeypatch):
+    # Each source has one row, so all would have the same rank but for the random part.
+    cells = []
+    positions = sharding.positions
+
+    def watched(rows, group, at, order, size=None):
+        if group == "all":
+            cells.append(rows.groupBy(F.floor(F.col(at) * 100)).count().agg(F.max("count")).first()[0])
+        return positions(rows, group, at, order, size)
+
+    monkeypatch.setattr(sharding, "positions", watched)
+    docs = spark.range(100_000).select("id", F.col("id").cast("string").alias("source"))
+    shards = sharding.interleave(docs, "source", 16).groupBy("shard").count().collect()
+    assert {r["count"] for r in shards} == {6250} and cells[0] < 1500
+
+
 def test_shards_hold_whole_documents(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sharding, "scratch_path", lambda _, name: str(tmp_path / name))
     rows = [(i, f"text {i} é" if i else None, f"s{i % 3}") for i in range(100)]
@@ -79,8 +97,8 @@ def test_mix_meets_its_targets(spark):
         assert row["source_size"] == sizes[source] and math.isclose(row["target"], targets[source], abs_tol=1e-6)
         assert 0 <= row["taken"] <= 3 * row["size"]
         taken[source] += row["taken"]
-    for source, target in targets.items():
-        assert abs(taken[source] - target) <= 1
+    for source, target in targets.items():  # slots hold one word each here
+        assert abs(taken[source] - target) <= 6
     again = mixing.mix(frame(spark, rows).repartition(5)).collect()
     assert sorted(map(tuple, again), key=str) == sorted(map(tuple, mixed), key=str)
     copies = mixing.mixed_documents(frame(spark, rows))
@@ -89,14 +107,37 @@ def test_mix_meets_its_targets(spark):
 
 
 def test_slots_keep_shares_at_any_point(spark):
-    sources = spark.createDataFrame([("a", 700), ("b", 200), ("c", 100)], "source string, blocks long")
-    rows = sorted((r["slot"], r["source"], r["block"]) for r in mixing.schedule(sources).collect())
+    shares = {"a": 0.7, "b": 0.2, "c": 0.1}
+    sources = spark.createDataFrame([(s, round(2000 * share)) for s, share in shares.items()], "source string, words long")
+    rows = sorted((r["slot"], r["source"], r["block"]) for r in mixing.schedule(sources, 1000).collect())
     seen = Counter()
     for slot, source, block in rows:
         assert slot == sum(seen.values()) and block == seen[source]
         seen[source] += 1
-        assert abs(seen["a"] - 0.7 * (slot + 1)) < 20
-    assert all(seen[s] >= n for s, n in (("a", 700), ("b", 200), ("c", 100)))
+        assert all(abs(seen[s] - share * (slot + 1)) < 4 for s, share in shares.items())
+    assert len(rows) == 1000
+
+
+def test_slots_say_what_is_taken_and_when(spark):
+    rows = [(i, " ".join(f"{i}.{j}" for j in range(i % 50 + 1)), "ab"[i % 3 == 0]) for i in range(200)]
+    texts = {i: text.split() for i, text, _ in rows}
+    docs = frame(spark, rows)
+    order = sorted(tuple(r) for r in mixing.mix_order(docs, block=16).collect())
+    slots, taken = defaultdict(list), Counter()
+    for slot, place, doc_id, begin, end in order:
+        assert place == sum(len(words) for _, words in slots[slot]) and 0 <= begin < end <= len(texts[doc_id])
+        slots[slot].append((doc_id, texts[doc_id][begin:end]))
+        taken[doc_id] += end - begin
+    mixed = {r["doc_id"]: r for r in mixing.mix(docs, block=16).collect()}
+    assert {i: r["taken"] for i, r in mixed.items() if r["taken"]} == taken
+    assert {i: r["first_slot"] for i, r in mixed.items() if r["taken"]} == {i: min(s for s, held in slots.items() if i in dict(held)) for i in taken}
+    source_of, words = {i: s for i, _, s in rows}, Counter()
+    for slot, held in sorted(slots.items()):
+        assert len({source_of[i] for i, _ in held}) == 1
+        assert sum(len(part) for _, part in held) == 16
+        words[source_of[held[0][0]]] += 16
+    goal = {source_of[i]: r["target"] for i, r in mixed.items()}
+    assert all(abs(words[s] - goal[s]) <= 3 * 16 for s in goal)
 
 
 def test_empty_tables(spark):

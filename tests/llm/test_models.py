@@ -80,3 +80,19 @@ def test_odd_vectors_and_copies(spark):
         assert np.allclose([s for _, s in found[query]], [s for _, s in expected], rtol=1e-12)
     assert search(spark, []) == {} and search(spark, [(0, None), (1, [0.0])]) == {}
     assert search(spark, [(0, [1.0]), (1, [2.0])]) == {0: [(1, 2.0)]}
+
+
+def test_one_vector_repeated_very_often(spark):
+    random = np.random.default_rng(8)
+    rows = [(i, [1.0, 2.0, 3.0], i == 70_000) for i in range(100_000)]
+    rows += [(200_000 + i, random.normal(size=3).tolist(), i == 0) for i in range(50)]
+    found = curve_search.nearest(spark.createDataFrame(rows, "id long, vector array<double>, query boolean"), k=4).collect()
+    assert [r["id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == 70_000] == [0, 1, 2, 3]
+
+
+def test_long_texts_leave_fewer_rows_to_learn_from(spark):
+    texts = [(i, " ".join(f"{'good' if i % 2 else 'bad'}{j}" for j in range(30)), i % 2) for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, label int")
+    for most in (10**6, 2000, 0):
+        model = quality.train_on(docs, docs.select("doc_id", "label"), most_indicators=most).collect()
+        assert len(model) == 1 and len(model[0]["model"]) == 8 * quality.BUCKETS
