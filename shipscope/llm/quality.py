@@ -100,12 +100,12 @@ def train(sample: pd.DataFrame, passes: int = 20) -> tuple[np.ndarray, float, fl
     return fit(rows, labels, passes), max(float(line[0]), 0.0), float(line[1])
 
 
-def train_on(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, most_indicators: int = 50_000_000) -> DataFrame:
+def train_on(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, most_bytes: int = 200_000_000) -> DataFrame:
     """One row with the fitted model: ``model`` (binary), ``slope`` and ``offset``.
 
     ``labels`` has ``doc_id`` and ``label`` (1: better, 0: worse; null ones are left out). The model is
     fitted in one task on ``most_rows`` labelled documents at most, those with the smallest hash of
-    their id, and on fewer if these have more than ``most_indicators`` together, so that long texts do not
+    their id, and on fewer if their texts have more than ``most_bytes`` together, so that long texts do not
     fill its memory. With no labels at all, or of one class only, it knows just the share of that class.
     Rows of ``docs`` that share a labelled id are all learnt from.
     """
@@ -128,11 +128,12 @@ def train_on(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, most_i
         model, slope, offset = train(sample.sort_values("doc_id", ignore_index=True))
         yield pd.DataFrame({"model": [model.astype("<f4").tobytes()], "slope": [slope], "offset": [offset]})
 
-    texts = docs.select("doc_id", "text").join(F.broadcast(durable(chosen)), "doc_id")
+    sizes = docs.select("doc_id", F.octet_length("text").alias("size")).join(F.broadcast(durable(chosen)), "doc_id")
+    upto = F.sum(F.coalesce("size", F.lit(0))).over(Window.partitionBy(F.lit(0)).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    few = sizes.withColumn("upto", upto).where(F.col("upto") <= most_bytes).select("doc_id", "label").distinct()
+    texts = docs.select("doc_id", "text").join(F.broadcast(durable(few)), "doc_id")
     grams = texts.mapInPandas(read, "doc_id long, label int, grams array<int>")
-    upto = Window.partitionBy(F.lit(0)).orderBy(F.xxhash64("doc_id"), "doc_id")
-    few = grams.withColumn("held", F.sum(F.size("grams")).over(upto)).where(F.col("held") <= most_indicators).drop("held")
-    return few.repartition(1).mapInPandas(learn, "model binary, slope double, offset double")
+    return grams.repartition(1).mapInPandas(learn, "model binary, slope double, offset double")
 
 
 def score_documents(docs: DataFrame, model: DataFrame, column: str) -> DataFrame:

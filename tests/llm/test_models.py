@@ -93,6 +93,5 @@ def test_one_vector_repeated_very_often(spark):
 def test_long_texts_leave_fewer_rows_to_learn_from(spark):
     texts = [(i, " ".join(f"{'good' if i % 2 else 'bad'}{j}" for j in range(30)), i % 2) for i in range(40)]
     docs = spark.createDataFrame(texts, "doc_id long, text string, label int")
-    for most in (10**6, 2000, 0):
-        model = quality.train_on(docs, docs.select("doc_id", "label"), most_indicators=most).collect()
-        assert len(model) == 1 and len(model[0]["model"]) == 8 * quality.BUCKETS
+    models = [quality.train_on(docs, docs.select("doc_id", "label"), most_bytes=most).first() for most in (10**6, 2000, 0)]
+    assert models[0]["model"] != models[1]["model"] and any(models[1]["model"]) and not any(models[2]["model"])
