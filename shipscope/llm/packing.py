@@ -8,7 +8,7 @@ packed again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,11 +21,23 @@ from shipscope.llm.tokens import token_ids, vocabulary_path
 from shipscope.session import scratch_path
 
 
-def token_pieces(docs: DataFrame, length: int = 1024, end: int = 2, vocabulary: str | None = None) -> DataFrame:
+def _halves_apart(ids: np.ndarray) -> bytes:
+    """All lower 16 bits, then all upper ones, which are mostly zeros and compress to nothing."""
+    return ids.view("<u2").reshape(-1, 2).T.tobytes()
+
+
+def token_pieces(
+    docs: DataFrame,
+    length: int = 1024,
+    end: int = 2,
+    vocabulary: str | None = None,
+    layout: Callable[[np.ndarray], bytes] = np.ndarray.tobytes,
+) -> DataFrame:
     """The pieces to pack: ``doc_id``, ``piece``, ``start``, ``length``, ``ids`` (32-bit, little-endian).
 
     Each text, a null one as an empty one, becomes its token ids and ``end``. Only documents longer
-    than ``length`` are cut; their first piece takes the remainder, all others are full.
+    than ``length`` are cut; their first piece takes the remainder, all others are full. ``layout`` says how
+    ids become bytes.
     """
     path = vocabulary or vocabulary_path()
 
@@ -37,7 +49,7 @@ def token_pieces(docs: DataFrame, length: int = 1024, end: int = 2, vocabulary:
                     ids = token_ids(text, path, end)
                     first = len(ids) % length or length
                     edges = [0, *range(first, len(ids) + 1, length)]
-                    out += [(doc_id, missing, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
+                    out += [(doc_id, missing, i, a, b - a, layout(ids[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
                 yield pd.DataFrame(out, columns=["doc_id", "missing", "piece", "start", "length", "ids"])
 
     known = F.coalesce("doc_id", F.lit(-1)).alias("doc_id")  # a null would turn a batch's ids into floats
@@ -160,12 +172,6 @@ def packed_sequences(spark: SparkSession, folder: str, vocabulary: str | None =
     )
 
 
-@F.pandas_udf(BinaryType())
-def _halves_apart(ids: pd.Series) -> pd.Series:
-    """All lower 16 bits, then all upper ones, which are mostly zeros and compress to nothing."""
-    return ids.map(lambda x: np.frombuffer(x, "<u2").reshape(-1, 2).T.tobytes())
-
-
 @F.pandas_udf(BinaryType())
 def _halves_together(ids: pd.Series) -> pd.Series:
     return ids.map(lambda x: np.frombuffer(x, "<u2").reshape(2, -1).T.tobytes())
@@ -178,7 +184,7 @@ def packed_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     their ids move once, to meet their places.
     """
     path = scratch_path(docs.sparkSession, "pieces")
-    pieces = token_pieces(docs, vocabulary=vocabulary).withColumn("ids", _halves_apart("ids"))
+    pieces = token_pieces(docs, vocabulary=vocabulary, layout=_halves_apart)
     pieces.withColumn("item", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     packed = pack(docs.sparkSession.read.parquet(path))
     return packed.withColumn("ids", _halves_together("ids")).drop("item")

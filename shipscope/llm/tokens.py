@@ -9,7 +9,6 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
-from tokenizers import Tokenizer
 
 #: How the vocabulary's pre-tokenizer splits text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,8 +31,10 @@ def encoder(path: str) -> tiktoken.Encoding:
 
 
 @lru_cache(maxsize=2)
-def patient_encoder(path: str) -> Tokenizer:
+def patient_encoder(path: str):
     """The same vocabulary in the slower library, from the ``.json`` file beside the ranks."""
+    from tokenizers import Tokenizer  # few texts need it, and it takes memory in every worker
+
     return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
 
 
