@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 
-from shipscope.operators.neighbors import neighbor_remoteness
+from shipscope.operators.neighbors import _unit_vectors, neighbor_remoteness, places_around, weighted_knn_mean
 
 R = 6371.0
 
@@ -70,3 +71,16 @@ def test_remoteness_needs_more_than_k_rows(spark, tmp_tables):
     path = tmp_tables(customers=customers[:4], geolocation=geo)
     with pytest.raises(ValueError):
         neighbor_remoteness(spark, path, k=20)
+
+
+def test_a_place_meets_few_others_in_a_city_as_in_the_country(spark):
+    # Made-up places: 3000 in a city of 20 km and 300 over the whole country.
+    random = np.random.default_rng(3)
+    spots = np.concatenate([random.normal(-23.5, 0.1, (3000, 2)), random.uniform(-30, -5, (300, 2))])
+    places = spark.createDataFrame([(*map(float, s), 1) for s in spots], "latitude double, longitude double, w long")
+    assert places_around(_unit_vectors(places), 5).count() < 600 * len(spots)  # all in the city would be 2700 each
+    found = {(r[0], r[1]): r[2] for r in weighted_knn_mean(places, 5).collect()}
+    assert len(found) == len(spots)
+    for i in (0, 1500, 3000, 3200):
+        distances = sorted(_hav(spots[i], s) for s in spots)
+        assert found[tuple(spots[i])] == pytest.approx(sum(distances[1:6]) / 5)
