@@ -33,6 +33,28 @@ def test_sums_of_parts_give_the_best_split():
         assert total[:, node].sum() == here.sum() and right[1, node] == late[here & sides[best[node]]].sum()
 
 
+@pytest.mark.parametrize("depth", [0, 3, forest.TOP_LEVELS + 3])
+def test_drawn_rows_reach_the_node_that_single_steps_lead_to(depth):
+    random = np.random.default_rng(depth)
+    codes = random.integers(0, 20, (3, 500)).astype("u1")
+    tree = np.zeros(2 ** (depth + 1) - 1, forest.NODE)
+    for i in range(len(tree)):
+        if i < 2**depth - 1 and random.random() < 0.9:
+            first, number = random.integers(1, 20), random.random() < 0.7
+            tree[i] = (random.integers(3), first, 254 - first if number else 0, 2 * i + 1, 0, 0, 0)
+        else:
+            tree[i] = (0, 255, 0, i, 0, 0, 0)  # no row has this code, so all stay
+    rows = random.choice(500, 200, replace=False)
+    expected = []
+    for row in rows:
+        at = 0
+        for _ in range(depth):
+            column, first, span, left = tree[at].item()[:4]
+            at = left + (first <= codes[column, row] <= first + span)
+        expected.append(at)
+    assert forest.walk(tree, codes, depth, rows).tolist() == expected
+
+
 def test_rows_are_drawn_as_with_replacement():
     key = np.random.default_rng(1).integers(0, 1 << 32, 100_000, "u4")
     one, other = (forest.DRAWS[forest.mixed(key, t)] for t in (0, 1))
