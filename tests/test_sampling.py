@@ -59,6 +59,10 @@ def test_order_labels_cover_model_input(spark, sample):
     assert mismatched == 0
 
 
+def test_order_labels_read_no_items(spark, sample):
+    assert not [f for f in sampling.order_labels(Tables.at(spark, sample)).inputFiles() if "order_items" in f]
+
+
 def test_balanced_class_weights_brute_force(spark, sample):
     late = [r[0] for r in risk_features_frame(Tables.at(spark, sample)).select("late").collect()]
     n = len(late)
