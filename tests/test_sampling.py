@@ -63,6 +63,11 @@ def test_order_labels_read_no_items(spark, sample):
     assert not [f for f in sampling.order_labels(Tables.at(spark, sample)).inputFiles() if "order_items" in f]
 
 
+def test_risk_features_read_the_items_once(spark, sample):
+    plan = risk_features_frame(Tables.at(spark, sample))._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "order_id#" in line and "seller_id#" in line for line in plan.splitlines()) == 1
+
+
 def test_balanced_class_weights_brute_force(spark, sample):
     late = [r[0] for r in risk_features_frame(Tables.at(spark, sample)).select("late").collect()]
     n = len(late)
