@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shipscope.operators.facts import risk_features_frame
 from shipscope.plans import sampling
+from shipscope.plans.models import PRESETS, split_rows
 from shipscope.sources.tables import Tables
 
 
@@ -68,6 +69,13 @@ def test_risk_features_read_the_items_once(spark, sample):
     assert sum("FileScan" in line and "order_id#" in line and "seller_id#" in line for line in plan.splitlines()) == 1
 
 
+def test_rows_to_fit_hold_only_what_is_used(spark, sample):
+    rows = split_rows(Tables.at(spark, sample), PRESETS["route_only"], stratified=False)
+    used = {"estimate_length", "route", "seller_state", "customer_state"}
+    assert set(rows.columns) == {"order_id", "order_item_id", "late", "delay_time", "split"} | used
+    assert {r["split"] for r in rows.select("split").distinct().collect()} == {"train", "test"}
+
+
 def test_balanced_class_weights_brute_force(spark, sample):
     late = [r[0] for r in risk_features_frame(Tables.at(spark, sample)).select("late").collect()]
     n = len(late)
